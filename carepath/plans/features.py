@@ -295,3 +295,104 @@ WINDOWED_TRAINING_FEATURES_SQL = (f"WITH {_CLEAN_INPUTS_SQL}, {_WINDOWED_SQL} "
                                   + _wide_join("wsum", ["person_id", "window_id"]))
 
 FEATURE_ALLOW_LIST_SQL = f"WITH {_CLEAN_INPUTS_SQL} SELECT domain, concept_id FROM al WHERE concept_id IS NOT NULL"
+
+_DOMAIN_SETS_SQL = """
+         coalesce(list_sort(list_distinct(list(concept_id) FILTER (WHERE {allowed} AND concept_id IS NOT NULL))), []::INTEGER[]) AS concept_ids,
+         coalesce(list_sort(list_distinct(list(type_concept_id) FILTER (WHERE type_concept_id IS NOT NULL))), []::INTEGER[]) AS type_concept_ids,
+         max(status) AS condition_status_concept_id,
+         CASE WHEN domain = 'drug_exposure' THEN coalesce(sum(quantity), 0) END AS total_quantity"""
+
+_VISIT_COUNTS_SQL = """
+         count(DISTINCT visit_occurrence_id) AS number_of_visits,
+         count(visit_concept_name) AS visit_concept_name,
+         CAST(coalesce(sum(visit_end_date - visit_start_date), 0) AS BIGINT) AS visit_duration,
+         count(*) FILTER (WHERE visit_concept_name = 'Inpatient Visit') AS inpatient_visit_count,
+         count(*) FILTER (WHERE visit_concept_name = 'Outpatient Visit') AS outpatient_visit_count,
+         count(*) FILTER (WHERE visit_concept_name = 'Emergency Room Visit') AS er_visit_count"""
+
+
+def _lookback_sql(visits: str = "vn", allowed: str = "allowed", extra_ctes: str = "") -> str:
+    return f"""
+WITH {_CLEAN_INPUTS_SQL}{extra_ctes},
+anc AS (SELECT person_id, max(visit_start_date) AS anchor FROM {visits} GROUP BY person_id),
+lv AS (SELECT x.*, anchor FROM {visits} x JOIN anc USING (person_id)
+       WHERE visit_start_date > anchor - 180 AND visit_start_date <= anchor),
+lsum AS (SELECT person_id, anchor, {_VISIT_COUNTS_SQL} FROM lv GROUP BY person_id, anchor),
+lspine AS (
+  SELECT l.person_id, pn.ethnicity_concept_id, pn.race_concept_id, pn.gender_concept_id, pn.race_concept_name,
+         l.number_of_visits, l.visit_concept_name, l.visit_duration,
+         CASE WHEN dd.death_date - l.anchor BETWEEN 0 AND 179 THEN 1 ELSE 0 END AS death_in_next_window,
+         CAST(year(l.anchor) - pn.year_of_birth AS INTEGER) AS old,
+         l.inpatient_visit_count, l.outpatient_visit_count, l.er_visit_count, l.anchor
+  FROM lsum l JOIN pn USING (person_id) LEFT JOIN dd USING (person_id)),
+le AS (SELECT ev.*, anchor FROM ev JOIN anc USING (person_id)
+       WHERE event_date > anchor - 180 AND event_date <= anchor),
+lagg AS (SELECT person_id, domain, anchor - max(event_date) AS days_since_latest,
+         {_DOMAIN_SETS_SQL.format(allowed=allowed)}
+         FROM le GROUP BY person_id, domain, anchor)
+SELECT * EXCLUDE (anchor) FROM ({_wide_join("lspine", ["person_id"], "lagg")})"""
+
+
+LOOKBACK_FEATURES_SQL = _lookback_sql()
+
+CASE_CONTROL_FEATURES_SQL = _lookback_sql("kv", "TRUE", """,
+dec AS (SELECT DISTINCT person_id FROM death),
+sv AS (SELECT * FROM vn WHERE person_id NOT IN (SELECT person_id FROM dec)
+       ORDER BY ('0x' || substr(md5('42:' || visit_occurrence_id::VARCHAR), 1, 15))::BIGINT, visit_occurrence_id
+       LIMIT 30000),
+kv AS (SELECT * FROM vn WHERE person_id IN (SELECT person_id FROM dec) UNION ALL SELECT * FROM sv)""")
+
+
+def _history_sql(labelled: bool) -> str:
+    drop = "days_since_latest_condition, days_since_latest_procedure, days_since_latest_drug_exposure, days_since_latest_observation"
+    if not labelled:
+        drop += ", death_in_next_window"
+    return f"""
+WITH {_CLEAN_INPUTS_SQL},
+hsum AS (SELECT vn.person_id, {_VISIT_COUNTS_SQL},
+         max(year(visit_start_date)) AS last_year,
+         max(CASE WHEN dd.death_date - visit_start_date BETWEEN 0 AND 179 THEN 1 ELSE 0 END) AS lab
+         FROM vn LEFT JOIN dd USING (person_id) GROUP BY vn.person_id),
+hspine AS (
+  SELECT pn.person_id, pn.ethnicity_concept_id, pn.race_concept_id, pn.gender_concept_id, pn.race_concept_name,
+         coalesce(h.number_of_visits, 0) AS number_of_visits, coalesce(h.visit_concept_name, 0) AS visit_concept_name,
+         coalesce(h.visit_duration, 0) AS visit_duration, coalesce(h.lab, 0) AS death_in_next_window,
+         CAST(h.last_year - pn.year_of_birth AS INTEGER) AS old,
+         coalesce(h.inpatient_visit_count, 0) AS inpatient_visit_count,
+         coalesce(h.outpatient_visit_count, 0) AS outpatient_visit_count,
+         coalesce(h.er_visit_count, 0) AS er_visit_count
+  FROM pn LEFT JOIN hsum h USING (person_id)),
+hagg AS (SELECT person_id, domain, NULL::INTEGER AS days_since_latest,
+         {_DOMAIN_SETS_SQL.format(allowed="allowed")}
+         FROM ev GROUP BY person_id, domain)
+SELECT * EXCLUDE ({drop}) FROM ({_wide_join("hspine", ["person_id"], "hagg")})"""
+
+
+HISTORY_FEATURES_SQL = _history_sql(True)
+HISTORY_SCORING_FEATURES_SQL = _history_sql(False)
+
+SCORING_FEATURES_SQL = (f"WITH {_CLEAN_INPUTS_SQL}, {_WINDOWED_SQL} SELECT * EXCLUDE (death_in_next_window) FROM ("
+                        + _wide_join("wsum", ["person_id", "window_id"])
+                        + ") QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY window_id DESC) = 1")
+
+EVENT_WINDOW_ASSIGNMENT_SQL = """
+WITH v AS (
+  SELECT DISTINCT visit_occurrence_id, person_id, visit_start_date FROM visit_occurrence
+  WHERE visit_start_date IS NOT NULL AND person_id IN (SELECT person_id FROM person)),
+org AS (SELECT min(visit_start_date) AS origin FROM v),
+e AS (
+  SELECT 'condition_occurrence' AS domain, condition_occurrence_id AS event_id, person_id,
+         condition_concept_id AS concept_id, condition_start_date AS event_date FROM (SELECT DISTINCT * FROM condition_occurrence)
+  UNION ALL SELECT 'procedure_occurrence', procedure_occurrence_id, person_id, procedure_concept_id, procedure_date
+  FROM (SELECT DISTINCT * FROM procedure_occurrence)
+  UNION ALL SELECT 'drug_exposure', drug_exposure_id, person_id, drug_concept_id, drug_exposure_start_date
+  FROM (SELECT DISTINCT * FROM drug_exposure)
+  UNION ALL SELECT 'observation', observation_id, person_id, observation_concept_id, observation_date
+  FROM (SELECT DISTINCT * FROM observation)
+  UNION ALL SELECT 'measurement', measurement_id, person_id, measurement_concept_id, measurement_date
+  FROM (SELECT DISTINCT * FROM measurement))
+SELECT domain, event_id, person_id, concept_id, event_date,
+       CAST(floor((event_date - origin) / 180) AS INTEGER) AS window_id,
+       CAST(origin + 180 * CAST(floor((event_date - origin) / 180) AS INTEGER) AS DATE) AS window_start
+FROM e, org WHERE event_date IS NOT NULL AND event_date >= origin
+"""

@@ -30,3 +30,25 @@ def test_windowed_training_features(spark, folder):
 def test_feature_allow_list(spark, folder):
     d = scale_dir(folder)
     assert_same_rows(fp.feature_allow_list(spark, d), fp.FEATURE_ALLOW_LIST_SQL, d)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", ["lookback_features", "case_control_features", "history_features",
+                                  "history_scoring_features", "scoring_features", "event_window_assignment"])
+def test_feature_job_matches_sql(spark, folder, name):
+    d = scale_dir(folder)
+    assert_same_rows(getattr(fp, name)(spark, d), getattr(fp, name.upper() + "_SQL"), d)
+
+
+def test_survivor_sample_is_exact_top_n(spark):
+    """The thresholded selection returns exactly the n smallest seeded keys, like a full sort."""
+    from pyspark.sql import functions as F
+
+    from carepath.functions.columns import seeded_key
+    from carepath.operators.sampling import smallest_by_key
+
+    df = spark.range(0, 5000).withColumn("k", seeded_key(42, "id"))
+    got = sorted(r.id for r in smallest_by_key(df, "k", "id", 137).collect())
+    want = sorted(r.id for r in df.orderBy("k", "id").limit(137).collect())
+    assert got == want
+    assert smallest_by_key(df.where(F.col("id") < 10), "k", "id", 137).count() == 10
