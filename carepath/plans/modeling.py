@@ -250,8 +250,9 @@ def baseline_logistic_model(spark: SparkSession, data_dir: str, model_path: str
     grid_c = [10.0 ** k for k in range(-4, 5)]
     lr = LogisticRegression(elasticNetParam=0.0, tol=1e-4, maxIter=100, standardization=False)
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in grid_c]).build()
+    # Grid points of one fold are independent fits, so a few of them run as concurrent Spark jobs.
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(),
-                        foldCol="fold", seed=42)
+                        foldCol="fold", seed=42, parallelism=4)
     model = cv.fit(train_v).bestModel
     path = model_path or work_path(spark, "baseline_logistic_model", data_dir, "model")
     model.write().overwrite().save(path)
