@@ -52,9 +52,10 @@ def domain_events(table: DataFrame, domain: Domain, allow: AllowList = None, ded
     src = table
     if dedupe:
         src = table.withColumn("_row", exact_row_key(table))
+    # Every column kept through the deduplication is fixed-width, so it runs as a hash
+    # aggregation; the domain name (a string) is added after it.
     out = src.where(F.col(domain.date).isNotNull()).select(
         F.col("person_id").cast("long").alias("person_id"),
-        F.lit(domain.name).alias("domain"),
         F.col(domain.date).alias("event_date"),
         F.col(domain.concept).cast("int").alias("concept_id"),
         F.col(domain.type_concept).cast("int").alias("type_concept_id"),
@@ -65,7 +66,7 @@ def domain_events(table: DataFrame, domain: Domain, allow: AllowList = None, ded
     )
     if dedupe:
         out = out.dropDuplicates(["_row"]).drop("_row")
-    return out
+    return out.select("person_id", F.lit(domain.name).alias("domain"), *[c for c in EVENT_COLUMNS[2:]])
 
 
 def all_domain_events(tables: Mapping[str, DataFrame], domains: list[Domain], allow: AllowList = None) -> DataFrame:
