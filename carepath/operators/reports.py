@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.columns import text_bar
+from carepath.operators import clinical
 from carepath.schemas import EMERGENCY, INPATIENT, OUTPATIENT
 
 
@@ -110,35 +111,45 @@ def age_at_death_histogram(timeline: DataFrame, buckets: int = 9) -> DataFrame:
     return equal_width_histogram(ages, "age", F.col("visit_occurrence_id"), buckets)
 
 
-def person_summary(timeline: DataFrame) -> DataFrame:
+def person_summary(person: DataFrame, visits: DataFrame, concept: DataFrame, death: DataFrame) -> DataFrame:
     """Per person: demographics, visit counts by type, visit days in the year before death, age at death.
 
+    The same rows as grouping the person-visit-death timeline by person, computed without carrying
+    person columns on every visit: distinct visits are first reduced to one row per person and
+    start date (a person with an outsized history is spread over their dates, and map-side partial
+    aggregation shrinks it further), those rows meet the one-row-per-person death date, and only
+    the per-person totals meet the demographics. Every aggregate is over fixed-width values, so all
+    of them run as hash aggregations.
+
     Visits count toward the year before death when death comes less than 365 days after their
     start, with no lower bound (visits after death count), as the warehouse summary defines it.
     """
+    people = clinical.named_persons(person, concept).join(clinical.earliest_death(death), "person_id", "left")
     name = F.col("visit_concept_name")
+    vis = clinical.named_visits(clinical.distinct_visits(visits), concept)
+    daily = vis.groupBy("person_id", "visit_start_date").agg(
+        F.count("visit_occurrence_id").alias("_n"),
+        F.count_if(name == F.lit(INPATIENT)).alias("_in"),
+        F.count_if(name == F.lit(OUTPATIENT)).alias("_out"),
+        F.count_if(name == F.lit(EMERGENCY)).alias("_er"),
+        F.sum(F.coalesce(F.datediff("visit_end_date", "visit_start_date"), F.lit(0))).alias("_days"))
+    # The inner join keeps visits of known persons only, as the timeline does.
     gap = F.datediff("death_date", "visit_start_date")
-    days = F.coalesce(F.datediff("visit_end_date", "visit_start_date"), F.lit(0))
-    year_before = F.sum(F.when(gap < 365, days).otherwise(F.lit(0)))
-    agg = timeline.groupBy("person_id").agg(
-        F.max("year_of_birth").alias("year_of_birth"), F.max("month_of_birth").alias("month_of_birth"),
-        F.max("day_of_birth").alias("day_of_birth"), F.max("birth_datetime").alias("birth_datetime"),
-        F.max("gender_concept_id").alias("gender_concept_id"), F.max("race_concept_id").alias("race_concept_id"),
-        F.max("ethnicity_concept_id").alias("ethnicity_concept_id"), F.max("race_concept_name").alias("race_concept_name"),
-        # Timeline visits are already distinct by id, so plain counts are distinct counts.
-        F.count("visit_occurrence_id").alias("number_of_visits"),
-        F.count_if(name == F.lit(INPATIENT)).alias("inpatient_visit_count"),
-        F.count_if(name == F.lit(OUTPATIENT)).alias("outpatient_visit_count"),
-        F.count_if(name == F.lit(EMERGENCY)).alias("er_visit_count"),
-        F.coalesce(year_before, F.lit(0)).cast("long").alias("days_of_visit_one_year_before_death"),
-        F.max((F.year("death_datetime") - F.col("year_of_birth")).cast("int")).alias("age_at_death"),
-    )
-    return agg.withColumn("percentage_of_visits_one_year_before_death",
-                          F.col("days_of_visit_one_year_before_death").cast("double") / F.lit(3.65)).select(
+    per = daily.join(people.select("person_id", "death_date"), "person_id", "inner").groupBy("person_id").agg(
+        F.sum("_n").alias("number_of_visits"), F.sum("_in").alias("inpatient_visit_count"),
+        F.sum("_out").alias("outpatient_visit_count"), F.sum("_er").alias("er_visit_count"),
+        F.sum(F.when(gap < 365, F.col("_days")).otherwise(F.lit(0))).alias("days_of_visit_one_year_before_death"))
+    out = people.join(per, "person_id", "left")
+    counts = ["number_of_visits", "inpatient_visit_count", "outpatient_visit_count", "er_visit_count",
+              "days_of_visit_one_year_before_death"]
+    for c in counts:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
+    return out.select(
         "person_id", "year_of_birth", "month_of_birth", "day_of_birth", "birth_datetime", "gender_concept_id",
-        "race_concept_id", "ethnicity_concept_id", "race_concept_name", "number_of_visits", "inpatient_visit_count",
-        "outpatient_visit_count", "er_visit_count", "days_of_visit_one_year_before_death",
-        "percentage_of_visits_one_year_before_death", "age_at_death")
+        "race_concept_id", "ethnicity_concept_id", "race_concept_name", *counts[:4], counts[4],
+        (F.col("days_of_visit_one_year_before_death").cast("double") / F.lit(3.65))
+        .alias("percentage_of_visits_one_year_before_death"),
+        (F.year("death_datetime") - F.col("year_of_birth")).cast("int").alias("age_at_death"))
 
 
 def rank_causes(causes: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def visit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_visit_death_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person: demographics, visits by type, visit days in the year before death, age at death."""
-    return reports.person_summary(visit_timeline(spark, data_dir))
+    t = ClinicalTables(spark, data_dir)
+    return reports.person_summary(t.raw("person"), t.raw("visit_occurrence"), t.raw("concept"), t.raw("death"))
 
 
 def write_person_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
