@@ -31,21 +31,41 @@ def check_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str])
     return out
 
 
-def reference_values(table: DataFrame, columns: list[str], float_columns: set[str] = frozenset()) -> DataFrame:
-    """Distinct non-null (column_name, value, rows) of several reference columns of one table."""
-    vals = [(to_int_code(c) if c in float_columns else F.col(c)).cast("long").alias(c) for c in columns]
-    long = table.select(*vals).unpivot([], columns, "column_name", "value")
+def reference_values(table: DataFrame, table_name: str, references: Mapping[str, str],
+                     float_columns: set[str] = frozenset()) -> DataFrame:
+    """Distinct non-null (table_name, column_name, parent, value, rows) of one table's references.
+
+    ``references`` maps each reference column to the kind of key it points at (for example
+    ``person``, ``visit`` or ``concept``). The table is read once for all its references.
+    """
+    cells = [F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("parent"),
+                      (to_int_code(c) if c in float_columns else F.col(c)).cast("long").alias("value"))
+             for c, kind in references.items()]
+    long = table.select(F.inline(F.array(*cells)))
     return (long.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+            .groupBy("column_name", "parent", "value").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "parent", "value", "rows"))
 
 
-def orphans(refs: DataFrame, parent_keys: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows and distinct values whose value has no parent key."""
-    parent = parent_keys.select(F.col(parent_keys.columns[0]).cast("long").alias("value")).distinct()
-    missing = refs.join(parent, "value", "left_anti")
-    return missing.groupBy("column_name").agg(
-        F.sum("rows").cast("long").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values")
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "orphan_rows", "orphan_values")
+def parent_keys(parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct (parent, value) over every parent kind; each DataFrame holds its key in its first column."""
+    parts = [df.select(F.lit(kind).alias("parent"), F.col(df.columns[0]).cast("long").alias("value"))
+             for kind, df in parents.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def orphans(refs: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per table and column: rows and distinct values whose value has no parent key of its kind.
+
+    ``refs`` stacks ``reference_values`` of every child table, so all references meet the parent
+    keys in one anti join, and each parent key set is shuffled once for the whole audit.
+    """
+    missing = refs.join(parents, ["parent", "value"], "left_anti")
+    return missing.groupBy("table_name", "column_name").agg(
+        F.sum("rows").cast("long").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"))
 
 
 def concept_rules() -> list[tuple[str, F.Column]]:

@@ -127,30 +127,32 @@ FK_EVENT_TABLES = [d.table for d in EVENT_DOMAINS]
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-null references to person, visit and concept with no parent row, per checked column."""
+    """Non-null references to person, visit and concept with no parent row, per checked column.
+
+    Every child table is read once for all of its references, and all references meet the
+    three parent key sets in a single anti join.
+    """
     t = ClinicalTables(spark, data_dir)
-    person_ids = t.raw("person").select("person_id")
-    visit_ids = t.raw("visit_occurrence").select("visit_occurrence_id")
-    concept_ids = t.raw("concept").select("concept_id")
+    parents = integrity.parent_keys({"person": t.raw("person").select("person_id"),
+                                     "visit": t.raw("visit_occurrence").select("visit_occurrence_id"),
+                                     "concept": t.raw("concept").select("concept_id")})
     floats = {"race_concept_id", "ethnicity_concept_id", "discharge_to_concept_id", "year_of_birth"}
     parts = []
     for name in FK_TABLES:
         df = t.raw(name)
-        concept_cols = [c for c in df.columns if c.endswith("_concept_id")
-                        and not (name == "visit_occurrence" and c == "admitting_source_concept_id")]
-        if concept_cols:
-            parts.append(integrity.orphans(integrity.reference_values(df, concept_cols, floats), concept_ids, name))
+        refs = {c: "concept" for c in df.columns if c.endswith("_concept_id")
+                and not (name == "visit_occurrence" and c == "admitting_source_concept_id")}
         if name != "person":
-            parts.append(integrity.orphans(integrity.reference_values(df, ["person_id"]), person_ids, name))
+            refs["person_id"] = "person"
         if name in FK_EVENT_TABLES:
-            parts.append(integrity.orphans(integrity.reference_values(df, ["visit_occurrence_id"]), visit_ids, name))
+            refs["visit_occurrence_id"] = "visit"
         if name == "visit_occurrence":
-            parts.append(integrity.orphans(integrity.reference_values(df, ["preceding_visit_occurrence_id"]),
-                                           visit_ids, name))
-    out = parts[0]
+            refs["preceding_visit_occurrence_id"] = "visit"
+        parts.append(integrity.reference_values(df, name, refs, floats))
+    refs_all = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        refs_all = refs_all.unionByName(p)
+    return integrity.orphans(refs_all, parents)
 
 
 def concept_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
