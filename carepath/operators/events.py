@@ -114,3 +114,39 @@ def wide_aggregates(events: DataFrame, keys: list[str], domains: list[Domain]) -
                                F.coalesce(F.sum(F.when(is_d, F.col("quantity"))), F.lit(0.0)))
                         .alias("total_quantity_of_drugs"))
     return events.groupBy(*keys).agg(*aggs)
+
+
+def daily_aggregates(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, domain and event date: allow-listed code set, type set, largest status, quantity sum.
+
+    A map-side combined first step for framings that must compare each event's date with a
+    per-person value (the lookback anchor): a person's events shrink to at most one row per
+    domain and date before any join, so even a person holding a large share of all events
+    reaches the join as a few thousand rows. ``wide_from_daily`` finishes the aggregation.
+    """
+    return events.groupBy(*keys, "domain", "event_date").agg(
+        F.collect_set(F.when(F.col("allowed"), F.col("concept_id"))).alias("concept_ids"),
+        F.collect_set("type_concept_id").alias("type_concept_ids"),
+        F.max("status").alias("status"),
+        F.sum("quantity").alias("quantity"),
+    )
+
+
+def wide_from_daily(daily: DataFrame, keys: list[str], domains: list[Domain]) -> DataFrame:
+    """``wide_aggregates`` over the rows of ``daily_aggregates``: the same columns and values."""
+    def merged(c: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+
+    aggs = []
+    for d in domains:
+        is_d = F.col("domain") == F.lit(d.name)
+        aggs.append(F.max(F.when(is_d, F.col("event_date"))).alias(f"latest_{d.name}"))
+        aggs.append(merged(F.when(is_d, F.col("concept_ids"))).alias(f"{d.name}_concept_ids"))
+        aggs.append(merged(F.when(is_d, F.col("type_concept_ids"))).alias(f"{d.name}_type_concept_ids"))
+        if d.status:
+            aggs.append(F.max(F.when(is_d, F.col("status"))).alias("condition_status_concept_id"))
+        if d.quantity:
+            aggs.append(F.when(F.max(is_d.cast("int")) == 1,
+                               F.coalesce(F.sum(F.when(is_d, F.col("quantity"))), F.lit(0.0)))
+                        .alias("total_quantity_of_drugs"))
+    return daily.groupBy(*keys).agg(*aggs)

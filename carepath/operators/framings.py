@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.columns import window_index
-from carepath.operators.events import wide_aggregates
+from carepath.operators.events import daily_aggregates, wide_aggregates, wide_from_daily
 from carepath.operators.clinical import death_dates, distinct_visits, known_person_visits, named_persons, named_visits
 from carepath.schemas import EMERGENCY, FEATURE_DOMAINS, INPATIENT, OUTPATIENT, Domain
 
@@ -162,6 +162,38 @@ def person_anchors(visits: DataFrame) -> DataFrame:
     return visits.groupBy("person_id").agg(F.max("visit_start_date").alias("anchor"))
 
 
+def daily_visit_counts(visits: DataFrame) -> DataFrame:
+    """Per person and visit start date: visits, named visits, summed days and counts by type.
+
+    The map-side combined first step of visit aggregates that need a per-person comparison
+    before the final grouping (see ``visit_totals``).
+    """
+    name = F.col("visit_concept_name")
+    return visits.groupBy("person_id", "visit_start_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(name).alias("_named"),
+        F.sum(F.datediff("visit_end_date", "visit_start_date")).alias("_days"),
+        F.count_if(name == F.lit(INPATIENT)).alias("_in"),
+        F.count_if(name == F.lit(OUTPATIENT)).alias("_out"),
+        F.count_if(name == F.lit(EMERGENCY)).alias("_er"),
+    )
+
+
+def visit_totals(daily: DataFrame, keys: list[str], extra: list[Column] = ()) -> DataFrame:
+    """``visit_aggregates`` over the rows of ``daily_visit_counts``: the same columns and values."""
+    return daily.groupBy(*keys).agg(
+        F.max("visit_start_date").alias("latest_visit"),
+        F.sum("_n").alias("number_of_visits"),
+        F.sum("_named").alias("visit_concept_name"),
+        F.coalesce(F.sum("_days"), F.lit(0)).cast("long").alias("visit_duration"),
+        F.sum("_in").alias("inpatient_visit_count"),
+        F.sum("_out").alias("outpatient_visit_count"),
+        F.sum("_er").alias("er_visit_count"),
+        F.array_sort(F.collect_set("visit_start_date")).alias("start_dates"),
+        *extra,
+    )
+
+
 def lookback_features(visits: DataFrame, events: DataFrame, person: DataFrame, concept: DataFrame,
                       death: DataFrame | None, lookback: int = WINDOW_DAYS, horizon: int = HORIZON_DAYS,
                       domains: list[Domain] = FEATURE_DOMAINS) -> DataFrame:
@@ -169,12 +201,16 @@ def lookback_features(visits: DataFrame, events: DataFrame, person: DataFrame, c
 
     Visits and events with ``anchor - lookback < date <= anchor`` are kept; recency counts days
     back from the anchor (0 to lookback-1); the label looks ``horizon`` days forward from the anchor.
+    Visits and events are reduced to one row per person, domain and date before they meet the
+    anchors, so the join never receives a person's raw history.
     """
     anchors = person_anchors(visits)
-    in_range = (F.col("d") > F.date_sub(F.col("anchor"), lookback)) & (F.col("d") <= F.col("anchor"))
-    kept_visits = (visits.join(anchors, "person_id", "inner").withColumn("d", F.col("visit_start_date"))
-                   .where(in_range).drop("d"))
-    agg = visit_aggregates(kept_visits, ["person_id"], [F.max("anchor").alias("anchor")])
+
+    def in_range(d: str) -> Column:
+        return (F.col(d) > F.date_sub(F.col("anchor"), lookback)) & (F.col(d) <= F.col("anchor"))
+
+    kept_visits = daily_visit_counts(visits).join(anchors, "person_id", "inner").where(in_range("visit_start_date"))
+    agg = visit_totals(kept_visits, ["person_id"], [F.max("anchor").alias("anchor")])
     out = _with_person(agg, person, concept, death)
     out = out.withColumn("old", (F.year("anchor") - F.col("year_of_birth")).cast("int"))
     cols = ["person_id", *DEMOGRAPHICS, *VISIT_COUNTS]
@@ -185,9 +221,9 @@ def lookback_features(visits: DataFrame, events: DataFrame, person: DataFrame, c
         cols.append("death_in_next_window")
     cols += ["old", *TYPE_COUNTS]
     spine = out.select(*cols, "anchor")
-    kept_events = (events.join(anchors, "person_id", "inner").withColumn("d", F.col("event_date"))
-                   .where(in_range).drop("d", "anchor"))
-    wide = wide_aggregates(kept_events, ["person_id"], domains)
+    kept_events = (daily_aggregates(events, ["person_id"]).join(anchors, "person_id", "inner")
+                   .where(in_range("event_date")).drop("anchor"))
+    wide = wide_from_daily(kept_events, ["person_id"], domains)
     joined = _attach_domains(spine, wide, ["person_id"], domains, F.col("anchor"))
     return joined.select(*cols, *_domain_columns(domains, True), *_set_columns(domains))
 

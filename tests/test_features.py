@@ -52,3 +52,31 @@ def test_survivor_sample_is_exact_top_n(spark):
     want = sorted(r.id for r in df.orderBy("k", "id").limit(137).collect())
     assert got == want
     assert smallest_by_key(df.where(F.col("id") < 10), "k", "id", 137).count() == 10
+
+
+def test_daily_pre_aggregation_equals_direct_aggregation(spark):
+    """Aggregating per day first, then per person, gives exactly the direct per-person aggregates.
+
+    The events are made up for the test: one person holds most rows, and there are null codes,
+    null quantities, a day whose quantities are all null, exact repeats and a disallowed code.
+    """
+    import datetime as dt
+
+    from carepath.operators.events import EVENT_COLUMNS, daily_aggregates, wide_aggregates, wide_from_daily
+    from carepath.schemas import FEATURE_DOMAINS
+
+    day = dt.date(2020, 1, 1)
+    rows = []
+    for i in range(300):
+        d = day + dt.timedelta(days=i % 17)
+        rows.append((1, "drug_exposure", d, 100 + i % 5, 7, None, None if i % 3 == 0 else float(i % 4), i % 5 != 4))
+        rows.append((1, "condition_occurrence", d, None if i % 7 == 0 else 200 + i % 3, 9, i % 4, None, True))
+    rows += [(2, "drug_exposure", day, 5, None, None, None, True), (2, "drug_exposure", day, 5, None, None, None, True),
+             (3, "procedure_occurrence", day, 8, 1, None, None, False), (4, "observation", None, 1, 1, None, None, True)]
+    events = spark.createDataFrame(rows, "person_id long, domain string, event_date date, concept_id int, "
+                                         "type_concept_id int, status int, quantity double, allowed boolean")
+    assert events.columns == EVENT_COLUMNS
+    direct = wide_aggregates(events, ["person_id"], FEATURE_DOMAINS)
+    staged = wide_from_daily(daily_aggregates(events, ["person_id"]), ["person_id"], FEATURE_DOMAINS)
+    assert direct.columns == staged.columns
+    assert sorted(direct.collect()) == sorted(staged.collect())
