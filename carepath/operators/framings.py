@@ -34,15 +34,26 @@ VISIT_COUNTS = ["number_of_visits", "visit_concept_name", "visit_duration"]
 TYPE_COUNTS = ["inpatient_visit_count", "outpatient_visit_count", "er_visit_count"]
 
 
-def feature_visits(visits: DataFrame, person: DataFrame, concept: DataFrame) -> DataFrame:
-    """Distinct dated visits of known persons, with their visit-type name."""
+def feature_visits(visits: DataFrame, concept: DataFrame) -> DataFrame:
+    """Distinct dated visits with their visit-type name.
+
+    Visits of persons missing from the person table are not removed here: every framing meets the
+    person table after reducing visits to one row per key, which drops them there. Filtering raw
+    visit rows by person would be a join keyed on person alone, where one person with a large
+    share of all visits would land in a single task.
+    """
     v = distinct_visits(visits, VISIT_COLUMNS).where(F.col("visit_start_date").isNotNull())
-    return named_visits(known_person_visits(v, person), concept)
+    return named_visits(v, concept)
 
 
-def earliest_visit(visits: DataFrame) -> dt.date | None:
-    """The origin of the tumbling windows: the earliest visit start (a single statistic)."""
-    return visits.agg(F.min("visit_start_date")).first()[0]
+def earliest_visit(visits: DataFrame, person: DataFrame) -> dt.date | None:
+    """The origin of the tumbling windows: the earliest visit start of a known person.
+
+    Visits are reduced to one earliest date per person (map-side combined) before the person
+    filter, then to a single statistic.
+    """
+    firsts = visits.groupBy("person_id").agg(F.min("visit_start_date").alias("_first"))
+    return known_person_visits(firsts, person).agg(F.min("_first")).first()[0]
 
 
 def visit_aggregates(visits: DataFrame, keys: list[str], extra: list[Column] = ()) -> DataFrame:

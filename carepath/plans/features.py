@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carepath.functions.columns import seeded_key, window_index, window_start
 from carepath.operators import framings
 from carepath.operators.events import AllowList, all_domain_events, exact_row_key, long_aggregates
+from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sampling import smallest_by_key
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.schemas import EVENT_DOMAINS, FEATURE_DOMAINS
@@ -36,12 +37,12 @@ class FeatureInputs:
 
     @cached_property
     def visits(self) -> DataFrame:
-        """Distinct dated visits of known persons, with type names."""
-        return framings.feature_visits(self.raw("visit_occurrence"), self.raw("person"), self.raw("concept"))
+        """Distinct dated visits with type names (persons are matched after aggregation)."""
+        return framings.feature_visits(self.raw("visit_occurrence"), self.raw("concept"))
 
     @cached_property
     def origin(self) -> dt.date | None:
-        return framings.earliest_visit(self.visits)
+        return framings.earliest_visit(self.visits, self.raw("person"))
 
     @cached_property
     def allow(self) -> dict[str, list[int]]:
@@ -91,7 +92,7 @@ def window_domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     origin = F.lit(inp.origin).cast("date")
     spine = (inp.visits.where(F.col("visit_start_date") >= origin)
              .select("person_id", window_index("visit_start_date", origin, framings.WINDOW_DAYS).alias("window_id"))
-             .distinct())
+             .distinct().join(inp.raw("person").select("person_id"), "person_id", "left_semi"))
     agg = long_aggregates(framings.windowed_events(inp.events(inp.allow), inp.origin), keys)
     kept = agg.join(spine, keys, "left_semi")
     ws_end = F.date_add(origin, (F.col("window_id") + F.lit(1)) * F.lit(framings.WINDOW_DAYS))
@@ -139,16 +140,21 @@ def lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookback(FeatureInputs(spark, data_dir))
 
 
-def sample_survivor_visits(visits: DataFrame, death: DataFrame, n: int = SURVIVOR_SAMPLE,
+def sample_survivor_visits(visits: DataFrame, death: DataFrame, person: DataFrame, n: int = SURVIVOR_SAMPLE,
                            seed: int = SAMPLE_SEED) -> DataFrame:
-    """All visits of decedents plus the ``n`` survivor visits first in seeded order; adds ``decedent``.
+    """All visits of known decedents plus the ``n`` known-survivor visits first in seeded order; adds ``decedent``.
 
-    The sample is of visit rows, not persons, as the feature-selection data was built.
+    The sample is of visit rows, not persons, as the feature-selection data was built. The
+    decedent ids (one row per person, size checked before broadcast) are matched against visit
+    rows; the person-table filter for survivors runs only on the candidate rows below the
+    sampling threshold, which the optimizer filters before the join.
     """
-    decedents = death.select("person_id").distinct().withColumn("_dead", F.lit(1))
-    marked = visits.join(decedents, "person_id", "left").withColumn("decedent", F.coalesce("_dead", F.lit(0))).drop("_dead")
-    dead = marked.where(F.col("decedent") == 1)
-    alive = marked.where(F.col("decedent") == 0).withColumn("_k", seeded_key(seed, "visit_occurrence_id"))
+    known = person.select("person_id")
+    decedents = broadcast_if_small(death.select("person_id").distinct().join(known, "person_id", "left_semi"))
+    dead = visits.join(decedents, "person_id", "left_semi").withColumn("decedent", F.lit(1))
+    alive = (visits.withColumn("_k", seeded_key(seed, "visit_occurrence_id"))
+             .join(decedents, "person_id", "left_anti").join(known, "person_id", "left_semi")
+             .withColumn("decedent", F.lit(0)))
     chosen = smallest_by_key(alive, "_k", "visit_occurrence_id", n).drop("_k")
     return dead.unionByName(chosen)
 
@@ -156,7 +162,7 @@ def sample_survivor_visits(visits: DataFrame, death: DataFrame, n: int = SURVIVO
 def case_control_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookback features over decedents' visits plus a seeded sample of survivor visits, every code kept."""
     inp = FeatureInputs(spark, data_dir)
-    kept = sample_survivor_visits(inp.visits, inp.raw("death")).drop("decedent")
+    kept = sample_survivor_visits(inp.visits, inp.raw("death"), inp.raw("person")).drop("decedent")
     return lookback(inp, visits=kept, allow=None)
 
 
