@@ -82,7 +82,7 @@ def test_window_visit_summary_stream_equals_batch(spark, scale):
     run_in_two_sittings(files, lambda: streams.start_window_visit_summary(
         spark, landing, schema, t.raw("person"), t.raw("concept"), t.raw("death"), out, ckpt, files_per_batch=2))
     got = streams.current_window_visit_summary(spark, out)
-    visits = framings.feature_visits(t.raw("visit_occurrence"), t.raw("person"), t.raw("concept"))
+    visits = framings.feature_visits(t.raw("visit_occurrence"), t.raw("concept"))
     expected = framings.tumbling_visit_summary(visits, t.raw("person"), t.raw("concept"), t.raw("death"),
                                                streams.STREAM_ORIGIN)
     assert got.columns == expected.columns
