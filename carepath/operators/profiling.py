@@ -133,20 +133,49 @@ def narrow_types(df: DataFrame) -> list[tuple[str, str]]:
     return out
 
 
+def _value_key(df: DataFrame, c: str) -> F.Column:
+    """A string standing for one cell, equal exactly when Spark's grouping calls two cells equal.
+
+    Nulls are a value of their own; -0.0 and 0.0 are one value, as in grouping.
+    """
+    col = F.col(c)
+    t = dict(df.dtypes)[c]
+    if t in ("double", "float"):
+        col = F.when(col == F.lit(0), F.lit(0).cast(t)).otherwise(col)
+    return F.to_json(F.struct(col.alias("v")))
+
+
+def _long_values(df: DataFrame, keys: list[F.Column]) -> DataFrame:
+    """(slot, value) for every row and key: one unpivot, then distinct with map-side combining."""
+    cells = F.array(*[F.struct(F.lit(i).alias("slot"), k.alias("value")) for i, k in enumerate(keys)])
+    return df.select(F.inline(cells)).groupBy("slot", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def duplicate_columns(df: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
     """Columns that are a one-to-one recoding of an earlier column, with the earliest such column.
 
-    Distinct counts (null counted as a value) shortlist the pairs: a recoding must have as many
-    distinct values as its original, and as many distinct pairs. Only shortlisted pairs are counted.
+    A recoding has as many distinct values as its original and the same multiset of value
+    frequencies. Both are computed for every column in one pass over a long (column, value)
+    form, and the frequency multiset is compared by an order-free sum of hashed frequencies (equal
+    multisets always agree, so no recoding is missed). Only pairs passing both are checked
+    exactly: distinct (a, b) pairs must number as many as the values of a. No step copies a row
+    once per aggregate, as several distinct counts in one aggregation would.
     """
-    counts = df.agg(*[F.count_distinct(F.struct(F.col(c))).alias(c) for c in columns]).first()
-    pairs = [(a, b) for j, b in enumerate(columns) for a in columns[:j] if counts[a] == counts[b]]
+    if not columns:
+        return []
+    keys = {c: _value_key(df, c) for c in columns}
+    freq = _long_values(df, [keys[c] for c in columns])
+    sig_rows = freq.groupBy("slot").agg(
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.sum(F.pmod(F.xxhash64("n"), F.lit(2_147_483_647))).alias("signature")).collect()
+    sig = {columns[r["slot"]]: (r["distinct_values"], r["signature"]) for r in sig_rows}
+    pairs = [(a, b) for j, b in enumerate(columns) for a in columns[:j] if sig[a] == sig[b]]
     if not pairs:
         return []
-    pair_counts = df.agg(*[F.count_distinct(F.struct(F.col(a), F.col(b))).alias(f"p{i}")
-                           for i, (a, b) in enumerate(pairs)]).first()
+    joint = _long_values(df, [F.concat_ws("\u0001", keys[a], keys[b]) for a, b in pairs])
+    pair_counts = {r["slot"]: r["d"] for r in joint.groupBy("slot").agg(F.count(F.lit(1)).alias("d")).collect()}
     found: dict[str, str] = {}
     for i, (a, b) in enumerate(pairs):
-        if pair_counts[f"p{i}"] == counts[a] and b not in found:
+        if pair_counts[i] == sig[a][0] and b not in found:
             found[b] = a
-    return [(b, found[b]) for b in columns if b in found]
+    return [(b, found[b]) for b in columns if b in found]
\ No newline at end of file

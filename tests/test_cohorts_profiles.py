@@ -140,6 +140,43 @@ def test_recoded_duplicates_example(spark):
     assert duplicate_columns(nulls, ["a", "b"]) == [("b", "a")]
 
 
+def test_recoded_duplicates_match_brute_force(spark):
+    """Random made-up columns with planted recodings, nulls, -0.0 and NaN against a direct pair check."""
+    import random
+
+    from carepath.operators.profiling import duplicate_columns
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(400):
+        a = rng.choice([0, 1, 2, None])
+        b = None if a is None else {0: 7, 1: 3, 2: 9}[a]
+        c = rng.choice([0, 1])
+        d = 1 - c
+        e = rng.choice([0.0, -0.0, 1.5, float("nan"), None])
+        f = {0.0: "z", 1.5: "y", None: None}.get(e, "n" if e == e else "nan")
+        g = rng.choice([0, 1])
+        rows.append((a, b, c, d, e, f, g))
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e double, f string, g int")
+    cols = df.columns
+
+    def key(v):
+        if isinstance(v, float):
+            return "nan" if v != v else 0.0 if v == 0 else v
+        return v
+
+    data = [tuple(key(v) for v in r) for r in rows]
+    expected = []
+    for j, b in enumerate(cols):
+        for i, a in enumerate(cols[:j]):
+            da = len({r[i] for r in data})
+            if da == len({r[j] for r in data}) == len({(r[i], r[j]) for r in data}):
+                expected.append((b, a))
+                break
+    assert duplicate_columns(df, cols) == expected
+    assert ("b", "a") in expected and ("d", "c") in expected and ("f", "e") in expected
+
+
 def test_recoded_duplicate_columns_runs(spark):
     rows = pr.recoded_duplicate_columns(spark, scale_dir("sf0.001")).collect()
     assert all(r.column_name != r.duplicate_of for r in rows)
