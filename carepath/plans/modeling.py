@@ -84,8 +84,9 @@ def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = ST
             train_f = in_window & (F.col("fold") != F.lit(f))
             valid_f = in_window & (F.col("fold") == F.lit(f))
             result, cur = booster.grow(cur, train_f, valid_f)
-            vc = cur.where(valid_f).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
-            log.append((w, f, vc["n"], int(vc["p"] or 0), result.train_auc, result.valid_auc, len(booster.trees)))
+            log.append((w, f, result.valid_rows, result.valid_positives, result.train_auc, result.valid_auc,
+                        len(booster.trees)))
+    booster.release()
     path = model_path or work_path(spark, "train_mortality_model", data_dir, "model")
     booster.save(path)
     print(f"final train AUC {log[-1][4]} valid AUC {log[-1][5]} after {len(booster.trees)} trees" if log else "no rows")
@@ -169,7 +170,8 @@ def cross_validate(rows: DataFrame, settings: BoostSettings = FIT) -> tuple[Data
     scored, models = [], []
     for f in range(3):
         booster = Booster(settings)
-        result, cur = booster.grow(base, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
+        booster.grow(base, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
+        booster.release()
         models.append(booster)
         held = booster.predict(base.where(F.col("fold") == F.lit(f)).drop("margin"))
         scored.append(held)
@@ -231,6 +233,7 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str, settings: BoostSet
     rows = _labelled(matrix, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
     booster = Booster(settings, state=state)
     booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
+    booster.release()
     scored = booster.predict(rows.where(F.col("split") == "test").drop("margin"))
     return scored.select("person_id", F.col("label").cast("int").alias("death_in_next_window"), "score")
 
@@ -360,6 +363,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
         for f in range(3):
             b = Booster(settings)
             res, _ = b.grow(base, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
+            b.release()
             tr.append(res.train_auc)
             te.append(res.valid_auc)
         results.append((i, {k: str(c[k]) for k in varying}, tr, te))
@@ -383,6 +387,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
         settings = replace(FIT, patience=10 ** 6, **cands[best["candidate"]])
         b = Booster(settings, state=state)
         b.grow(base, F.lit(True), F.lit(False))
+        b.release()
         b.save(work_path(spark, "hyperparameter_search", data_dir, "best_model"))
     return board
 
@@ -407,6 +412,7 @@ def retrain_with_selected_features(spark: SparkSession, data_dir: str) -> DataFr
         rows = _labelled(m, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
         b = Booster(FIT, state=state)
         b.grow(rows, F.col("split") == "train", F.col("split") == "test")
+        b.release()
         scored = b.predict(rows.where(F.col("split") == "test").drop("margin"))
         auc = metrics.roc_auc(scored, "score", "label").first()["roc_auc"]
         codes = sum(len(v) for v in allow.values())
