@@ -58,6 +58,18 @@ def test_metric_examples(spark):
     assert math.isclose(metrics.average_precision(df).first().average_precision, 34 / 45)
 
 
+def test_metrics_of_groups_without_one_class(spark):
+    """A group with no positives (or no negatives) gives null AUC and AP, not a division error."""
+    from carepath.operators import metrics
+
+    df = spark.createDataFrame([("a", 0, 0.9), ("a", 0, 0.2), ("b", 1, 0.7), ("b", 1, 0.4), ("c", 1, 0.8), ("c", 0, 0.1)],
+                               "g string, label int, score double")
+    auc = {r.g: r.roc_auc for r in metrics.roc_auc(df, by=["g"]).collect()}
+    ap = {r.g: r.average_precision for r in metrics.average_precision(df, by=["g"]).collect()}
+    assert auc == {"a": None, "b": None, "c": 1.0}
+    assert ap["a"] is None and ap["b"] == 1.0 and ap["c"] == 1.0
+
+
 def test_running_totals_bucketed_path_matches(spark):
     from pyspark.sql import functions as F
 
