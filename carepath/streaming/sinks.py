@@ -12,12 +12,12 @@ aggregation (partial aggregation runs before the shuffle, so a hot key costs one
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from carepath.session import path_exists
+
 BATCH = "batch_id"
 
 
@@ -30,13 +30,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def has_data(spark: SparkSession, path: str) -> bool:
     """True once some batch has been written under ``path``."""
-    if "://" not in path:
-        return os.path.isdir(path) and any("=" in n for n in os.listdir(path))
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return path_exists(spark, f"{path}/*=*")
 
 
 class KeyedLog:
