@@ -1,4 +1,4 @@
-"""Word shingles of whole texts as 64-bit hashes.
+"""Word shingles and lines of whole texts as 64-bit hashes.
 
 Words are the runs of characters outside space, tab, line feed, vertical tab, form feed and
 carriage return, with A-Z lower-cased. All of those are single bytes in UTF-8, so the hashes are
@@ -52,19 +52,37 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, size), _powers(pow(_BASE, -1, _WRAP), size)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word of the text, in order."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def _bytes(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per span of the encoded text, equal for spans equal up to the case of A-Z."""
     _Powers.reach(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * _Powers.up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _Powers.down[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word of the text, in order."""
+    data = _bytes(text)
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    return _span_hashes(data, edges[::2], edges[1::2])
+
+
+def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per line of the text, stripped of white space at both ends, and whether it is blank."""
+    data = _bytes(text)
+    breaks = np.flatnonzero(data == 0x0A)
+    solid = np.append(np.flatnonzero(~_SPACE[data]), len(data))
+    first = np.searchsorted(solid, np.append(0, breaks + 1))
+    last = np.searchsorted(solid, np.append(breaks, len(data))) - 1
+    blank = last < first
+    starts = np.where(blank, 0, solid[first])
+    return _span_hashes(data, starts, np.where(blank, starts, solid[last] + 1)), blank
+
+
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """The sorted distinct shingle hashes of a text.
 
