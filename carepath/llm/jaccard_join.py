@@ -35,6 +35,8 @@ RARE_SETS = 8
 CLASS_SHINGLES = 8
 #: Sets smaller than this have too few shingles to combine, and index each by itself.
 SMALL_SET = 8
+#: Up to this many ids (8 MB) are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _needed(size: int, percent: int) -> int:
@@ -54,13 +56,13 @@ def _set_id(shingles: np.ndarray) -> int:
 def _sets(docs: DataFrame, words: int, keep: str) -> DataFrame:
     """(doc_id, set_id, size, shingles) of every text; ``keep`` says which shingles to list.
 
-    "none", "all", or "half": those with a clear top bit, the same half in every document.
+    "none", "all", or "third": the lowest third of the hash range, the same one in every document.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-            parts = {"none": lambda s: s[:0], "all": lambda s: s, "half": lambda s: s[: np.searchsorted(s, np.uint64(1 << 63))]}
+            parts = {"none": lambda s: s[:0], "all": lambda s: s, "third": lambda s: s[: np.searchsorted(s, np.uint64(2**64 // 3))]}
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(_set_id, found), pa.int64()), pa.array(map(len, found), pa.int64()),
                  _lists([parts[keep](s).astype(np.int64) for s in found])],
@@ -120,21 +122,24 @@ def _signature_rows(percent: int):
     return run
 
 
-def _with_partners(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _with_partners(sets: DataFrame, docs: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
     """The sets that may have a partner, with all their shingles.
 
     A shingle whose smallest and largest set are the same lies in one set only. Counting these
-    over half of the hash range already rules out nearly every set without a near copy, and
+    over a third of the hash range already rules out nearly every set without a near copy, and
     never one that has a partner: a partner lacks every shingle that the set holds alone.
     """
-    halves = _sets(docs, words, "half").select("set_id", F.explode("shingles").alias("shingle"))
+    thirds = _sets(docs, words, "third").select("set_id", F.explode("shingles").alias("shingle"))
     alone = (
-        halves.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+        thirds.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
         .filter("set_id = last").groupBy("set_id").agg(F.count("*").alias("alone"))
     )
     may_miss = F.col("size") - F.ceil(F.col("size") * percent / 100)
     left = sets.join(alone, "set_id", "left").filter(F.coalesce("alone", F.lit(0)) <= may_miss)
-    texts = docs.join(left.select("doc_id", F.col("set_id").alias("wanted")), "doc_id")
+    left = scratch.store(left.select("set_id", "doc_id"))
+    ids = left.select("doc_id").distinct()
+    # Sending few ids to every executor spares a shuffle of all texts.
+    texts = docs.join(F.broadcast(ids) if left.count() <= BROADCAST_IDS else ids, "doc_id")
     found = _sets(texts, words, "all").join(left.select("set_id"), "set_id", "left_semi")
     return found.select("set_id", "size", "shingles").dropDuplicates(["set_id"])
 
@@ -160,7 +165,7 @@ def jaccard_groups(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = scratch.store(_sets(docs, words, "none").drop("shingles"))
     sets = scratch.store(described.filter("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("doc_id")))
-    near = scratch.store(_with_partners(sets, docs, words, percent))
+    near = scratch.store(_with_partners(sets, docs, words, percent, scratch))
 
     held = near.select("set_id", "size", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
