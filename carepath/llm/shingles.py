@@ -64,11 +64,11 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _Powers.down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word of the text, in order."""
+def word_spans(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The encoded text, the start of each word in it and one hash per word."""
     data = _bytes(text)
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-    return _span_hashes(data, edges[::2], edges[1::2])
+    return data, edges[::2], _span_hashes(data, edges[::2], edges[1::2])
 
 
 def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,7 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     A text with fewer words than a shingle holds gives its whole word sequence as the only
     shingle; a text without words, or null, gives an empty set.
     """
-    hashes = word_hashes(text)
+    hashes = word_spans(text)[2]
     width = min(words, len(hashes))
     if not width:
         return hashes
