@@ -52,11 +52,11 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, size), _powers(pow(_BASE, -1, _WRAP), size)
 
 
-def _bytes(text: str | None) -> np.ndarray:
+def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash per span of the encoded text, equal for spans equal up to the case of A-Z."""
     _Powers.reach(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -66,21 +66,21 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def word_spans(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The encoded text, the start of each word in it and one hash per word."""
-    data = _bytes(text)
+    data = text_bytes(text)
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
-    return data, edges[::2], _span_hashes(data, edges[::2], edges[1::2])
+    return data, edges[::2], span_hashes(data, edges[::2], edges[1::2])
 
 
 def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """One hash per line of the text, stripped of white space at both ends, and whether it is blank."""
-    data = _bytes(text)
+    data = text_bytes(text)
     breaks = np.flatnonzero(data == 0x0A)
     solid = np.append(np.flatnonzero(~_SPACE[data]), len(data))
     first = np.searchsorted(solid, np.append(0, breaks + 1))
     last = np.searchsorted(solid, np.append(breaks, len(data))) - 1
     blank = last < first
     starts = np.where(blank, 0, solid[first])
-    return _span_hashes(data, starts, np.where(blank, starts, solid[last] + 1)), blank
+    return span_hashes(data, starts, np.where(blank, starts, solid[last] + 1)), blank
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
