@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,11 +93,12 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self._spark = spark
         self._folder = "/".join([shared_dir(spark), "carepath", "scratch", f"{job}-{uuid.uuid4().hex}"])
+        self._numbers = count()
         self._written: list[str] = []
 
     def path(self) -> str:
         """A new path inside the folder, for one table or set of files of this run."""
-        self._written.append(f"{self._folder}/{len(self._written)}")
+        self._written.append(f"{self._folder}/{next(self._numbers)}")
         return self._written[-1]
 
     def store(self, frame: DataFrame) -> DataFrame:
