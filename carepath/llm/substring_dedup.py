@@ -20,7 +20,10 @@ from carepath.llm.shingles import mix, span_hashes, text_bytes
 CUT_BITS = 5
 #: A shared passage loses the parts of chunks at both its ends, some 80 characters in all, so this
 #: finds passages of 50 words and leaves out lines and phrases.
-MIN_CHARS = 100
+MIN_CHARS = 140
+
+#: Chunks below this length recur by chance, so a span neither starts nor ends with one.
+MIN_EDGE = 12
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
@@ -64,11 +67,13 @@ def _joined(min_chars: int):
             start, chars, kept_in = (row.values.field(i).to_numpy() for i in range(3))
             order = np.argsort(start)
             start, chars, kept_in = start[order], chars[order], kept_in[order]
-            firsts = np.flatnonzero(np.append(True, start[1:] != start[:-1] + chars[:-1]))
-            sizes = np.add.reduceat(chars, firsts)
-            found.append([
-                {"start": int(start[i]), "chars": int(n), "kept_in": int(kept_in[i])}
-                for i, n in zip(firsts, sizes, strict=True) if n >= min_chars])
+            spans = []
+            for part in np.split(np.arange(len(start)), np.flatnonzero(start[1:] != start[:-1] + chars[:-1]) + 1):
+                solid = part[chars[part] >= MIN_EDGE]
+                if len(solid) and (n := int(start[solid[-1]] + chars[solid[-1]] - start[solid[0]])) >= min_chars:
+                    longest = solid[np.argmax(chars[solid])]
+                    spans.append({"start": int(start[solid[0]]), "chars": n, "kept_in": int(kept_in[longest])})
+            found.append(spans)
         return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("chars", pa.int32()), ("kept_in", pa.int64())])))
 
     return F.arrow_udf(run, T.ArrayType(_SPAN))
@@ -78,7 +83,7 @@ def repeated_spans(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, version, spans) of each document that repeats passages of others.
 
     A span has its ``start`` (in characters, from 0), its length ``chars`` and ``kept_in``, a
-    document that holds its beginning and keeps it. ``version`` is a hash of the text. Passages are
+    document that holds its longest chunk and keeps it. ``version`` is a hash of the text. Passages are
     compared by their bytes, up to the case of A-Z. Null and empty texts have no passages, and
     what repeats only within rows of one doc_id is left alone.
     """
