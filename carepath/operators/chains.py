@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from carepath.session import checkpoint_ready
 
-MAX_ROUNDS = 64
-
 
 def chain_roots(visits: DataFrame, id_col: str = "visit_occurrence_id", link_col: str = "preceding_visit_occurrence_id",
                 keep: tuple[str, ...] = ("person_id",)) -> DataFrame:
@@ -35,9 +33,7 @@ def chain_roots(visits: DataFrame, id_col: str = "visit_occurrence_id", link_col
         F.col("parent").isNull().alias("anc_is_root"),
     ).checkpoint()
     unresolved = state.where(~F.col("anc_is_root")).count()
-    for _ in range(MAX_ROUNDS):
-        if unresolved == 0:
-            break
+    while unresolved:
         look = state.select(F.col("id").alias("_aid"), F.col("anc").alias("_anc2"), F.col("hops").alias("_hops2"),
                             F.col("anc_is_root").alias("_done2"))
         stepped = state.join(look, state["anc"] == look["_aid"], "left")

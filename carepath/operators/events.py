@@ -28,7 +28,11 @@ def exact_row_key(df: DataFrame) -> Column:
     deduplicating on (projected columns, digest) is deduplicating on whole rows while only the
     few projected columns move through the shuffle.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    times = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    # Adding 0.0 turns -0.0 into 0.0, which grouping takes for the same value.
+    cells = [(F.col(c) + F.lit(0).cast(t)).alias(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes]
+    text = F.to_json(F.struct(*cells), {"timestampFormat": times, "timestampNTZFormat": times})
+    return F.unhex(F.sha2(text, 256))
 
 
 def allowed_codes(domain: Domain, allow: AllowList) -> Column:

@@ -1,8 +1,7 @@
 """Column profiling: descriptive statistics with exact quantiles, histograms, type narrowing, recodings.
 
-Exact quantiles are found by zooming: count values per bucket of the current value range, keep the
-bucket holding the wanted rank, and repeat until that bucket is small enough to sort, so no step
-holds more than a bounded number of values.
+Exact quantiles come from counts of the distinct values and their running totals, for all wanted
+ranks in one pass; only the values at those ranks reach the driver.
 """
 
 from __future__ import annotations
@@ -12,54 +11,22 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ZOOM_BUCKETS = 1024
-SORT_LIMIT = 200_000
-
-
-def order_statistic(values: DataFrame, x: str, rank: int, lo: float, hi: float) -> float:
-    """The value at 0-based ``rank`` of the non-null column ``x`` (whose range is [lo, hi])."""
-    offset = 0
-    low, high = lo, hi
-    while True:
-        if low == high:
-            return low
-        inside = values.where((F.col(x) >= F.lit(low)) & (F.col(x) <= F.lit(high)))
-        n = inside.count()
-        if n <= SORT_LIMIT:
-            sorted_vals = [r[0] for r in inside.select(x).orderBy(x).collect()]
-            return sorted_vals[rank - offset]
-        width = (high - low) / ZOOM_BUCKETS
-        b = F.least(F.floor((F.col(x) - F.lit(low)) / F.lit(width)), F.lit(ZOOM_BUCKETS - 1)).cast("int")
-        buckets = (inside.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"),
-                                                   F.max(x).alias("hi")).orderBy("b").collect())
-        for row in buckets:
-            if rank - offset < row["n"]:
-                low, high = row["lo"], row["hi"]
-                break
-            offset += row["n"]
-
-
-def exact_quantiles(values: DataFrame, x: str, qs: list[float], n: int, lo: float, hi: float) -> list[float | None]:
-    """Linearly interpolated quantiles at positions q * (n - 1) of the sorted non-null values."""
-    if n == 0:
-        return [None for _ in qs]
-    cache: dict[int, float] = {}
+from carepath.operators.metrics import running_totals
 
-    def at(r: int) -> float:
-        if r not in cache:
-            cache[r] = order_statistic(values, x, r, lo, hi)
-        return cache[r]
 
-    out = []
-    for q in qs:
-        pos = q * (n - 1)
-        i = math.floor(pos)
-        frac = pos - i
-        v = at(i)
-        if frac > 0:
-            v = v + (at(i + 1) - v) * frac
-        out.append(float(v))
-    return out
+def exact_quantiles(values: DataFrame, x: str, qs: list[float], n: int) -> list[float | None]:
+    """Linearly interpolated quantiles at positions q * (n - 1) of the ``n`` sorted non-null values."""
+    if n == 0:
+        return [None for _ in qs]
+    places = [q * (n - 1) for q in qs]
+    ranks = sorted({r for p in places for r in (math.floor(p), math.ceil(p))})
+    counts = values.groupBy(F.col(x).alias("threshold")).agg(F.count(F.lit(1)).alias("pos"), F.lit(0).cast("long").alias("neg"))
+    # ``tp`` values are as large or larger, so this one covers the ranks from n - tp on.
+    covered = running_totals(counts).select("threshold", (F.lit(n) - F.col("tp")).alias("first"), "pos")
+    rank = F.explode(F.array(*[F.lit(r).cast("long") for r in ranks])).alias("rank")
+    found = covered.select("*", rank).where("rank >= first and rank < first + pos").collect()
+    at = {r["rank"]: r["threshold"] for r in found}
+    return [float(at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p - math.floor(p))) for p in places]
 
 
 def describe_column(df: DataFrame, column: str) -> dict:
@@ -68,7 +35,7 @@ def describe_column(df: DataFrame, column: str) -> dict:
     s = vals.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
                  F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = s["n"]
-    p25, p50, p75 = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], n, s["lo"], s["hi"])
+    p25, p50, p75 = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], n)
     return {"count": n, "mean": s["mean"], "stddev": s["sd"] if n >= 2 else None, "min": s["lo"],
             "p25": p25, "p50": p50, "p75": p75, "max": s["hi"]}
 

@@ -20,12 +20,6 @@ def decedents(timeline: DataFrame) -> DataFrame:
     return timeline.where(F.col("death_date").isNotNull())
 
 
-def count_distinct_persons(df: DataFrame, by: Column | str, alias: str, value: str = "person_id") -> DataFrame:
-    """Distinct ``value`` per group (nulls in ``by`` form their own group)."""
-    key = F.col(by) if isinstance(by, str) else by
-    return df.groupBy(key).agg(F.count_distinct(value).alias(alias))
-
-
 def deaths_by_race(persons_named: DataFrame) -> DataFrame:
     """Distinct persons per race name.
 
@@ -57,23 +51,23 @@ def visits_by_type(timeline: DataFrame) -> DataFrame:
             .orderBy(F.col("number_of_visits").desc(), F.col("visit_concept_name").asc_nulls_last()))
 
 
-def visits_per_person(timeline: DataFrame) -> DataFrame:
-    return timeline.groupBy("person_id").agg(F.count("visit_occurrence_id").alias("number_of_visits"))
-
+def care_by_person(person: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per person the number of visits and days_of_visitations, the days from the first start to the last end.
 
-def top_visitors(timeline: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` persons with the most visits, ties by smaller person_id."""
-    return visits_per_person(timeline).orderBy(F.col("number_of_visits").desc(), "person_id").limit(k)
-
-
-def care_spans(timeline: DataFrame) -> DataFrame:
-    """Per person, days from the earliest visit start to the latest visit end (0 when either is missing)."""
-    span = F.datediff(F.max("visit_end_date"), F.min("visit_start_date"))
-    return timeline.groupBy("person_id").agg(F.coalesce(span, F.lit(0)).cast("int").alias("days_of_visitations"))
+    The days are 0 when either date is missing. Visits are totalled per person, combined before the
+    shuffle, and only then matched with ``person``, so nobody's raw visits meet in one task.
+    """
+    distinct = clinical.distinct_visits(visits, ["visit_occurrence_id", "person_id", "visit_start_date", "visit_end_date"])
+    totals = distinct.groupBy("person_id").agg(
+        F.count("visit_occurrence_id").alias("visits"), F.datediff(F.max("visit_end_date"), F.min("visit_start_date")).alias("days"))
+    return person.select(F.col("person_id").cast("long").alias("person_id")).join(totals, "person_id", "left").select(
+        "person_id", F.coalesce("visits", F.lit(0)).cast("long").alias("number_of_visits"),
+        F.coalesce("days", F.lit(0)).cast("int").alias("days_of_visitations"))
 
 
-def longest_care_spans(timeline: DataFrame, k: int = 20) -> DataFrame:
-    return care_spans(timeline).orderBy(F.col("days_of_visitations").desc(), "person_id").limit(k)
+def top_persons(care: DataFrame, column: str, k: int = 20) -> DataFrame:
+    """The ``k`` persons with the largest value of a column, ties by smaller person_id."""
+    return care.select("person_id", column).orderBy(F.col(column).desc(), "person_id").limit(k)
 
 
 def equal_width_histogram(values: DataFrame, value: str, weight: Column | None, buckets: int = 9) -> DataFrame:
@@ -100,8 +94,8 @@ def equal_width_histogram(values: DataFrame, value: str, weight: Column | None,
     return hist.withColumn("bar", text_bar(F.col("freq"), largest)).orderBy(F.col("bucket").asc_nulls_last())
 
 
-def care_span_histogram(timeline: DataFrame, buckets: int = 9) -> DataFrame:
-    return equal_width_histogram(care_spans(timeline), "days_of_visitations", None, buckets)
+def care_span_histogram(care: DataFrame, buckets: int = 9) -> DataFrame:
+    return equal_width_histogram(care, "days_of_visitations", None, buckets)
 
 
 def age_at_death_histogram(timeline: DataFrame, buckets: int = 9) -> DataFrame:

@@ -1,7 +1,7 @@
 """Feature-matrix jobs over one folder of clinical tables.
 
-Each public function takes ``(spark, data_dir)`` and returns a lazy DataFrame (the origin of the
-tumbling windows and the allow-list are the only values computed up front; both are small).
+Each public function takes ``(spark, data_dir)``. Jobs that make a feature matrix write it, under the
+shared work folder unless a path is given, and return the stored rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sampling import smallest_by_key
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.schemas import EVENT_DOMAINS, FEATURE_DOMAINS
+from carepath.session import work_path
+from carepath.sources.sinks import stored_matrix
 from carepath.sources.tables import ClinicalTables
 
 SURVIVOR_SAMPLE = 30_000
@@ -52,6 +54,11 @@ class FeatureInputs:
         return all_domain_events({d.table: self.raw(d.table) for d in FEATURE_DOMAINS}, FEATURE_DOMAINS, allow)
 
 
+def _stored(spark: SparkSession, data_dir: str, job: str, matrix: DataFrame, path: str | None) -> DataFrame:
+    """Write a job's matrix as headed, compressed CSV, replacing an earlier one, and return the stored rows."""
+    return stored_matrix(matrix, path or work_path(spark, job, data_dir))
+
+
 def _summary(inp: FeatureInputs, labelled: bool) -> DataFrame:
     death = inp.raw("death") if labelled else None
     return framings.tumbling_visit_summary(inp.visits, inp.raw("person"), inp.raw("concept"), death, inp.origin)
@@ -69,9 +76,9 @@ def windowed_features(inp: FeatureInputs, labelled: bool = True, allow: AllowLis
     return framings.tumbling_features(summary, inp.events(allow_list), inp.origin)
 
 
-def windowed_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_training_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The training matrix: one labelled row per person and window, code sets allow-listed."""
-    return windowed_features(FeatureInputs(spark, data_dir), labelled=True)
+    return _stored(spark, data_dir, "windowed_training_features", windowed_features(FeatureInputs(spark, data_dir)), path)
 
 
 def last_window_per_person(features: DataFrame) -> DataFrame:
@@ -80,9 +87,10 @@ def last_window_per_person(features: DataFrame) -> DataFrame:
     return features.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The scoring matrix: windowed features without death or label, each person's last window only."""
-    return last_window_per_person(windowed_features(FeatureInputs(spark, data_dir), labelled=False))
+    rows = last_window_per_person(windowed_features(FeatureInputs(spark, data_dir), labelled=False))
+    return _stored(spark, data_dir, "scoring_features", rows, path)
 
 
 def window_domain_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +143,9 @@ def lookback(inp: FeatureInputs, visits: DataFrame | None = None, labelled: bool
                                       inp.raw("person"), inp.raw("concept"), death)
 
 
-def lookback_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """One labelled row per person over the 180 days up to and including their last visit."""
-    return lookback(FeatureInputs(spark, data_dir))
+    return _stored(spark, data_dir, "lookback_features", lookback(FeatureInputs(spark, data_dir)), path)
 
 
 def sample_survivor_visits(visits: DataFrame, death: DataFrame, person: DataFrame, n: int = SURVIVOR_SAMPLE,
@@ -159,11 +167,11 @@ def sample_survivor_visits(visits: DataFrame, death: DataFrame, person: DataFram
     return dead.unionByName(chosen)
 
 
-def case_control_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_control_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Lookback features over decedents' visits plus a seeded sample of survivor visits, every code kept."""
     inp = FeatureInputs(spark, data_dir)
     kept = sample_survivor_visits(inp.visits, inp.raw("death"), inp.raw("person")).drop("decedent")
-    return lookback(inp, visits=kept, allow=None)
+    return _stored(spark, data_dir, "case_control_features", lookback(inp, visits=kept, allow=None), path)
 
 
 def history(inp: FeatureInputs, labelled: bool = True) -> DataFrame:
@@ -171,14 +179,14 @@ def history(inp: FeatureInputs, labelled: bool = True) -> DataFrame:
     return framings.history_features(inp.visits, inp.events(inp.allow), inp.raw("person"), inp.raw("concept"), death)
 
 
-def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """One labelled row per person over their whole history (persons without visits included)."""
-    return history(FeatureInputs(spark, data_dir))
+    return _stored(spark, data_dir, "history_features", history(FeatureInputs(spark, data_dir)), path)
 
 
-def history_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_scoring_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Whole-history features for scoring: one unlabelled row per person; death is not read."""
-    return history(FeatureInputs(spark, data_dir), labelled=False)
+    return _stored(spark, data_dir, "history_scoring_features", history(FeatureInputs(spark, data_dir), labelled=False), path)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

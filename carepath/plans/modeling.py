@@ -10,7 +10,6 @@ shipped trainer's full budget (500 rounds per step, patience 100, depth 15); pas
 from __future__ import annotations
 
 import math
-import os
 import random
 from dataclasses import replace
 
@@ -28,7 +27,8 @@ from carepath.operators import metrics
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.plans import cohorts
 from carepath.plans import features as fp
-from carepath.session import work_path
+from carepath.session import path_exists, work_path
+from carepath.sources.sinks import CSV, write_predictions
 
 STEP = BoostSettings(max_depth=3, max_rounds=1, patience=1)
 FIT = BoostSettings(max_depth=4, max_rounds=10, patience=3)
@@ -49,10 +49,10 @@ def _labelled(matrix: DataFrame, state: InputState, weight: float, keep: list[st
             .withColumn("margin", F.lit(0.0)))
 
 
-def training_rows(spark: SparkSession, data_dir: str, allow="list") -> tuple[DataFrame, InputState, float]:
+def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, InputState, float]:
     """The windowed training matrix as model rows with folds, class weights and a zero margin."""
-    inp = fp.FeatureInputs(spark, data_dir)
-    matrix = fp.windowed_features(inp, labelled=True, allow=allow)
+    # The matrix is written once; folds, encoders and fits all read the stored rows.
+    matrix = fp.windowed_training_features(spark, data_dir)
     folds = cohorts.stratified_folds(matrix.select("person_id", "window_id", "death_in_next_window"),
                                      "death_in_next_window", ["window_id"])
     matrix = matrix.join(folds.select("person_id", "window_id", "fold"), ["person_id", "window_id"])
@@ -103,30 +103,27 @@ def train_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_model(spark: SparkSession, data_dir: str) -> tuple[Booster, str]:
     """The saved model of the training job over ``data_dir``, training it first when none is saved."""
     path = work_path(spark, "train_mortality_model", data_dir, "model")
-    if os.path.exists(os.path.join(path, "meta")) or "://" in path and _exists(spark, f"{path}/meta"):
+    if path_exists(spark, f"{path}/meta/_SUCCESS"):
         return Booster.load(path), path
     _, booster, path = train_model(spark, data_dir)
     return booster, path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def score_rows(booster: Booster, scoring_matrix: DataFrame) -> DataFrame:
     """Apply a saved model to scoring features with its training state; nothing is refitted."""
     rows = assemble(scoring_matrix, booster.state, keep=["person_id"])
     return booster.predict(rows).select("person_id", "score")
 
 
-def score_patients(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The shipped scoring job: one death-risk score per person with a visit, from the saved model."""
+def score_patients(spark: SparkSession, data_dir: str, model_path: str | None = None, path: str | None = None) -> DataFrame:
+    """The shipped scoring job: one death-risk score per person with a visit, from the saved model.
+
+    The scores are written as person_id,score with a header, replacing earlier ones, and returned as stored.
+    """
     booster = Booster.load(model_path) if model_path else trained_model(spark, data_dir)[0]
-    return score_rows(booster, fp.scoring_features(spark, data_dir))
+    path = path or work_path(spark, "score_patients", data_dir)
+    write_predictions(score_rows(booster, fp.scoring_features(spark, data_dir)), path)
+    return spark.read.options(**CSV).schema("person_id long, score double").csv(path)
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

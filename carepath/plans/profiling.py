@@ -12,6 +12,7 @@ from carepath.operators.vocabulary import annotate_features, feature_lines, voca
 from carepath.plans import features as fp
 from carepath.schemas import EVENT_DOMAINS
 from carepath.session import work_path
+from carepath.sources.sinks import CSV
 from carepath.sources.tables import ClinicalTables
 
 
@@ -72,16 +73,18 @@ def frequent_codes(t: ClinicalTables, threshold: int = 100) -> DataFrame:
 
 
 def frequent_codes_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The working vocabulary: per clinical table, codes seen for more than 100 distinct patients."""
-    return frequent_codes(ClinicalTables(spark, data_dir))
+    """The working vocabulary, written as files: per clinical table, codes of more than 100 distinct patients."""
+    path = f"{write_frequent_codes(spark, data_dir)}/all_concepts"
+    schema = "table_name string, concept_id int, concept_name string, vocabulary_id string, patients bigint"
+    return spark.read.options(**CSV).schema(schema).csv(path)
 
 
 def write_frequent_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Write one vocabulary CSV per table and one combined file."""
+    """Write one vocabulary CSV per table and one combined file; returns their folder."""
     base = out_dir or work_path(spark, "frequent_codes_vocabulary", data_dir)
-    vocab = frequent_codes_vocabulary(spark, data_dir)
-    vocab.write.mode("overwrite").option("header", True).partitionBy("table_name").csv(f"{base}/per_table")
-    vocab.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{base}/all_concepts")
+    vocab = frequent_codes(ClinicalTables(spark, data_dir))
+    vocab.write.mode("overwrite").options(**CSV).partitionBy("table_name").csv(f"{base}/per_table")
+    vocab.coalesce(1).write.mode("overwrite").options(**CSV).csv(f"{base}/all_concepts")
     return base
 
 
@@ -131,14 +134,14 @@ def approx_column_quartiles(spark: SparkSession, data_dir: str, accuracy: int =
     return out
 
 
-def approx_code_patient_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_code_patient_counts(spark: SparkSession, data_dir: str, precision: int = 14) -> DataFrame:
     """Estimated distinct patients per concept code of each event table (HyperLogLog, duplicate-proof)."""
     t = ClinicalTables(spark, data_dir)
     parts = []
     for d in EVENT_DOMAINS:
         df = t.raw(d.table).where(F.col(d.concept).isNotNull())
         parts.append(df.groupBy(F.col(d.concept).cast("int").alias("concept_id")).agg(
-            F.approx_count_distinct("person_id", rsd).alias("patients")).select(
+            F.hll_sketch_estimate(F.hll_sketch_agg("person_id", F.lit(precision))).alias("patients")).select(
             F.lit(d.table).alias("table_name"), "concept_id", "patients"))
     out = parts[0]
     for p in parts[1:]:

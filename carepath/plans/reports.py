@@ -40,19 +40,24 @@ def visits_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.visits_by_type(timeline(ClinicalTables(spark, data_dir)))
 
 
+def _care(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, data_dir)
+    return reports.care_by_person(t.raw("person"), t.raw("visit_occurrence"))
+
+
 def top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 persons with the most visits."""
-    return reports.top_visitors(timeline(ClinicalTables(spark, data_dir)))
+    return reports.top_persons(_care(spark, data_dir), "number_of_visits")
 
 
 def longest_care_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 persons with the longest span from first visit start to last visit end."""
-    return reports.longest_care_spans(timeline(ClinicalTables(spark, data_dir)))
+    return reports.top_persons(_care(spark, data_dir), "days_of_visitations")
 
 
 def care_span_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine equal-width buckets of per-person care span with range, frequency and a text bar."""
-    return reports.care_span_histogram(timeline(ClinicalTables(spark, data_dir)))
+    return reports.care_span_histogram(_care(spark, data_dir))
 
 
 def age_at_death_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

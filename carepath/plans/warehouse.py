@@ -15,7 +15,7 @@ from carepath.operators import clinical, integrity, reports
 from carepath.operators.chains import chain_roots
 from carepath.schemas import CLINICAL_TABLES, EVENT_DOMAINS, PRIMARY_KEYS
 from carepath.session import work_path
-from carepath.sources.sinks import materialize_table
+from carepath.sources.sinks import materialize_table, stored_table
 from carepath.sources.tables import ClinicalTables, conform
 
 
@@ -24,15 +24,12 @@ def timeline(tables: ClinicalTables) -> DataFrame:
                                    tables.raw("death"))
 
 
-def visit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person with each distinct visit, race and visit-type names, and their earliest death."""
-    return timeline(ClinicalTables(spark, data_dir))
+def visit_timeline(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every person with each distinct visit, race and visit-type names, and their earliest death.
 
-
-def write_timeline(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Store the timeline as a table ordered by person_id, replacing any earlier copy."""
-    target = path or work_path(spark, "visit_timeline", data_dir)
-    return materialize_table(visit_timeline(spark, data_dir), target, "person_id")
+    Stored as a table ordered by person_id, which replaces any earlier copy.
+    """
+    return stored_table(timeline(ClinicalTables(spark, data_dir)), path or work_path(spark, "visit_timeline", data_dir), "person_id")
 
 
 def normalize_float_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,15 +48,11 @@ def visit_durations(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.datediff("visit_end_date", "visit_start_date").alias("visit_duration"))
 
 
-def person_visit_death_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per person: demographics, visits by type, visit days in the year before death, age at death."""
+def person_visit_death_aggregate(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per person: demographics, visits by type, visit days in the year before death, age at death; stored by person_id."""
     t = ClinicalTables(spark, data_dir)
-    return reports.person_summary(t.raw("person"), t.raw("visit_occurrence"), t.raw("concept"), t.raw("death"))
-
-
-def write_person_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    target = path or work_path(spark, "person_visit_death_aggregate", data_dir)
-    return materialize_table(person_visit_death_aggregate(spark, data_dir), target, "person_id")
+    summary = reports.person_summary(t.raw("person"), t.raw("visit_occurrence"), t.raw("concept"), t.raw("death"))
+    return stored_table(summary, path or work_path(spark, "person_visit_death_aggregate", data_dir), "person_id")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, target_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -80,38 +73,56 @@ def warehouse_load(spark: SparkSession, data_dir: str, target_dir: str | None =
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def denormalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per event of the five event tables, with its person, visit, coverage and death.
+#: Event columns of the wide table beside the common ones; null where a domain lacks them.
+EVENT_DETAILS = {"quantity": "double", "days_supply": "int", "refills": "int", "value_as_number": "double",
+                 "value_as_concept_id": "int", "unit_concept_id": "int", "range_low": "double", "range_high": "double"}
 
-    The warehouse script this replaces joined every event table to every other within a visit,
-    multiplying rows; here each event appears once, its visit attached by (person, visit id),
-    observation coverage summarised per person and death reduced to one row per person.
-    """
-    t = ClinicalTables(spark, data_dir)
+
+def _wide_events(t: ClinicalTables) -> DataFrame:
     parts = []
     for d in EVENT_DOMAINS:
         e = t.raw(d.table)
+        own = d.concept.removesuffix("_concept_id")
+        details = [(F.col(c) if c in e.columns else F.lit(None)).cast(kind).alias(c) for c, kind in EVENT_DETAILS.items()]
         parts.append(e.select(
             F.lit(d.table).alias("domain"), F.col(d.event_id).cast("long").alias("event_id"),
             F.col("person_id").cast("long").alias("person_id"), F.col(d.date).alias("event_date"),
+            F.col(d.date.replace("_date", "_datetime")).cast("timestamp_ntz").alias("event_datetime"),
             F.col(d.concept).cast("int").alias("concept_id"), F.col(d.type_concept).cast("int").alias("type_concept_id"),
-            F.col("visit_occurrence_id").cast("long").alias("visit_occurrence_id")))
+            F.col(f"{own}_source_value").cast("string").alias("source_value"), F.col("provider_id").cast("long").alias("provider_id"),
+            F.col("visit_occurrence_id").cast("long").alias("visit_occurrence_id"), *details))
     events = parts[0]
     for p in parts[1:]:
         events = events.unionByName(p)
+    return events
+
+
+def denormalized_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One wide row per event of the five event tables, with its person, visit, coverage and death.
+
+    Each event appears once, with its visit attached by person and visit id. Visits without events
+    and persons without either keep a row with null event columns. All that is known per person
+    (demographics, observation periods, death) is one table, so events meet a person's key once.
+    The table is stored ordered by person_id and replaces any earlier copy.
+    """
+    t = ClinicalTables(spark, data_dir)
+    events = _wide_events(t)
     visits = clinical.distinct_visits(t.raw("visit_occurrence"),
                                       ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date",
                                        "visit_end_date"])
+    visit = ["person_id", "visit_occurrence_id"]
+    quiet = visits.join(events.select(*visit).distinct(), visit, "left_anti")
+    rows = events.join(visits, visit, "left").unionByName(quiet, allowMissingColumns=True)
     periods = t.raw("observation_period").groupBy("person_id").agg(
         F.min("observation_period_start_date").alias("observation_period_start_date"),
         F.max("observation_period_end_date").alias("observation_period_end_date"),
         F.count(F.lit(1)).alias("observation_periods"))
     people = clinical.normalize_person(t.raw("person")).select(
         "person_id", "year_of_birth", "gender_concept_id", "race_concept_id", "ethnicity_concept_id")
-    return (events.join(people, "person_id", "left")
-            .join(visits, ["person_id", "visit_occurrence_id"], "left")
-            .join(periods, "person_id", "left")
-            .join(clinical.death_dates(t.raw("death")), "person_id", "left"))
+    known = people.join(periods, "person_id", "full").join(clinical.death_dates(t.raw("death")), "person_id", "full")
+    absent = people.select("person_id").join(rows.select("person_id").distinct(), "person_id", "left_anti")
+    wide = rows.unionByName(absent, allowMissingColumns=True).join(known, "person_id", "left")
+    return stored_table(wide, path or work_path(spark, "denormalized_events", data_dir), "person_id")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,23 +253,27 @@ FROM (SELECT DISTINCT visit_occurrence_id, person_id, visit_start_date, visit_en
 """
 
 PERSON_VISIT_DEATH_AGGREGATE_SQL = f"""
-WITH {_TIMELINE_CTES}
-SELECT person_id, max(year_of_birth) AS year_of_birth, max(month_of_birth) AS month_of_birth,
-       max(day_of_birth) AS day_of_birth, max(birth_datetime) AS birth_datetime,
-       max(gender_concept_id) AS gender_concept_id, max(race_concept_id) AS race_concept_id,
-       max(ethnicity_concept_id) AS ethnicity_concept_id, max(race_concept_name) AS race_concept_name,
-       count(DISTINCT visit_occurrence_id) AS number_of_visits,
-       count(DISTINCT visit_occurrence_id) FILTER (WHERE visit_concept_name = 'Inpatient Visit') AS inpatient_visit_count,
-       count(DISTINCT visit_occurrence_id) FILTER (WHERE visit_concept_name = 'Outpatient Visit') AS outpatient_visit_count,
-       count(DISTINCT visit_occurrence_id) FILTER (WHERE visit_concept_name = 'Emergency Room Visit') AS er_visit_count,
-       CAST(coalesce(sum(CASE WHEN death_date - visit_start_date < 365
-                              THEN coalesce(visit_end_date - visit_start_date, 0) ELSE 0 END), 0) AS BIGINT)
-         AS days_of_visit_one_year_before_death,
-       CAST(coalesce(sum(CASE WHEN death_date - visit_start_date < 365
-                              THEN coalesce(visit_end_date - visit_start_date, 0) ELSE 0 END), 0) AS DOUBLE) / 3.65
-         AS percentage_of_visits_one_year_before_death,
-       CAST(max(year(death_datetime) - year_of_birth) AS INTEGER) AS age_at_death
-FROM tl GROUP BY person_id
+WITH {_TIMELINE_CTES},
+per_visit AS (
+  SELECT person_id, visit_concept_name AS kind,
+         CASE WHEN date_diff('day', visit_start_date, death_date) < 365
+              THEN date_diff('day', visit_start_date, visit_end_date) END AS late_days
+  FROM tl WHERE visit_occurrence_id IS NOT NULL),
+care AS (
+  SELECT person_id, count(*) AS visits, count_if(kind = 'Inpatient Visit') AS inpatient,
+         count_if(kind = 'Outpatient Visit') AS outpatient, count_if(kind = 'Emergency Room Visit') AS emergency,
+         sum(late_days) AS late_days
+  FROM per_visit GROUP BY person_id),
+people AS (
+  SELECT DISTINCT person_id, year_of_birth, month_of_birth, day_of_birth, birth_datetime, gender_concept_id,
+         race_concept_id, ethnicity_concept_id, race_concept_name, death_datetime
+  FROM tl)
+SELECT p.* EXCLUDE (death_datetime), coalesce(visits, 0) AS number_of_visits, coalesce(inpatient, 0) AS inpatient_visit_count,
+       coalesce(outpatient, 0) AS outpatient_visit_count, coalesce(emergency, 0) AS er_visit_count,
+       CAST(coalesce(late_days, 0) AS BIGINT) AS days_of_visit_one_year_before_death,
+       coalesce(late_days, 0) / 3.65 AS percentage_of_visits_one_year_before_death,
+       CAST(year(death_datetime) - year_of_birth AS INTEGER) AS age_at_death
+FROM people p LEFT JOIN care USING (person_id)
 """
 
 PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(

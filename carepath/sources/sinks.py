@@ -6,8 +6,12 @@ never appends to a half-written output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+#: Headed CSV that reads back exactly: blanks, quotes and line breaks in names survive.
+CSV = {"header": "true", "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def materialize_table(df: DataFrame, path: str, cluster_by: str, fmt: str = "parquet") -> str:
@@ -22,21 +26,41 @@ def materialize_table(df: DataFrame, path: str, cluster_by: str, fmt: str = "par
     return path
 
 
-def write_matrix(df: DataFrame, path: str, fmt: str = "csv.gz") -> str:
-    """Write a feature matrix: headed gzip CSV (array columns joined with commas), or Parquet."""
-    if fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
-        return path
+def stored_table(df: DataFrame, path: str, cluster_by: str) -> DataFrame:
+    """Write ``df`` like ``materialize_table`` and return the stored rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(materialize_table(df, path, cluster_by))
+
+
+def write_matrix(df: DataFrame, path: str) -> str:
+    """Write a feature matrix as headed gzip CSV; array columns are joined with commas."""
     flat = df.select(*[F.array_join(F.col(c).cast("array<string>"), ",").alias(c) if t.startswith("array") else F.col(c)
                        for c, t in df.dtypes])
-    writer = flat.write.mode("overwrite").option("header", True)
-    if fmt == "csv.gz":
-        writer = writer.option("compression", "gzip")
-    writer.csv(path)
+    flat.write.mode("overwrite").options(**CSV, compression="gzip").csv(path)
     return path
 
 
+def read_matrix(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a written feature matrix with the column types of ``schema``.
+
+    The file form has no null array and no empty text: these come back as an empty array and null.
+    """
+    arrays = {f.name: f.dataType.simpleString() for f in schema if f.dataType.typeName() == "array"}
+    flat = StructType([StructField(f.name, StringType()) if f.name in arrays else f for f in schema])
+    rows = spark.read.options(**CSV).schema(flat).csv(path)
+
+    def typed(name: str) -> Column:
+        kind, text = arrays[name], F.col(name)
+        return F.when(text.isNull(), F.array().cast(kind)).otherwise(F.split(text, ",").cast(kind)).alias(name)
+
+    return rows.select(*[typed(f.name) if f.name in arrays else F.col(f.name) for f in schema])
+
+
+def stored_matrix(df: DataFrame, path: str) -> DataFrame:
+    """Write a feature matrix and return the stored rows, so that later steps don't compute it again."""
+    return read_matrix(df.sparkSession, write_matrix(df, path), df.schema)
+
+
 def write_predictions(df: DataFrame, path: str) -> str:
     """Write ``person_id,score`` with a header."""
-    df.select("person_id", "score").write.mode("overwrite").option("header", True).csv(path)
+    df.select("person_id", "score").write.mode("overwrite").options(**CSV).csv(path)
     return path

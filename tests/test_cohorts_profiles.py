@@ -70,17 +70,21 @@ def test_metrics_of_groups_without_one_class(spark):
     assert ap["a"] is None and ap["b"] == 1.0 and ap["c"] == 1.0
 
 
-def test_running_totals_bucketed_path_matches(spark):
-    from pyspark.sql import functions as F
-
+def test_running_totals_with_ties_and_odd_scores(spark):
     from carepath.operators import metrics
 
-    df = spark.range(0, 2000).select((F.col("id") % 7 == 0).cast("int").alias("label"),
-                                     (F.hash("id") % 997 / 997.0).alias("score"))
-    counts = metrics.score_counts(df)
-    small = {r.threshold: (r.tp, r.fp) for r in metrics.running_totals(counts).collect()}
-    big = {r.threshold: (r.tp, r.fp) for r in metrics.running_totals(counts, single_max=10, buckets=16).collect()}
-    assert small == big
+    scores = [((i * 37) % 997 - 300) / 500 for i in range(1500)] + [0.5] * 200 + [0.0, -0.0, 1e-300, -1e300, float("inf"), float("nan"), None]
+    rows = [(int(i % 7 == 0), s) for i, s in enumerate(scores)]
+    counts = metrics.score_counts(spark.createDataFrame(rows, "label int, score double"))
+
+    def place(s):
+        return (-1, 0) if s is None else (1, 0) if math.isnan(s) else (0, s)
+
+    found = metrics.running_totals(counts).collect()
+    assert len(found) == len({place(s) for s in scores})
+    for r in found:
+        above = [y for y, s in rows if place(s) >= place(r.threshold)]
+        assert (r.tp, r.fp) == (sum(above), len(above) - sum(above))
 
 
 def _np_mean_roc(rows):
