@@ -1,10 +1,9 @@
 """Model jobs: the shipped continued-boosting trainer and scorer, evaluations, selection and tuning.
 
-Every fit is an MLlib job over the whole training matrix. ``STEP`` (for the continued trainer) and
-``FIT`` (for fresh fits) are the booster budgets the registered queries use: few shallow rounds,
-since every round is a handful of Spark jobs. The library default ``BoostSettings()`` is the
-shipped trainer's full budget (500 rounds per step, patience 100, depth 15); pass it to
-``train_model`` for production runs.
+Every fit is an MLlib job over the whole training matrix. Boosted models train with the shipped
+trainer's budget, the defaults of ``BoostSettings``: up to 500 rounds a fit or step, stopping after
+100 without a better held-out ROC AUC, and trees up to 15 deep. Each round takes several Spark jobs,
+so plan for hours on many windows, or pass smaller ``settings`` for a trial.
 """
 
 from __future__ import annotations
@@ -30,8 +29,7 @@ from carepath.plans import features as fp
 from carepath.session import path_exists, work_path
 from carepath.sources.sinks import CSV, write_predictions
 
-STEP = BoostSettings(max_depth=3, max_rounds=1, patience=1)
-FIT = BoostSettings(max_depth=4, max_rounds=10, patience=3)
+SHIPPED = BoostSettings()
 FOREST_TREES = 500
 FOREST_DEPTH = 30
 TOP_FEATURES = 210
@@ -65,7 +63,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, InputS
 # ---------------------------------------------------------------- shipped trainer and scorer
 
 
-def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = STEP,
+def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED,
                 model_path: str | None = None) -> tuple[DataFrame, Booster, str]:
     """Grow one booster through every window (ascending) and fold 0, 1, 2, then save it.
 
@@ -77,13 +75,11 @@ def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = ST
     booster = Booster(settings, state=state)
     windows = [r[0] for r in rows.select("window_id").distinct().orderBy("window_id").collect()]
     log = []
-    cur = rows
     for w in windows:
-        in_window = F.col("window_id") == F.lit(w)
+        # Only the window's rows take part: scored once by the model so far, then grown on.
+        cur = booster.add_margin(rows.where(F.col("window_id") == F.lit(w)).drop("margin"))
         for f in range(3):
-            train_f = in_window & (F.col("fold") != F.lit(f))
-            valid_f = in_window & (F.col("fold") == F.lit(f))
-            result, cur = booster.grow(cur, train_f, valid_f)
+            result, cur = booster.grow(cur, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
             log.append((w, f, result.valid_rows, result.valid_positives, result.train_auc, result.valid_auc,
                         len(booster.trees)))
     booster.release()
@@ -95,9 +91,9 @@ def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = ST
     return out, booster, path
 
 
-def train_mortality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_mortality_model(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """The shipped training job: one class-weighted booster continued through every window and fold."""
-    return train_model(spark, data_dir)[0]
+    return train_model(spark, data_dir, settings)[0]
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> tuple[Booster, str]:
@@ -149,9 +145,9 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(tree_split_table(spark, data_dir))
 
 
-def learning_curve_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve_by_window(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """Mean validation AUC per window of the continued model, against cumulative training rows."""
-    log = train_mortality_model(spark, data_dir)
+    log = train_mortality_model(spark, data_dir, settings)
     per = log.groupBy("window_id").agg(F.sum("rows").alias("_rows"), F.avg("valid_auc").alias("mean_valid_auc"))
     # One row per window: a handful of rows, so a running sum over all of them is tiny.
     w = Window.orderBy("window_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -161,7 +157,7 @@ def learning_curve_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluations
 
 
-def cross_validate(rows: DataFrame, settings: BoostSettings = FIT) -> tuple[DataFrame, list[Booster]]:
+def cross_validate(rows: DataFrame, settings: BoostSettings = SHIPPED) -> tuple[DataFrame, list[Booster]]:
     """Fresh booster per fold (fit on the other folds, early stopping on it); out-of-fold scores."""
     base = rows.checkpoint()
     scored, models = [], []
@@ -178,19 +174,19 @@ def cross_validate(rows: DataFrame, settings: BoostSettings = FIT) -> tuple[Data
     return out, models
 
 
-def cross_validated_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_evaluation(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """Three independent fold fits on the windowed training matrix; every row scored out of fold."""
     rows, _, _ = training_rows(spark, data_dir)
-    scored, _ = cross_validate(rows)
+    scored, _ = cross_validate(rows, settings)
     return scored.select("person_id", "window_id", "fold", F.col("label").cast("int").alias("death_in_next_window"),
                          "score")
 
 
-def evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_history(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """auc, aucpr, error and logloss per fold, split and round of the cross-validated fits."""
     rows, _, _ = training_rows(spark, data_dir)
     base = rows.checkpoint()
-    _, models = cross_validate(base)
+    _, models = cross_validate(base, settings)
     parts = []
     for f, booster in enumerate(models):
         staged = booster.add_staged_margins(base.select("fold", "label", "features"))
@@ -219,7 +215,7 @@ def evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("round") == F.col("_best")).alias("is_best")))
 
 
-def boosted_trees_holdout(spark: SparkSession, data_dir: str, settings: BoostSettings = FIT) -> DataFrame:
+def boosted_trees_holdout(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """Class-weighted boosting on the lookback features, early stopping on a stratified holdout."""
     matrix = fp.lookback_features(spark, data_dir)
     split = cohorts.stratified_split(matrix.select("person_id", "death_in_next_window"), "death_in_next_window")
@@ -231,7 +227,8 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str, settings: BoostSet
     booster = Booster(settings, state=state)
     booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
     booster.release()
-    scored = booster.predict(rows.where(F.col("split") == "test").drop("margin"))
+    scored = booster.predict(rows.where(F.col("split") == "test").drop("margin")).checkpoint()
+    print(f"test ROC AUC {metrics.roc_auc(scored, 'score', 'label').first()['roc_auc']} after {booster.best_round} trees")
     return scored.select("person_id", F.col("label").cast("int").alias("death_in_next_window"), "score")
 
 
@@ -317,8 +314,8 @@ def compare_feature_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEARCH_SPACE = {
-    "max_rounds": ("int", 1, 3),
-    "max_depth": ("int", 2, 5),
+    "max_rounds": ("int", 2, 8),
+    "max_depth": ("int", 2, 8),
     "learning_rate": ("loguniform", 0.01, 0.3),
     "row_share": ("uniform", 0.6, 1.0),
     "column_share": ("uniform", 0.5, 1.0),
@@ -355,7 +352,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
     varying = [k for k in (space or SEARCH_SPACE) if len({str(c[k]) for c in cands}) > 1]
     results = []
     for i, c in enumerate(cands):
-        settings = replace(FIT, patience=10 ** 6, **c)
+        settings = replace(SHIPPED, patience=10 ** 6, **c)
         tr, te = [], []
         for f in range(3):
             b = Booster(settings)
@@ -381,7 +378,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
     board = df.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_test_auc").desc_nulls_last())).cast("int"))
     best = board.orderBy("rank", "candidate").first()
     if best is not None:
-        settings = replace(FIT, patience=10 ** 6, **cands[best["candidate"]])
+        settings = replace(SHIPPED, patience=10 ** 6, **cands[best["candidate"]])
         b = Booster(settings, state=state)
         b.grow(base, F.lit(True), F.lit(False))
         b.release()
@@ -389,7 +386,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
     return board
 
 
-def retrain_with_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_with_selected_features(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """Compare the current allow-list with one derived from importance ranking, on one person holdout."""
     inp = fp.FeatureInputs(spark, data_dir)
     current = inp.allow
@@ -407,8 +404,10 @@ def retrain_with_selected_features(spark: SparkSession, data_dir: str) -> DataFr
         bal = m.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n"),
                                                      F.sum("death_in_next_window").alias("p")).first()
         rows = _labelled(m, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
-        b = Booster(FIT, state=state)
-        b.grow(rows, F.col("split") == "train", F.col("split") == "test")
+        # A fifth of the training persons decides when to stop; the test persons are only scored.
+        watched = F.pmod(F.xxhash64("person_id"), F.lit(5)) == 0
+        b = Booster(settings, state=state)
+        b.grow(rows, (F.col("split") == "train") & ~watched, (F.col("split") == "train") & watched)
         b.release()
         scored = b.predict(rows.where(F.col("split") == "test").drop("margin"))
         auc = metrics.roc_auc(scored, "score", "label").first()["roc_auc"]

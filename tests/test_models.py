@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
 from carepath.models.prepare import InputState
 from carepath.operators import metrics
-from carepath.plans import modeling
+from carepath.plans import features, modeling
+from tests.conftest import scale_dir
 
 
 def _made_up_rows(spark, n=600, seed=7):
@@ -112,6 +113,30 @@ def test_search_draws_are_seeded_and_in_range():
     b = modeling.draw_candidates(modeling.SEARCH_SPACE, 12, seed=3)
     assert a == b
     for c in a:
-        assert 1 <= c["max_rounds"] <= 3 and 2 <= c["max_depth"] <= 5
+        assert 2 <= c["max_rounds"] <= 8 and 2 <= c["max_depth"] <= 8
         assert 0.01 <= c["learning_rate"] <= 0.3 and 0.6 <= c["row_share"] <= 1.0
         assert c["min_instances"] in (1, 5, 10)
+
+
+def test_nothing_to_train_on_adds_no_tree(spark):
+    rows = _made_up_rows(spark, n=1)
+    booster = Booster(BoostSettings())
+    result, same = booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
+    assert booster.trees == [] and result.valid_auc is None and result.valid_rows == 1 and same.count() == 1
+
+
+def test_shipped_budget_is_the_default():
+    assert (modeling.SHIPPED.max_rounds, modeling.SHIPPED.patience, modeling.SHIPPED.max_depth) == (500, 100, 15)
+
+
+def test_train_save_score_and_reload(spark, tmp_path):
+    folder = scale_dir("sf0.001")
+    trial = BoostSettings(max_rounds=1, patience=1, max_depth=2)
+    log, booster, path = modeling.train_model(spark, folder, trial, str(tmp_path / "model"))
+    steps = log.orderBy("window_id", "fold").collect()
+    assert all(a.rounds <= b.rounds for a, b in zip(steps, steps[1:], strict=False)) and steps[-1].rounds == len(booster.trees)
+    scores = modeling.score_patients(spark, folder, path, str(tmp_path / "scores"))
+    scoring = features.scoring_features(spark, folder)
+    direct = {r.person_id: r.score for r in modeling.score_rows(booster, scoring).collect()}
+    assert {r.person_id: r.score for r in scores.collect()} == direct and len(direct) == scoring.count()
+    assert all(0 <= s <= 1 for s in direct.values())
