@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.components import connected_components
@@ -145,11 +145,29 @@ def _with_partners(sets: DataFrame, docs: DataFrame, words: int, percent: int, s
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds both sizes and the overlap to pairs of sets (a, b)."""
+    """Adds both sizes, the overlap and what b lacks of a to pairs of sets (a, b)."""
     a = sets.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("shingles").alias("in_a"))
     b = sets.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("shingles").alias("in_b"))
     overlap = F.size(F.array_intersect("in_a", "in_b")).cast("long").alias("overlap")
-    return pairs.join(a, "a").join(b, "b").select(*pairs.columns, "size_a", "size_b", overlap)
+    return pairs.join(a, "a").join(b, "b").select(*pairs.columns, "size_a", "size_b", overlap, *_lacks("in_a", "in_b"))
+
+
+#: Bits that say which parts of a pivot's set a node lacks, in words of 64.
+LACK_WORDS = 8
+
+
+def _lacks(pivot: str, node: str) -> list[Column]:
+    """Which classes of shingles, by hash, hold one that the pivot has and the node lacks, one bit each."""
+    lacking = F.array_except(pivot, node)
+
+    def word(k: int) -> Column:
+        inside = F.filter(lacking, lambda x: F.shiftright(x, 6).bitwiseAND(F.lit(LACK_WORDS - 1)) == k)
+        one, place = F.lit(1).cast("long"), F.lit(63)
+        return F.aggregate(
+            inside, F.lit(0).cast("long"),
+            lambda bits, x: bits.bitwiseOR(F.call_function("shiftleft", one, x.bitwiseAND(place).cast("int"))))
+
+    return [word(k).alias(f"lacks_{k}") for k in range(LACK_WORDS)]
 
 
 def jaccard_groups(
@@ -188,10 +206,13 @@ def jaccard_groups(
         return frame.join(named, node, "left").withColumn(name, F.coalesce(name, node))
 
     spare = F.col("size_b") - F.col("own") - F.col("overlap")
-    members = tested.select("a", "b", F.col("size_b").alias("size"), "overlap", spare.alias("spare"))
+    lacks = [f"lacks_{k}" for k in range(LACK_WORDS)]
+    members = tested.select("a", "b", "size_a", F.col("size_b").alias("size"), "overlap", spare.alias("spare"), *lacks)
     members = scratch.store(top_of(top_of(members, "a", "pivot_top"), "b", "top"))
     x, y = members.filter("top <> pivot_top").alias("x"), members.alias("y")
-    most = F.least("x.overlap", "y.overlap") + F.least("x.spare", "y.spare")
+    # Two nodes share at most what neither lacks of the pivot, and what both have beside it.
+    lost = sum((F.bit_count(F.col(f"x.{c}").bitwiseOR(F.col(f"y.{c}"))) for c in lacks), F.lit(0))
+    most = F.least("x.overlap", "y.overlap", F.col("x.size_a") - lost) + F.least("x.spare", "y.spare")
     rest = x.join(
         y,
         (F.col("x.a") == F.col("y.a")) & (F.col("x.top") != F.col("y.top"))
