@@ -27,6 +27,10 @@ WAYS = 4
 #: Words whose pieces a task remembers for each way.
 REMEMBERED = 300_000
 
+#: Parts up to this length search a plain list for the next merge, which beats a heap there.
+SHORT = 64
+_NEVER = 1 << 40
+
 BLANK = "▁"
 #: No piece holds a line feed, or a blank after another character, so these parts never merge.
 _PARTS = re.compile(r"\n| *[^ \n]+| +")
@@ -56,39 +60,64 @@ class Vocabulary:
         return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
-def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
-    """The ids of one part of a text, with merges taken from an agenda of neighbouring pairs."""
-    known, limit = vocabulary.pieces, int(dropout * 2**32)
-    symbols: list[str | None] = [BLANK if c == " " else c if c != BLANK else "" for c in part]
-    last = len(symbols)
+def _skipped(key: int, rank: int, at: int, limit: int) -> bool:
+    return ((key ^ (rank * 0x9E3779B1 + at * 0x85EBCA6B)) * 0xC2B2AE3D27D4EB4F >> 24 & 0xFFFFFFFF) < limit
+
+
+def _merged_short(symbols: list[str], vocabulary: Vocabulary, key: int, limit: int) -> tuple[list[str], list[int]]:
+    """The merged symbols and where each starts. The agenda is a list of ranks, one per neighbouring pair."""
+    known, never, none = vocabulary.pieces, (0, _NEVER), _NEVER
+    starts = list(range(len(symbols)))
+    agenda = [known.get(a + b, never)[1] for a, b in zip(symbols, symbols[1:], strict=False)]
+    while agenda and (rank := min(agenda)) != none:
+        i = agenda.index(rank)
+        if limit and _skipped(key, rank, starts[i], limit):
+            agenda[i] = none
+            continue
+        symbols[i] += symbols[i + 1]
+        del symbols[i + 1], starts[i + 1], agenda[i]
+        if i < len(agenda):
+            agenda[i] = known.get(symbols[i] + symbols[i + 1], never)[1]
+        if i:
+            agenda[i - 1] = known.get(symbols[i - 1] + symbols[i], never)[1]
+    return symbols, starts
+
+
+def _merged_long(symbols: list[str | None], vocabulary: Vocabulary, key: int, limit: int) -> tuple[list[str], list[int]]:
+    """The same for parts of any length, with a heap as agenda."""
+    known, last = vocabulary.pieces, len(symbols)
     after, before = list(range(1, last + 1)), list(range(-1, last - 1))
-    agenda = []
-    for i in range(last - 1):
-        if symbols[i] and symbols[i + 1] and (found := known.get(symbols[i] + symbols[i + 1])):
-            agenda.append((found[1], i, symbols[i] + symbols[i + 1]))
+    agenda = [(found[1], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if (found := known.get(a + b))]
     heapify(agenda)
     while agenda:
         rank, i, merged = heappop(agenda)
-        if symbols[i] is None or (j := after[i]) >= last or not symbols[i] or not symbols[j] or symbols[i] + symbols[j] != merged:
+        if symbols[i] is None or (j := after[i]) >= last or symbols[i] + symbols[j] != merged:
             continue
-        if limit and ((key ^ (rank * 0x9E3779B1 + i * 0x85EBCA6B)) * 0xC2B2AE3D27D4EB4F >> 24 & 0xFFFFFFFF) < limit:
+        if limit and _skipped(key, rank, i, limit):
             continue
         symbols[i], symbols[j], after[i] = merged, None, after[j]
         if after[j] < last:
             before[after[j]] = i
-            right = symbols[after[j]]
-            if right and (found := known.get(merged + right)):
-                heappush(agenda, (found[1], i, merged + right))
-        if (h := before[i]) >= 0 and symbols[h] and (found := known.get(symbols[h] + merged)):
+            if found := known.get(merged + symbols[after[j]]):
+                heappush(agenda, (found[1], i, merged + symbols[after[j]]))
+        if (h := before[i]) >= 0 and (found := known.get(symbols[h] + merged)):
             heappush(agenda, (found[1], h, symbols[h] + merged))
+    starts = [i for i, symbol in enumerate(symbols) if symbol is not None]
+    return [symbols[i] for i in starts], starts
+
+
+def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
+    """The ids of one part of a text, with merges taken from an agenda of neighbouring pairs."""
+    # A real U+2581 would read back as a blank, so a character that no piece holds stands in for it.
+    symbols = list(part.replace(BLANK, "\n").replace(" ", BLANK))
+    merge = _merged_short if len(symbols) <= SHORT else _merged_long
     ids = []
-    for i, symbol in enumerate(symbols):
-        if symbol is not None:
-            if symbol in known:
-                ids.append(known[symbol][0])
-            else:
-                # A character outside the vocabulary, or a real U+2581, goes byte by byte.
-                ids += [vocabulary.single_bytes[b] for b in part[i].encode()]
+    for symbol, start in zip(*merge(symbols, vocabulary, key, int(dropout * 2**32)), strict=True):
+        if symbol in vocabulary.pieces:
+            ids.append(vocabulary.pieces[symbol][0])
+        else:
+            # Characters outside the vocabulary go byte by byte.
+            ids += [vocabulary.single_bytes[b] for b in part[start].encode()]
     return ids
 
 
@@ -101,7 +130,7 @@ class _Way(dict):
     def __missing__(self, part: str) -> bytes:
         vocabulary, seed, dropout = self._settings
         ids = np.array(cut(part, vocabulary, crc32(part.encode(), seed), dropout), np.int32).tobytes()
-        if len(part) <= 64:
+        if len(part) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[part] = ids
@@ -162,7 +191,7 @@ def decoded(spark: SparkSession, pieces: DataFrame, model_path: str) -> DataFram
 
     def decode(rows: pa.Array) -> pa.Array:
         known = texts.value.__getitem__
-        return pa.array([b"".join(map(known, row.values.to_pylist())).decode()[1:] if row.is_valid else None for row in rows], pa.string())
+        return pa.array([b"".join(map(known, row.values.to_numpy().tolist())).decode()[1:] if row.is_valid else None for row in rows], pa.string())
 
     return pieces.withColumn("decoded", F.arrow_udf(decode, "string")("pieces"))
 
