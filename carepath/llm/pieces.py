@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from zlib import crc32
@@ -24,8 +25,8 @@ from pyspark.sql import types as T
 DROPOUT = 0.1
 #: Ways in which one word is cut in turn; a text starts at a way that its seed and id choose.
 WAYS = 4
-#: Words whose pieces a task remembers for each way.
-REMEMBERED = 300_000
+#: Words in each of the two tables that a task keeps for each way.
+REMEMBERED = 150_000
 
 #: Parts up to this length search a plain list for the next merge, which beats a heap there.
 SHORT = 64
@@ -38,9 +39,10 @@ _PARTS = re.compile(r"\n| *[^ \n]+| +")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The mergeable pieces with their id and rank (0 merges first), and the ids of single bytes."""
+    """The id and rank of each mergeable piece (rank 0 merges first), and the ids of single bytes."""
 
-    pieces: dict[str, tuple[int, int]]
+    ids: dict[str, int]
+    ranks: dict[str, int]
     single_bytes: list[int]
 
     @classmethod
@@ -50,88 +52,96 @@ class Vocabulary:
         model = SentencePieceProcessor(model_file=model_path)
         ids = range(model.vocab_size())
         normal = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        ranks = {i: rank for rank, i in enumerate(sorted(normal, key=lambda i: (-model.get_score(i), i)))}
-        return cls({model.id_to_piece(i): (i, ranks[i]) for i in normal}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        ranked = sorted(normal, key=lambda i: (-model.get_score(i), i))
+        names = {i: model.id_to_piece(i) for i in normal}
+        return cls({p: i for i, p in names.items()}, {names[i]: rank for rank, i in enumerate(ranked)}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def texts(self) -> list[bytes]:
         """What each id stands for, in UTF-8."""
-        found = {i: piece.replace(BLANK, " ").encode() for piece, (i, _) in self.pieces.items()}
+        found = {i: piece.replace(BLANK, " ").encode() for piece, i in self.ids.items()}
         found |= {i: bytes([b]) for b, i in enumerate(self.single_bytes)}
         return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
-def _skipped(key: int, rank: int, at: int, limit: int) -> bool:
-    return ((key ^ (rank * 0x9E3779B1 + at * 0x85EBCA6B)) * 0xC2B2AE3D27D4EB4F >> 24 & 0xFFFFFFFF) < limit
-
-
-def _merged_short(symbols: list[str], vocabulary: Vocabulary, key: int, limit: int) -> tuple[list[str], list[int]]:
-    """The merged symbols and where each starts. The agenda is a list of ranks, one per neighbouring pair."""
-    known, never, none = vocabulary.pieces, (0, _NEVER), _NEVER
-    starts = list(range(len(symbols)))
-    agenda = [known.get(a + b, never)[1] for a, b in zip(symbols, symbols[1:], strict=False)]
-    while agenda and (rank := min(agenda)) != none:
+def _merge_short(symbols: list[str], ranks: dict[str, int], key: int, limit: int) -> list[str]:
+    """The symbols after all merges. The agenda is a list of ranks, one per neighbouring pair."""
+    rank_of = ranks.get
+    agenda = [rank_of(a + b, _NEVER) for a, b in zip(symbols, symbols[1:], strict=False)]
+    while agenda and (rank := min(agenda)) != _NEVER:
         i = agenda.index(rank)
-        if limit and _skipped(key, rank, starts[i], limit):
-            agenda[i] = none
+        if (key ^ rank * 40503 ^ i * 8191) * 2654435761 & 0xFFFFFFFF < limit:
+            agenda[i] = _NEVER
             continue
-        symbols[i] += symbols[i + 1]
-        del symbols[i + 1], starts[i + 1], agenda[i]
+        merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
+        del agenda[i]
         if i < len(agenda):
-            agenda[i] = known.get(symbols[i] + symbols[i + 1], never)[1]
+            agenda[i] = rank_of(merged + symbols[i + 1], _NEVER)
         if i:
-            agenda[i - 1] = known.get(symbols[i - 1] + symbols[i], never)[1]
-    return symbols, starts
+            agenda[i - 1] = rank_of(symbols[i - 1] + merged, _NEVER)
+    return symbols
 
 
-def _merged_long(symbols: list[str | None], vocabulary: Vocabulary, key: int, limit: int) -> tuple[list[str], list[int]]:
+def _merge_long(symbols: list[str | None], ranks: dict[str, int], key: int, limit: int) -> list[str]:
     """The same for parts of any length, with a heap as agenda."""
-    known, last = vocabulary.pieces, len(symbols)
+    last = len(symbols)
     after, before = list(range(1, last + 1)), list(range(-1, last - 1))
-    agenda = [(found[1], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if (found := known.get(a + b))]
+    agenda = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if a + b in ranks]
     heapify(agenda)
     while agenda:
         rank, i, merged = heappop(agenda)
         if symbols[i] is None or (j := after[i]) >= last or symbols[i] + symbols[j] != merged:
             continue
-        if limit and _skipped(key, rank, i, limit):
+        if (key ^ rank * 40503 ^ i * 8191) * 2654435761 & 0xFFFFFFFF < limit:
             continue
         symbols[i], symbols[j], after[i] = merged, None, after[j]
         if after[j] < last:
             before[after[j]] = i
-            if found := known.get(merged + symbols[after[j]]):
-                heappush(agenda, (found[1], i, merged + symbols[after[j]]))
-        if (h := before[i]) >= 0 and (found := known.get(symbols[h] + merged)):
-            heappush(agenda, (found[1], h, symbols[h] + merged))
-    starts = [i for i, symbol in enumerate(symbols) if symbol is not None]
-    return [symbols[i] for i in starts], starts
+            if (pair := merged + symbols[after[j]]) in ranks:
+                heappush(agenda, (ranks[pair], i, pair))
+        if (h := before[i]) >= 0 and (pair := symbols[h] + merged) in ranks:
+            heappush(agenda, (ranks[pair], h, pair))
+    return [symbol for symbol in symbols if symbol is not None]
 
 
 def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
     """The ids of one part of a text, with merges taken from an agenda of neighbouring pairs."""
-    # A real U+2581 would read back as a blank, so a character that no piece holds stands in for it.
+    # A real U+2581 would read back as a blank. A line feed, which no other part holds, stands in for it.
     symbols = list(part.replace(BLANK, "\n").replace(" ", BLANK))
-    merge = _merged_short if len(symbols) <= SHORT else _merged_long
-    ids = []
-    for symbol, start in zip(*merge(symbols, vocabulary, key, int(dropout * 2**32)), strict=True):
-        if symbol in vocabulary.pieces:
-            ids.append(vocabulary.pieces[symbol][0])
-        else:
-            # Characters outside the vocabulary go byte by byte.
-            ids += [vocabulary.single_bytes[b] for b in part[start].encode()]
-    return ids
+    merge = _merge_short if len(symbols) <= SHORT else _merge_long
+    symbols = merge(symbols, vocabulary.ranks, key, int(dropout * 2**32))
+    try:
+        return [vocabulary.ids[symbol] for symbol in symbols]
+    except KeyError:
+        ids = []
+        for symbol in symbols:
+            if symbol in vocabulary.ids:
+                ids.append(vocabulary.ids[symbol])
+            else:
+                # Characters outside the vocabulary go byte by byte.
+                text = BLANK if symbol == "\n" != part else symbol
+                ids += [vocabulary.single_bytes[b] for b in text.encode()]
+        return ids
 
 
 class _Way(dict):
-    """The packed ids of parts cut in one way, remembered up to a bound."""
+    """The packed ids of parts cut in one way.
+
+    When the table is full it becomes the older one and a new table starts. Parts that come up again
+    move on to it, so the frequent ones stay and the rest are forgotten.
+    """
 
     def __init__(self, vocabulary: Vocabulary, seed: int, way: int, dropout: float):
         self._settings = vocabulary, crc32(f"{seed} {way}".encode()), dropout
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        vocabulary, seed, dropout = self._settings
-        ids = np.array(cut(part, vocabulary, crc32(part.encode(), seed), dropout), np.int32).tobytes()
+        ids = self._older.pop(part, None)
+        if ids is None:
+            vocabulary, seed, dropout = self._settings
+            ids = array("i", cut(part, vocabulary, crc32(part.encode(), seed), dropout)).tobytes()
         if len(part) <= SHORT:
             if len(self) >= REMEMBERED:
+                self._older = dict(self)
                 self.clear()
             self[part] = ids
         return ids
