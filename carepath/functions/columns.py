@@ -32,17 +32,6 @@ def seeded_key(seed: int | str, c: str | Column) -> Column:
 KEY_SPACE = 16 ** 15
 
 
-def horizon_label(reference: str | Column, outcome: str | Column, days: int) -> Column:
-    """1 when the outcome falls 0 to days-1 days after the reference date, else 0 (no outcome gives 0)."""
-    gap = F.datediff(col(outcome), col(reference))
-    return F.when(gap.between(0, days - 1), F.lit(1)).otherwise(F.lit(0))
-
-
-def calendar_age(reference: str | Column, birth_year: str | Column) -> Column:
-    """Age as the difference of calendar years; null when either side is unknown."""
-    return (F.year(col(reference)) - col(birth_year)).cast("int")
-
-
 def exact_age_years(reference: str | Column, birth_year: str | Column) -> Column:
     """Age in years: days since 1 January of the birth year, divided by 365.25."""
     born = F.make_date(col(birth_year), F.lit(1), F.lit(1))

@@ -81,19 +81,3 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         else:
             out.append(c.cast(field.dataType).alias(field.name))
     return df.select(*out)
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
-    """Read one headed CSV export (plain or gzip) into the declared schema of ``name``.
-
-    Everything is read as text and bound by header name, so a file whose columns come in another
-    order, or that lacks some declared columns, loads correctly.
-    """
-    raw = spark.read.csv(path, header=True, sep=sep, inferSchema=False, mode="PERMISSIVE")
-    return conform(raw, name)
-
-
-def scan_columns(spark: SparkSession, path: str, columns: list[str], limit: int | None = None) -> DataFrame:
-    """Read a column subset of a headed CSV file (plain or gzip), with an optional row cap for quick looks."""
-    df = spark.read.csv(path, header=True, inferSchema=False).select(*columns)
-    return df.limit(limit) if limit is not None else df

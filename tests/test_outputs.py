@@ -10,7 +10,8 @@ from carepath import session
 from carepath.__main__ import main
 from carepath.operators.events import exact_row_key
 from carepath.plans import features, profiling, reports, streams, warehouse
-from carepath.sources.sinks import read_matrix, stored_matrix
+from carepath.sources.sinks import CSV, read_matrix, stored_matrix
+from carepath.sources.tables import ClinicalTables
 from tests.conftest import normalize_rows, scale_dir, spark_rows
 
 
@@ -87,3 +88,14 @@ def test_live_counts_equal_the_report_wherever_they_are_kept(spark, tmp_path, sc
     folder = scale_dir("sf0.001")
     live = streams.stream_deaths_by_month(spark, folder, f"{scheme}{tmp_path}/counts", f"{scheme}{tmp_path}/checkpoint")
     assert normalize_rows(spark_rows(live)) == normalize_rows(spark_rows(reports.deaths_by_month(spark, folder)))
+
+
+def test_headed_text_tables_load_like_parquet(spark, tmp_path):
+    folder = scale_dir("sf0.001")
+    for name in ("person", "death", "measurement"):
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        # Columns are bound by name, so their order in the file does not matter.
+        rows.select(*reversed(rows.columns)).write.options(**CSV).csv(str(tmp_path / f"{name}.csv"))
+        columns = ["person_id", *[c for c in rows.columns if c.endswith(("concept_id", "_date", "of_birth", "_number"))]]
+        text, stored = (ClinicalTables(spark, str(d), f).typed(name).select(columns) for d, f in ((tmp_path, "csv"), (folder, "parquet")))
+        assert normalize_rows(spark_rows(text)) == normalize_rows(spark_rows(stored))
