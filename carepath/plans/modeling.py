@@ -313,12 +313,13 @@ def compare_feature_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_et.unionByName(only_rf)
 
 
+#: MLlib grows trees to a depth of 30 at most.
 SEARCH_SPACE = {
-    "max_rounds": ("int", 2, 8),
-    "max_depth": ("int", 2, 8),
-    "learning_rate": ("loguniform", 0.01, 0.3),
-    "row_share": ("uniform", 0.6, 1.0),
-    "column_share": ("uniform", 0.5, 1.0),
+    "max_rounds": ("int", 50, 100),
+    "max_depth": ("int", 1, 30),
+    "learning_rate": ("loguniform", 0.01, 1.0),
+    "row_share": ("uniform", 0.01, 1.0),
+    "column_share": ("uniform", 0.01, 1.0),
     "min_instances": ("choice", [1, 5, 10]),
 }
 
@@ -345,7 +346,10 @@ def draw_candidates(space: dict, n: int, seed: int = 42) -> list[dict]:
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target: float | None = None,
                           space: dict | None = None) -> DataFrame:
-    """Seeded search over booster settings scored by 3-fold ROC AUC; ranked, best refit and saved."""
+    """Seeded search over booster settings scored by 3-fold ROC AUC; ranked, best refit and saved.
+
+    The number of rounds is searched too, so every fit runs all rounds of its candidate.
+    """
     rows, state, _ = training_rows(spark, data_dir)
     base = rows.checkpoint()
     cands = draw_candidates(space or SEARCH_SPACE, n)

@@ -113,9 +113,10 @@ def test_search_draws_are_seeded_and_in_range():
     b = modeling.draw_candidates(modeling.SEARCH_SPACE, 12, seed=3)
     assert a == b
     for c in a:
-        assert 2 <= c["max_rounds"] <= 8 and 2 <= c["max_depth"] <= 8
-        assert 0.01 <= c["learning_rate"] <= 0.3 and 0.6 <= c["row_share"] <= 1.0
+        assert 50 <= c["max_rounds"] <= 100 and 1 <= c["max_depth"] <= 30
+        assert 0.01 <= c["learning_rate"] <= 1.0 and 0.01 <= c["row_share"] <= 1.0
         assert c["min_instances"] in (1, 5, 10)
+    assert max(c["max_depth"] for c in a) > 15
 
 
 def test_nothing_to_train_on_adds_no_tree(spark):
