@@ -2,8 +2,9 @@
 
 A byte-pair SentencePiece model joins neighbouring pieces, the best-scored pair first. Merge dropout
 skips some of the pairs that come up, so that a model trained on the result sees words cut in several
-ways. Whether a pair is skipped depends only on the seed, the word and the pair, never on chance: a
-task that runs again gives the same pieces. Every result decodes to the exact text.
+ways. Every occurrence of a word draws its own skips, from a hash of the seed, the document and the
+place in it, never from chance: a task that runs again gives the same pieces. Every result decodes to
+the exact text.
 """
 
 from __future__ import annotations
@@ -13,20 +14,21 @@ import re
 from array import array
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from zlib import crc32
+from itertools import compress
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepath.llm.shingles import mix
+
 DROPOUT = 0.1
-#: Ways in which one word is cut in turn; a text starts at a way that its seed and id choose.
-WAYS = 4
-#: Words in each of the two tables that a task keeps for each way.
-REMEMBERED = 150_000
+#: Cuts in each of the two generations of a table; a task keeps one for whole words and one for words with skips.
+REMEMBERED = 200_000
 
 #: Parts up to this length search a plain list for the next merge, which beats a heap there.
 SHORT = 64
@@ -63,26 +65,32 @@ class Vocabulary:
         return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
-def _merge_short(symbols: list[str], ranks: dict[str, int], key: int, limit: int) -> list[str]:
-    """The symbols after all merges. The agenda is a list of ranks, one per neighbouring pair."""
-    rank_of = ranks.get
+def _merge_short(symbols: list[str], ranks: dict[str, int], skips: int) -> tuple[list[str], int]:
+    """The symbols after all merges, and how many pairs came up. Bit k of ``skips`` skips the k-th of them.
+
+    The agenda is a list of ranks, one per neighbouring pair.
+    """
+    rank_of, met = ranks.get, 0
     agenda = [rank_of(a + b, _NEVER) for a, b in zip(symbols, symbols[1:], strict=False)]
     while agenda and (rank := min(agenda)) != _NEVER:
         i = agenda.index(rank)
-        if (key ^ rank * 40503 ^ i * 8191) * 2654435761 & 0xFFFFFFFF < limit:
-            agenda[i] = _NEVER
-            continue
+        met += 1
+        if skips:
+            skip, skips = skips & 1, skips >> 1
+            if skip:
+                agenda[i] = _NEVER
+                continue
         merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
         del agenda[i]
         if i < len(agenda):
             agenda[i] = rank_of(merged + symbols[i + 1], _NEVER)
         if i:
             agenda[i - 1] = rank_of(symbols[i - 1] + merged, _NEVER)
-    return symbols
+    return symbols, met
 
 
 def _merge_long(symbols: list[str | None], ranks: dict[str, int], key: int, limit: int) -> list[str]:
-    """The same for parts of any length, with a heap as agenda."""
+    """The same for parts of any length, with a heap as agenda and skips that follow from ``key``."""
     last = len(symbols)
     after, before = list(range(1, last + 1)), list(range(-1, last - 1))
     agenda = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if a + b in ranks]
@@ -103,12 +111,12 @@ def _merge_long(symbols: list[str | None], ranks: dict[str, int], key: int, limi
     return [symbol for symbol in symbols if symbol is not None]
 
 
-def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
-    """The ids of one part of a text, with merges taken from an agenda of neighbouring pairs."""
+def _symbols(part: str) -> list[str]:
     # A real U+2581 would read back as a blank. A line feed, which no other part holds, stands in for it.
-    symbols = list(part.replace(BLANK, "\n").replace(" ", BLANK))
-    merge = _merge_short if len(symbols) <= SHORT else _merge_long
-    symbols = merge(symbols, vocabulary.ranks, key, int(dropout * 2**32))
+    return list(part.replace(BLANK, "\n").replace(" ", BLANK))
+
+
+def _ids(part: str, symbols: list[str], vocabulary: Vocabulary) -> list[int]:
     try:
         return [vocabulary.ids[symbol] for symbol in symbols]
     except KeyError:
@@ -123,48 +131,90 @@ def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -
         return ids
 
 
-class _Way(dict):
-    """The packed ids of parts cut in one way.
-
-    When the table is full it becomes the older one and a new table starts. Parts that come up again
-    move on to it, so the frequent ones stay and the rest are forgotten.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, seed: int, way: int, dropout: float):
-        self._settings = vocabulary, crc32(f"{seed} {way}".encode()), dropout
-        self._older: dict[str, bytes] = {}
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self._older.pop(part, None)
-        if ids is None:
-            vocabulary, seed, dropout = self._settings
-            ids = array("i", cut(part, vocabulary, crc32(part.encode(), seed), dropout)).tobytes()
-        if len(part) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self._older = dict(self)
-                self.clear()
-            self[part] = ids
-        return ids
-
+def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
+    """The ids of one part of a text of any length; ``key`` chooses the skipped pairs."""
+    return _ids(part, _merge_long(_symbols(part), vocabulary.ranks, key, int(dropout * 2**32)), vocabulary)
 
-def encode_text(text: str, ways: list[dict[str, bytes]], start: int = 0) -> np.ndarray:
-    """The ids of a text, its parts cut in the given ways in turn. A blank is put in front, as the model expects."""
-    parts = _PARTS.findall(" " + text) if text else []
-    found: list[bytes] = [b""] * len(parts)
-    for k in range(len(ways)):
-        found[k :: len(ways)] = map(ways[(start + k) % len(ways)].__getitem__, parts[k :: len(ways)])
-    return np.frombuffer(b"".join(found), np.int32)
 
+class _Cuts(dict):
+    """The packed ids of short parts and how many pairs came up, by part or by (part, skips).
 
-_KEPT: dict[tuple, list[_Way]] = {}
+    When the table is full it becomes the older one and a new table starts. Parts that come up again
+    move on to it, so the frequent ones stay and the rest are forgotten. Long parts have -1 pairs
+    and no ids here.
+    """
 
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._older: dict[str | tuple[str, int], tuple[bytes, int]] = {}
+
+    def __missing__(self, wanted: str | tuple[str, int]) -> tuple[bytes, int]:
+        part, skips = (wanted, 0) if isinstance(wanted, str) else wanted
+        if len(part) > SHORT:
+            return b"", -1
+        found = self._older.pop(wanted, None)
+        if found is None:
+            symbols, met = _merge_short(_symbols(part), self._vocabulary.ranks, skips)
+            found = array("i", _ids(part, symbols, self._vocabulary)).tobytes(), met
+        if len(self) >= REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+        self[wanted] = found
+        return found
+
+
+class Encoder:
+    """Encodes texts with merge dropout, each occurrence of a word with skips of its own.
+
+    Most occurrences skip nothing or one pair, so their cuts are looked up: the pairs up to the next
+    skip are drawn at once, and where the word has fewer pairs its cut is final.
+    """
 
-def _ways(vocabulary: Broadcast[Vocabulary], *settings) -> list[_Way]:
-    """The ways of these settings. They live as long as the Python worker, so later tasks know the frequent words."""
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
+        self._vocabulary, self._dropout = vocabulary, dropout
+        self._whole, self._skipping = _Cuts(vocabulary), _Cuts(vocabulary)
+
+    def _until_skip(self, keys: np.ndarray) -> np.ndarray:
+        """How many pairs merge before the next one is skipped."""
+        chance = ((mix(keys) >> np.uint64(11)).astype(float) + 0.5) / 2**53
+        if self._dropout >= 1:
+            return np.zeros(len(keys), np.int64)
+        return np.minimum(np.log(chance) / np.log1p(-self._dropout), 1 << 30).astype(np.int64)
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """The ids of a text. A blank is put in front, as the model expects. ``key`` chooses the skips."""
+        parts = _PARTS.findall(" " + text) if text else []
+        cuts = list(map(self._whole.__getitem__, parts))
+        found = list(map(itemgetter(0), cuts))
+        met = np.fromiter(map(itemgetter(1), cuts), np.int64, len(cuts))
+        keys = mix(np.arange(len(parts), dtype=np.uint64) + np.uint64(key))
+        for i in np.flatnonzero(met < 0).tolist():
+            found[i] = array("i", cut(parts[i], self._vocabulary, int(keys[i]), self._dropout)).tobytes()
+        if self._dropout:
+            skip = self._until_skip(keys)
+            left = np.flatnonzero(skip < met)
+            skip, keys, skips = skip[left], keys[left], [0] * len(left)
+            while len(left):
+                skips = [s | 1 << k for s, k in zip(skips, skip.tolist(), strict=True)]
+                places = left.tolist()
+                cuts = list(map(self._skipping.__getitem__, zip(map(parts.__getitem__, places), skips, strict=True)))
+                for i, (ids, _) in zip(places, cuts, strict=True):
+                    found[i] = ids
+                keys = mix(keys + np.uint64(1))
+                skip = skip + 1 + self._until_skip(keys)
+                more = skip < np.fromiter(map(itemgetter(1), cuts), np.int64, len(cuts))
+                left, skip, keys, skips = left[more], skip[more], keys[more], list(compress(skips, more.tolist()))
+        return np.frombuffer(b"".join(found), np.int32)
+
+
+_KEPT: dict[tuple, Encoder] = {}
+
+
+def _encoder(vocabulary: Broadcast[Vocabulary], *settings) -> Encoder:
+    """The encoder of these settings. It lives as long as the Python worker, so later tasks know the frequent words."""
     if settings not in _KEPT:
-        _, seed, dropout = settings
         _KEPT.clear()
-        _KEPT[settings] = [_Way(vocabulary.value, seed, way, dropout) for way in range(WAYS if dropout else 1)]
+        _KEPT[settings] = Encoder(vocabulary.value, settings[-1])
     return _KEPT[settings]
 
 
@@ -173,26 +223,29 @@ def model_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def with_pieces(spark: SparkSession, docs: DataFrame, model_path: str, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+def with_pieces(
+    spark: SparkSession, docs: DataFrame, model_path: str, seed: int = 0, dropout: float = DROPOUT, draw: str | Column | None = None,
+) -> DataFrame:
     """``docs`` (doc_id, text) with ``pieces``, the ids of each whole text.
 
-    A null text has null pieces, an empty one none. Rows equal in doc_id and text are cut alike.
-    Another seed cuts them in other ways; without dropout the pieces are the model's own. The model
-    is read by the driver alone. A column named pieces is replaced.
+    A null text has null pieces, an empty one none. Rows equal in doc_id, text and ``draw`` are cut
+    alike, so give a ``draw`` that tells copies of a document apart. Another seed cuts them in other
+    ways; without dropout the pieces are the model's own. The model is read by the driver alone. A
+    column named pieces is replaced.
     """
     vocabulary = spark.sparkContext.broadcast(Vocabulary.load(model_path))
 
-    def encode(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        ways, found = _ways(vocabulary, model_path, seed, dropout), []
-        for doc_id, text in zip(ids, texts, strict=True):
-            start = crc32(str(doc_id.as_py()).encode(), seed)
-            found.append(encode_text(text.as_py(), ways, start) if text.is_valid else None)
+    def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        encoder, found = _encoder(vocabulary, model_path, dropout), []
+        for key, text in zip(keys.to_numpy().view(np.uint64), texts, strict=True):
+            found.append(encoder.encode(text.as_py(), key) if text.is_valid else None)
         ends = np.cumsum([0, *(0 if f is None else len(f) for f in found)]).astype(np.int32)
         offsets = pa.array(ends, mask=np.array([f is None for f in found] + [False]))
         values = np.concatenate([np.zeros(0, np.int32), *(f for f in found if f is not None)])
         return pa.ListArray.from_arrays(offsets, pa.array(values))
 
-    return docs.withColumn("pieces", F.arrow_udf(encode, T.ArrayType(T.IntegerType()))("doc_id", "text"))
+    key = F.xxhash64(F.lit(seed), "doc_id", F.lit(0) if draw is None else draw)
+    return docs.withColumn("pieces", F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(key, "text"))
 
 
 def decoded(spark: SparkSession, pieces: DataFrame, model_path: str) -> DataFrame:

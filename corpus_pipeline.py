@@ -27,13 +27,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mixture of sources wants it."""
-    return mixing.mixed(spark, docs).select(docs.columns)
+    """Take each document as often as the mixture of sources wants it; ``place`` tells its copies apart."""
+    return mixing.mixed(spark, docs).select(*docs.columns, "place")
 
 
 def training_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the texts into the pieces that a model trains on."""
-    return pieces.with_pieces(spark, docs, pieces.model_file()).select("doc_id", "source", "lang", "pieces")
+    return pieces.with_pieces(spark, docs, pieces.model_file(), draw="place").select("doc_id", "source", "lang", "pieces")
 
 
 STAGES = [

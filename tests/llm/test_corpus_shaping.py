@@ -110,7 +110,7 @@ def test_pieces_without_dropout_are_the_models_own():
     vocabulary, model = pieces.Vocabulary.load(path), SentencePieceProcessor(model_file=path)
     for text in ("Hello  world\n\tthe tokens", " \n  x", "ab" * 400, "<s> <0x0A>", "日本 🙂 é", "   "):
         ids = [i for part in pieces._PARTS.findall(" " + text) for i in pieces.cut(part, vocabulary)]
-        assert ids == model.encode(text)
+        assert ids == model.encode(text) == pieces.Encoder(vocabulary).encode(text).tolist()
 
 
 def test_dropout_varies_pieces_and_decodes_exactly(spark):
@@ -125,6 +125,28 @@ def test_dropout_varies_pieces_and_decodes_exactly(spark):
     assert cuts[1] == cuts[2] and cuts[0][0] != cuts[1][0] != cuts[3][0]
 
 
+def test_every_occurrence_draws_its_own_skips():
+    vocabulary = pieces.Vocabulary.load(pieces.model_file())
+    encoder, texts = pieces.Encoder(vocabulary, 0.1), vocabulary.texts()
+    n = 20_000
+    assert len(pieces.Encoder(vocabulary).encode("of " * n)) == n + 1
+    # " of" grows from " o" by two merges, or from "of" by two more when " o" was skipped.
+    words, begun = Counter(), []
+    for i in encoder.encode("of " * n, key=7).tolist():
+        if texts[i].startswith(b" ") and begun:
+            words[tuple(begun)] += 1
+            begun = []
+        begun.append(texts[i])
+    assert sum(words.values()) == n and words[(b" of",)] / n == pytest.approx(0.81 + 0.1 * 0.81, abs=0.01)
+
+
+def test_copies_of_a_document_are_cut_apart(spark):
+    path = pieces.model_file()
+    docs = spark.createDataFrame([(1, "the international conference " * 30, place) for place in (5, 6, 6)], "doc_id long, text string, place long")
+    first, second, third = (r.pieces for r in pieces.with_pieces(spark, docs, path, draw="place").orderBy("place").collect())
+    assert first != second and second == third
+
+
 def test_quality_is_learned_for_held_out_documents(spark):
     folder = scale_dir("sf0.01")
     labels = {r.doc_id: r.quality for r in table(spark, "labels", folder)}
