@@ -190,12 +190,10 @@ def evaluation_history(spark: SparkSession, data_dir: str, settings: BoostSettin
     parts = []
     for f, booster in enumerate(models):
         staged = booster.add_staged_margins(base.select("fold", "label", "features"))
-        n = len(booster.trees)
         long = staged.select(F.when(F.col("fold") == f, F.lit("valid")).otherwise(F.lit("train")).alias("split"), "label",
-                             F.explode(F.arrays_zip(F.sequence(F.lit(1), F.lit(n)).alias("round"),
-                                                    F.array(*[F.col(f"m{i + 1}") for i in range(n)]).alias("m"))).alias("z"))
-        long = long.select("split", "label", F.col("z.round").alias("round"),
-                           (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z.m")))).alias("score")).checkpoint()
+                             F.posexplode("margins").alias("at", "m"))
+        long = long.select("split", "label", (F.col("at") + 1).alias("round"),
+                           (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m")))).alias("score")).checkpoint()
         by = ["split", "round"]
         auc = metrics.roc_auc(long, by=by).select(*by, F.lit("auc").alias("metric"), F.col("roc_auc").alias("value"))
         ap = metrics.average_precision(long, by=by).select(*by, F.lit("aucpr").alias("metric"),

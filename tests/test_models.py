@@ -59,6 +59,22 @@ def test_grown_margin_equals_recomputed_margin(fitted):
     assert worst < 1e-9
 
 
+def test_staged_margins_follow_every_round(fitted):
+    rows, booster, _, _ = fitted
+    longer = Booster(booster.settings, booster.trees * 2)
+    staged = {r.person_id: r.margins for r in longer.add_staged_margins(rows.drop("margin")).collect()}
+    for rounds in (1, 10, 11, 16):
+        direct = longer.add_margin(rows.drop("margin"), rounds).collect()
+        assert {r.person_id: staged[r.person_id][rounds - 1] for r in direct} == pytest.approx({r.person_id: r.margin for r in direct})
+    assert {len(m) for m in staged.values()} == {16}
+
+
+def test_history_holds_every_round(spark):
+    trial = BoostSettings(max_rounds=2, patience=2, max_depth=2)
+    found = modeling.evaluation_history(spark, scale_dir("sf0.001"), trial).groupBy("fold", "split", "metric").count().collect()
+    assert {r["count"] for r in found} == {2} and {r.fold for r in found} == {0, 1, 2}
+
+
 def test_continued_growth_keeps_earlier_trees(spark, fitted):
     rows, booster, _, grown = fitted
     more = Booster(booster.settings, list(booster.trees), state=booster.state)
