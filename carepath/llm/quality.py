@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepath.llm.shingles import word_spans
+from carepath.llm.shingles import mix, word_spans
 
 #: The field is fitted on at most this many labelled documents, chosen by hash, and lines of each.
 TRAIN_DOCUMENTS = 4000
 TRAIN_LINES = 500
+#: Longer documents give runs of so many neighbouring lines, one from each equal part of the text.
+RUN_LINES = 20
 #: A document is good from this score on.
 GOOD_FROM = 0.3
 #: Every fifth document by checksum of its id is held out from training.
@@ -122,9 +124,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % HOLDOUT == 0
 
 
+def training_lines(lines: int, key: int) -> np.ndarray:
+    """The lines of a document to learn from: all, or runs spread over the whole text at places that ``key`` chooses."""
+    if lines <= TRAIN_LINES:
+        return np.arange(lines)
+    runs = TRAIN_LINES // RUN_LINES
+    edges = np.arange(runs + 1) * lines // runs
+    room = (np.diff(edges) - RUN_LINES + 1).astype(np.uint64)
+    starts = edges[:-1] + (mix(np.arange(runs, dtype=np.uint64) + np.uint64(key)) % room).astype(np.int64)
+    return (starts[:, None] + np.arange(RUN_LINES)).ravel()
+
+
 @F.arrow_udf(T.ArrayType(T.DoubleType()))
-def _flat_features(texts: pa.Array) -> pa.Array:
-    return pa.array([line_features(text.as_py())[0][:TRAIN_LINES].ravel() for text in texts], pa.list_(pa.float64()))
+def _flat_features(keys: pa.Array, texts: pa.Array) -> pa.Array:
+    found = []
+    for key, text in zip(keys.to_numpy().view(np.uint64), texts, strict=True):
+        features = line_features(text.as_py())[0]
+        found.append(features[training_lines(len(features), key)].ravel())
+    return pa.array(found, pa.list_(pa.float64()))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_DOCUMENTS) -> LineField:
@@ -135,7 +152,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_DOCUM
     """
     known = labels.filter(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
     sample = known.orderBy(F.xxhash64("doc_id"), "quality").limit(documents)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", _flat_features("text").alias("features"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", _flat_features(F.xxhash64("doc_id"), "text").alias("features"))
     rows = rows.toArrow()
     quality = rows["quality"].to_numpy().astype(int)
     if len(np.unique(quality)) < 2:

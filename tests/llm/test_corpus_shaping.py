@@ -155,6 +155,15 @@ def test_quality_is_learned_for_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_training_lines_come_from_the_whole_text():
+    assert quality.training_lines(500, 3).tolist() == list(range(500))
+    for lines in (501, 777, 100_000):
+        found = quality.training_lines(lines, 2**64 - 1)
+        assert len(set(found.tolist())) == 500 and found.max() < lines
+        assert set(found * 25 // lines) == set(range(25)) and (np.diff(found) == 1).sum() >= 475
+    assert quality.training_lines(9000, 1).tolist() != quality.training_lines(9000, 2).tolist()
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     model = quality.LineField(weights=rng.normal(size=3 * quality.FEATURES + 1), moves=rng.normal(size=(2, 2)))
