@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepath.session import Scratch
+
 #: Slices of the order that are sorted apart. Only their totals meet in one task.
 SLICES = 4096
 
@@ -39,3 +43,65 @@ def with_position(frame: DataFrame, group: str, place: str, weight: str, *ties:
         .withColumn("before", F.col("before") + F.col("w_before"))
         .drop("slice", "n_before", "w_before")
     )
+
+
+#: Places of a group that ``with_earlier`` adds up in one window.
+SEGMENT = 4096
+
+
+def placed(frame: DataFrame, scratch: Scratch, group: str, *order: str) -> DataFrame:
+    """Adds each row's ``place`` (from 0) in the order of ``order`` within its ``group``, nulls first.
+
+    The rows are sorted over all tasks at once, so a group of any size is shared among them. Also
+    added are the ``size`` of the group and ``tree``, a number of the group that ascends with it.
+    Sorting reads ``frame`` twice, so give a stored table.
+    """
+    rows = frame.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    rows = scratch.store(rows.select("*", F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("row")))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(group, "slice").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    parts = parts.select(
+        F.col(group).alias("part_of"), F.col("slice").alias("part"), F.min("first").over(whole).alias("tree"), F.sum("n").over(whole).alias("size"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    joined = rows.join(parts, (F.col("slice") == F.col("part")) & F.col(group).eqNullSafe(F.col("part_of")))
+    return joined.select(*frame.columns, "tree", "size", (F.col("row") + F.col("shift")).alias("place"))
+
+
+def with_earlier(frame: DataFrame, group: str, place: str, **totals: tuple[Callable[[str], Column], str]) -> DataFrame:
+    """Adds totals over the earlier rows of each row's ``group``, 0 for its first.
+
+    ``totals`` names each new column with an aggregate, sum or bit_xor, and the column it runs over.
+    ``place`` counts the rows of a group from 0. Long groups are added up in segments.
+    """
+    above = Window.unboundedPreceding, -1
+    inside = Window.partitionBy(group, "segment").orderBy(place).rowsBetween(*above)
+    earlier = Window.partitionBy(group).orderBy("segment").rowsBetween(*above)
+    rows = frame.withColumn("segment", F.floor(F.col(place) / SEGMENT))
+    parts = rows.groupBy(group, "segment").agg(*[total(column).alias(f"{name}_part") for name, (total, column) in totals.items()])
+    parts = parts.select(group, "segment", *[total(f"{name}_part").over(earlier).alias(f"{name}_before") for name, (total, _) in totals.items()])
+    rows = rows.select("*", *[total(column).over(inside).alias(f"{name}_inside") for name, (total, column) in totals.items()])
+    zero = F.lit(0).cast("long")
+
+    def both(name: str, total: Callable) -> Column:
+        a, b = F.coalesce(f"{name}_before", zero), F.coalesce(f"{name}_inside", zero)
+        return (a.bitwiseXOR(b) if total is F.bit_xor else a + b).alias(name)
+
+    return rows.join(parts, [group, "segment"]).select(*frame.columns, *[both(name, total) for name, (total, _) in totals.items()])
+
+
+#: A key with more than one in this many of all rows is hot.
+HOT = 1000
+
+
+def join_to_one(many: DataFrame, one: DataFrame, key: str, rows: str) -> DataFrame:
+    """``many`` left-joined with the row of ``one`` that has its ``key``, without gathering a hot key in one task.
+
+    ``rows`` is the column of ``one`` that tells how many rows of ``many`` have the key; it is left
+    out of the result. Fewer than ``HOT`` keys can be hot, and only their rows go to every task.
+    """
+    total = one.agg(F.sum(rows)).first()[0] or 0
+    hot = one.filter(F.col(rows) * HOT > total).drop(rows)
+    rest = one.filter(F.col(rows) * HOT <= total).drop(rows)
+    cold = many.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return many.join(F.broadcast(hot), key).unionByName(cold.join(rest, key, "left"))
