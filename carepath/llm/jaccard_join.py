@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.llm.components import connected_components
-from carepath.llm.shingles import SHINGLE_WORDS, mix, shingle_set
+from carepath.llm.shingles import SHINGLE_WORDS, mix, shingle_set, slices
 from carepath.session import Scratch
 
 THRESHOLD_PERCENT = 75
@@ -60,13 +60,14 @@ def _sets(docs: DataFrame, words: int, keep: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {"none": lambda s: s[:0], "all": lambda s: s, "third": lambda s: s[: np.searchsorted(s, np.uint64(2**64 // 3))]}
         for batch in batches:
-            found = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-            parts = {"none": lambda s: s[:0], "all": lambda s: s, "third": lambda s: s[: np.searchsorted(s, np.uint64(2**64 // 3))]}
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(_set_id, found), pa.int64()), pa.array(map(len, found), pa.int64()),
-                 _lists([parts[keep](s).astype(np.int64) for s in found])],
-                ["doc_id", "set_id", "size", "shingles"])
+            for some in slices(batch.column("text")):
+                found = [shingle_set(text.as_py(), words) for text in batch.column("text")[some]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id")[some], pa.array(map(_set_id, found), pa.int64()), pa.array(map(len, found), pa.int64()),
+                     _lists([parts[keep](s).astype(np.int64) for s in found])],
+                    ["doc_id", "set_id", "size", "shingles"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, set_id long, size long, shingles array<long>")
 

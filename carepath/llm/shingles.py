@@ -7,7 +7,11 @@ computed on the encoded text with array arithmetic and no word is ever made a Py
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 
@@ -52,6 +56,18 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, size), _powers(pow(_BASE, -1, _WRAP), size)
 
 
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 1 << 20
+
+
+def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cuts a batch of texts into runs of about ``limit`` bytes, so that memory does not grow with the batch."""
+    sizes = np.nan_to_num(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(float))
+    run = np.cumsum(sizes + 64) // limit
+    edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    yield from (slice(a, b) for a, b in zip(edges, edges[1:], strict=False) if a < b)
+
+
 def text_bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
