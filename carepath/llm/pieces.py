@@ -10,12 +10,9 @@ the exact text.
 from __future__ import annotations
 
 import os
-import re
-from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import compress
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepath.llm.shingles import mix
+from carepath.llm.shingles import mix, slices
 
 DROPOUT = 0.1
-#: Cuts in each of the two generations of a table; a task keeps one for whole words and one for words with skips.
-REMEMBERED = 200_000
-
-#: Parts up to this length search a plain list for the next merge, which beats a heap there.
+#: Words up to this length are cut together, longer ones each by itself.
 SHORT = 64
-_NEVER = 1 << 40
+_NEVER = np.int32(2**31 - 1)
+#: Symbols from here on are characters that are no piece.
+_PLAIN = 1 << 21
+
+#: Bytes of text that are encoded at once. The arrays for them take some hundred times as much.
+ENCODE_BYTES = 1 << 18
 
 BLANK = "▁"
-#: No piece holds a line feed, or a blank after another character, so these parts never merge.
-_PARTS = re.compile(r"\n| *[^ \n]+| +")
 
 
 @dataclass(frozen=True)
@@ -65,153 +62,174 @@ class Vocabulary:
         return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
-def _merge_short(symbols: list[str], ranks: dict[str, int], skips: int) -> tuple[list[str], int]:
-    """The symbols after all merges, and how many pairs came up. Bit k of ``skips`` skips the k-th of them.
+def merged(symbols: list[str], ranks: dict[str, int], key: int = 0, limit: int = 0) -> list[str | None]:
+    """The symbols of one word after all merges, each at the place where it starts and None at the others.
 
-    The agenda is a list of ranks, one per neighbouring pair.
+    The agenda holds the neighbouring pairs that may merge: the best-ranked one comes first, then the
+    leftmost. The k-th pair that comes up is skipped if the hash of ``key`` + k is below ``limit``.
     """
-    rank_of, met = ranks.get, 0
-    agenda = [rank_of(a + b, _NEVER) for a, b in zip(symbols, symbols[1:], strict=False)]
-    while agenda and (rank := min(agenda)) != _NEVER:
-        i = agenda.index(rank)
-        met += 1
-        if skips:
-            skip, skips = skips & 1, skips >> 1
-            if skip:
-                agenda[i] = _NEVER
-                continue
-        merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
-        del agenda[i]
-        if i < len(agenda):
-            agenda[i] = rank_of(merged + symbols[i + 1], _NEVER)
-        if i:
-            agenda[i - 1] = rank_of(symbols[i - 1] + merged, _NEVER)
-    return symbols, met
-
-
-def _merge_long(symbols: list[str | None], ranks: dict[str, int], key: int, limit: int) -> list[str]:
-    """The same for parts of any length, with a heap as agenda and skips that follow from ``key``."""
-    last = len(symbols)
+    symbols, last, met = list(symbols), len(symbols), 0
     after, before = list(range(1, last + 1)), list(range(-1, last - 1))
     agenda = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)) if a + b in ranks]
     heapify(agenda)
     while agenda:
-        rank, i, merged = heappop(agenda)
-        if symbols[i] is None or (j := after[i]) >= last or symbols[i] + symbols[j] != merged:
+        _, i, joined = heappop(agenda)
+        if symbols[i] is None or (j := after[i]) >= last or symbols[i] + symbols[j] != joined:
             continue
-        if (key ^ rank * 40503 ^ i * 8191) * 2654435761 & 0xFFFFFFFF < limit:
+        met += 1
+        if limit and int(mix(np.array([(key + met) % 2**64], np.uint64))[0]) < limit:
             continue
-        symbols[i], symbols[j], after[i] = merged, None, after[j]
+        symbols[i], symbols[j], after[i] = joined, None, after[j]
         if after[j] < last:
             before[after[j]] = i
-            if (pair := merged + symbols[after[j]]) in ranks:
+            if (pair := joined + symbols[after[j]]) in ranks:
                 heappush(agenda, (ranks[pair], i, pair))
-        if (h := before[i]) >= 0 and (pair := symbols[h] + merged) in ranks:
+        if (h := before[i]) >= 0 and (pair := symbols[h] + joined) in ranks:
             heappush(agenda, (ranks[pair], h, pair))
-    return [symbol for symbol in symbols if symbol is not None]
-
-
-def _symbols(part: str) -> list[str]:
-    # A real U+2581 would read back as a blank. A line feed, which no other part holds, stands in for it.
-    return list(part.replace(BLANK, "\n").replace(" ", BLANK))
-
-
-def _ids(part: str, symbols: list[str], vocabulary: Vocabulary) -> list[int]:
-    try:
-        return [vocabulary.ids[symbol] for symbol in symbols]
-    except KeyError:
-        ids = []
-        for symbol in symbols:
-            if symbol in vocabulary.ids:
-                ids.append(vocabulary.ids[symbol])
-            else:
-                # Characters outside the vocabulary go byte by byte.
-                text = BLANK if symbol == "\n" != part else symbol
-                ids += [vocabulary.single_bytes[b] for b in text.encode()]
-        return ids
-
-
-def cut(part: str, vocabulary: Vocabulary, key: int = 0, dropout: float = 0.0) -> list[int]:
-    """The ids of one part of a text of any length; ``key`` chooses the skipped pairs."""
-    return _ids(part, _merge_long(_symbols(part), vocabulary.ranks, key, int(dropout * 2**32)), vocabulary)
-
-
-class _Cuts(dict):
-    """The packed ids of short parts and how many pairs came up, by part or by (part, skips).
-
-    When the table is full it becomes the older one and a new table starts. Parts that come up again
-    move on to it, so the frequent ones stay and the rest are forgotten. Long parts have -1 pairs
-    and no ids here.
-    """
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._older: dict[str | tuple[str, int], tuple[bytes, int]] = {}
-
-    def __missing__(self, wanted: str | tuple[str, int]) -> tuple[bytes, int]:
-        part, skips = (wanted, 0) if isinstance(wanted, str) else wanted
-        if len(part) > SHORT:
-            return b"", -1
-        found = self._older.pop(wanted, None)
-        if found is None:
-            symbols, met = _merge_short(_symbols(part), self._vocabulary.ranks, skips)
-            found = array("i", _ids(part, symbols, self._vocabulary)).tobytes(), met
-        if len(self) >= REMEMBERED:
-            self._older = dict(self)
-            self.clear()
-        self[wanted] = found
-        return found
+    return symbols
 
 
 class Encoder:
     """Encodes texts with merge dropout, each occurrence of a word with skips of its own.
 
-    Most occurrences skip nothing or one pair, so their cuts are looked up: the pairs up to the next
-    skip are drawn at once, and where the word has fewer pairs its cut is final.
+    All words of one length go through their agendas together, a step of each at a time, so the work
+    is done by array operations and does not depend on how often a word occurs.
     """
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
-        self._vocabulary, self._dropout = vocabulary, dropout
-        self._whole, self._skipping = _Cuts(vocabulary), _Cuts(vocabulary)
-
-    def _until_skip(self, keys: np.ndarray) -> np.ndarray:
-        """How many pairs merge before the next one is skipped."""
-        chance = ((mix(keys) >> np.uint64(11)).astype(float) + 0.5) / 2**53
-        if self._dropout >= 1:
-            return np.zeros(len(keys), np.int64)
-        return np.minimum(np.log(chance) / np.log1p(-self._dropout), 1 << 30).astype(np.int64)
-
-    def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """The ids of a text. A blank is put in front, as the model expects. ``key`` chooses the skips."""
-        parts = _PARTS.findall(" " + text) if text else []
-        cuts = list(map(self._whole.__getitem__, parts))
-        found = list(map(itemgetter(0), cuts))
-        met = np.fromiter(map(itemgetter(1), cuts), np.int64, len(cuts))
-        keys = mix(np.arange(len(parts), dtype=np.uint64) + np.uint64(key))
-        for i in np.flatnonzero(met < 0).tolist():
-            found[i] = array("i", cut(parts[i], self._vocabulary, int(keys[i]), self._dropout)).tobytes()
-        if self._dropout:
-            skip = self._until_skip(keys)
-            left = np.flatnonzero(skip < met)
-            skip, keys, skips = skip[left], keys[left], [0] * len(left)
-            while len(left):
-                skips = [s | 1 << k for s, k in zip(skips, skip.tolist(), strict=True)]
-                places = left.tolist()
-                cuts = list(map(self._skipping.__getitem__, zip(map(parts.__getitem__, places), skips, strict=True)))
-                for i, (ids, _) in zip(places, cuts, strict=True):
-                    found[i] = ids
-                keys = mix(keys + np.uint64(1))
-                skip = skip + 1 + self._until_skip(keys)
-                more = skip < np.fromiter(map(itemgetter(1), cuts), np.int64, len(cuts))
-                left, skip, keys, skips = left[more], skip[more], keys[more], list(compress(skips, more.tolist()))
-        return np.frombuffer(b"".join(found), np.int32)
+        self._vocabulary = vocabulary
+        self._limit = min(int(dropout * 2**64), 2**64 - 1)
+        ids, ranks = vocabulary.ids, vocabulary.ranks
+        self._symbol = np.arange(0x110000, dtype=np.int32) + np.int32(_PLAIN)
+        self._symbol[[ord(p) for p in ids if len(p) == 1]] = [i for p, i in ids.items() if len(p) == 1]
+        # A real U+2581 would read back as a blank, so it is spelled in bytes.
+        self._symbol[ord(" ")], self._symbol[ord(BLANK)] = self._symbol[ord(BLANK)], _PLAIN + ord(BLANK)
+        self._by_rank = np.zeros(len(ranks), np.int32)
+        self._by_rank[list(ranks.values())] = [ids[p] for p in ranks]
+
+        def known(part: str) -> int | None:
+            return ids.get(part) if len(part) > 1 or part in ids else _PLAIN + ord(part)
+
+        pairs = {}
+        for piece, rank in ranks.items():
+            for cut in range(1, len(piece)):
+                a, b = known(piece[:cut]), known(piece[cut:])
+                if a is not None and b is not None:
+                    pairs[a << 32 | b] = rank
+        self._pairs = np.array(sorted(pairs), np.int64)
+        self._entries = np.array([pairs[p] for p in self._pairs.tolist()], np.int32) * np.int32(SHORT)
+
+    def _found(self, a: np.ndarray, b: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The agenda entries of pairs of symbols: rank and place in one number, or never."""
+        wanted = a.astype(np.int64) << 32 | b
+        at = np.minimum(np.searchsorted(self._pairs, wanted), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == wanted, self._entries[at] + place.astype(np.int32), _NEVER)
+
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, size: int, keys: np.ndarray) -> None:
+        """Merge the words of ``size`` characters that start at ``starts``, in place. Symbols that are merged away become -1."""
+        n = len(starts)
+        words = symbols[starts + np.arange(size)[:, None]]
+        agenda = np.stack([self._found(words[i], words[i + 1], np.full(n, i)) for i in range(size - 1)])
+        after = np.repeat(np.arange(1, size + 1, dtype=np.int8)[:, None], n, axis=1)
+        before = np.repeat(np.arange(-1, size - 1, dtype=np.int8)[:, None], n, axis=1)
+        met, row = np.uint64(0), np.arange(n)
+        while True:
+            best = agenda.min(axis=0)
+            left = best != _NEVER
+            if not left.all():
+                # Words that are done leave the arrays.
+                done = ~left
+                symbols[starts[done] + np.arange(size)[:, None]] = words[:, done]
+                if not left.any():
+                    return
+                best, starts, keys, words, agenda = best[left], starts[left], keys[left], words[:, left], agenda[:, left]
+                after, before, row = after[:, left], before[:, left], np.arange(len(best))
+            met += np.uint64(1)
+            i = best % SHORT
+            agenda[i, row] = _NEVER
+            at, place, rank = row, i, best // SHORT
+            if self._limit:
+                at = np.flatnonzero(mix(keys + met) >= np.uint64(self._limit))
+                place, rank = i[at], rank[at]
+            symbol = self._by_rank[rank]
+            next_, far = after[place, at], after[after[place, at], at]
+            words[place, at], words[next_, at], after[place, at] = symbol, -1, far
+            agenda[np.minimum(next_, size - 2), at] = np.where(next_ < size - 1, _NEVER, agenda[size - 2, at])
+            inner = np.flatnonzero(far < size)
+            before[far[inner], at[inner]] = place[inner]
+            agenda[place[inner], at[inner]] = self._found(symbol[inner], words[far[inner], at[inner]], place[inner])
+            above = before[place, at]
+            inner = np.flatnonzero(above >= 0)
+            agenda[above[inner], at[inner]] = self._found(words[above[inner], at[inner]], symbol[inner], above[inner])
+
+    def _spelled(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of symbols, with characters outside the vocabulary byte by byte, and how many ids each has."""
+        counts = np.ones(len(symbols), np.int64)
+        plain = np.flatnonzero(symbols >= _PLAIN)
+        if not len(plain):
+            return symbols, counts
+        characters, which = np.unique(symbols[plain] - _PLAIN, return_inverse=True)
+        spelled = [chr(c).encode() for c in characters.tolist()]
+        sizes = np.array([len(s) for s in spelled])
+        codes = np.array(self._vocabulary.single_bytes, np.int32)[np.frombuffer(b"".join(spelled), np.uint8)]
+        counts[plain] = sizes[which]
+        ids = np.repeat(symbols, counts)
+        firsts = (np.cumsum(counts) - counts)[plain]
+        for k in range(4):
+            some = sizes[which] > k
+            ids[firsts[some] + k] = codes[(np.cumsum(sizes) - sizes)[which[some]] + k]
+        return ids, counts
+
+    def encode_all(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text ends.
+
+        A blank is put in front of each text, as the model expects. An empty text has no ids. ``keys`` choose the skips.
+        """
+        joined = "".join(f" {text}" for text in texts if text)
+        lengths = np.array([len(text) + 1 if text else 0 for text in texts], np.int64)
+        ends = np.cumsum(lengths)
+        if not joined:
+            return np.zeros(0, np.int32), ends
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        symbols = self._symbol[codes]
+        # No piece holds a line feed, or a blank after another character, so words never merge across these places.
+        line, blank = codes == 10, codes == 32
+        first = line | np.append(True, line[:-1]) | (blank & np.append(True, ~blank[:-1]))
+        first[(ends - lengths)[lengths > 0]] = True
+        starts = np.flatnonzero(first)
+        sizes = np.diff(starts, append=len(codes))
+        text = np.searchsorted(ends, starts, "right")
+        number = np.arange(len(starts)) - np.searchsorted(starts, ends - lengths)[text]
+        words = mix(number.astype(np.uint64) + keys[text])
+        order = np.argsort(sizes, kind="stable")
+        for size, at in zip(*np.unique(sizes[order], return_index=True), strict=True):
+            same = order[at : at + np.searchsorted(sizes[order[at:]], size, "right")]
+            if size > SHORT:
+                for i in same.tolist():
+                    self._merge_alone(symbols, joined, int(starts[i]), int(size), int(words[i]))
+            elif size > 1:
+                for some in np.array_split(same, -(-len(same) // 8192)):
+                    self._merge(symbols, starts[some], int(size), words[some])
+        kept = np.flatnonzero(symbols >= 0)
+        ids, counts = self._spelled(symbols[kept])
+        return ids, np.append(0, np.cumsum(counts))[np.searchsorted(kept, ends)]
+
+    def _merge_alone(self, symbols: np.ndarray, text: str, start: int, size: int, key: int) -> None:
+        ids = self._vocabulary.ids
+        found = merged(word_symbols(text[start : start + size]), self._vocabulary.ranks, key, self._limit)
+        symbols[start : start + size] = [-1 if s is None else ids.get(s, symbols[start + i]) for i, s in enumerate(found)]
+
+
+def word_symbols(word: str) -> list[str]:
+    """The characters of a word as the ranks know them. A line feed, which no piece holds, stands in for a real U+2581."""
+    return list(word.replace(BLANK, "\n").replace(" ", BLANK))
 
 
 _KEPT: dict[tuple, Encoder] = {}
 
 
 def _encoder(vocabulary: Broadcast[Vocabulary], *settings) -> Encoder:
-    """The encoder of these settings. It lives as long as the Python worker, so later tasks know the frequent words."""
+    """The encoder of these settings. It lives as long as the Python worker, so later tasks need not build its tables."""
     if settings not in _KEPT:
         _KEPT.clear()
         _KEPT[settings] = Encoder(vocabulary.value, settings[-1])
@@ -235,14 +253,16 @@ def with_pieces(
     """
     vocabulary = spark.sparkContext.broadcast(Vocabulary.load(model_path))
 
-    def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        encoder, found = _encoder(vocabulary, model_path, dropout), []
-        for key, text in zip(keys.to_numpy().view(np.uint64), texts, strict=True):
-            found.append(encoder.encode(text.as_py(), key) if text.is_valid else None)
-        ends = np.cumsum([0, *(0 if f is None else len(f) for f in found)]).astype(np.int32)
-        offsets = pa.array(ends, mask=np.array([f is None for f in found] + [False]))
-        values = np.concatenate([np.zeros(0, np.int32), *(f for f in found if f is not None)])
-        return pa.ListArray.from_arrays(offsets, pa.array(values))
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder = _encoder(vocabulary, model_path, dropout)
+        for keys, texts in batches:
+            parts = []
+            for some in slices(texts, ENCODE_BYTES):
+                chosen = keys[some].to_numpy(zero_copy_only=False).view(np.uint64)
+                ids, ends = encoder.encode_all([text or "" for text in texts[some].to_pylist()], chosen)
+                offsets = pa.array(np.append(0, ends).astype(np.int32), mask=np.append(texts[some].is_null().to_numpy(zero_copy_only=False), False))
+                parts.append(pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     key = F.xxhash64(F.lit(seed), "doc_id", F.lit(0) if draw is None else draw)
     return docs.withColumn("pieces", F.arrow_udf(encode, T.ArrayType(T.IntegerType()))(key, "text"))

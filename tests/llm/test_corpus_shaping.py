@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from carepath.llm import fingerprints, mixing, pieces, quality, sharding
+from carepath.llm.shingles import mix
 from tests.conftest import scale_dir
 
 DOCS = "doc_id long, text string, source string"
@@ -103,14 +105,37 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert all(len(f) == 2 * fingerprints.BINS for f in found)
 
 
+def encoded(encoder: pieces.Encoder, texts: list[str], keys: list[int]) -> list[list[int]]:
+    ids, ends = encoder.encode_all(texts, np.array(keys, np.uint64))
+    return [part.tolist() for part in np.split(ids, ends[:-1])]
+
+
+ODD_TEXTS = ["Hello  world\n\tthe tokens", " \n  x", "ab" * 400, "", "<s> <0x0A>", "日本 🙂 é", "   ", "a▁b ▁\n", "\n\n", "internationalisation " * 3]
+
+
 def test_pieces_without_dropout_are_the_models_own():
     from sentencepiece import SentencePieceProcessor
 
-    path = pieces.model_file()
-    vocabulary, model = pieces.Vocabulary.load(path), SentencePieceProcessor(model_file=path)
-    for text in ("Hello  world\n\tthe tokens", " \n  x", "ab" * 400, "<s> <0x0A>", "日本 🙂 é", "   "):
-        ids = [i for part in pieces._PARTS.findall(" " + text) for i in pieces.cut(part, vocabulary)]
-        assert ids == model.encode(text) == pieces.Encoder(vocabulary).encode(text).tolist()
+    model = SentencePieceProcessor(model_file=pieces.model_file())
+    texts = [text for text in ODD_TEXTS if "▁" not in text]
+    assert encoded(pieces.Encoder(pieces.Vocabulary.load(pieces.model_file())), texts, [0] * len(texts)) == model.encode(texts)
+
+
+def test_pieces_equal_those_of_single_words(spark):
+    vocabulary = pieces.Vocabulary.load(pieces.model_file())
+    texts = [*ODD_TEXTS, *[r.text or "" for r in table(spark, "documents", scale_dir("odd"))[:80]]]
+    found = encoded(pieces.Encoder(vocabulary, 0.3), texts, list(range(len(texts))))
+    for key, (text, ids) in enumerate(zip(texts, found, strict=True)):
+        expected = []
+        for number, word in enumerate(re.findall(r"\n| *[^ \n]+| +", f" {text}") if text else []):
+            seed = int(mix(np.array([number + key], np.uint64))[0])
+            for symbol in pieces.merged(pieces.word_symbols(word), vocabulary.ranks, seed, int(0.3 * 2**64)):
+                if symbol in vocabulary.ids:
+                    expected.append(vocabulary.ids[symbol])
+                elif symbol is not None:
+                    spelled = pieces.BLANK if symbol == "\n" != word else symbol
+                    expected += [vocabulary.single_bytes[b] for b in spelled.encode()]
+        assert ids == expected
 
 
 def test_dropout_varies_pieces_and_decodes_exactly(spark):
@@ -129,10 +154,11 @@ def test_every_occurrence_draws_its_own_skips():
     vocabulary = pieces.Vocabulary.load(pieces.model_file())
     encoder, texts = pieces.Encoder(vocabulary, 0.1), vocabulary.texts()
     n = 20_000
-    assert len(pieces.Encoder(vocabulary).encode("of " * n)) == n + 1
+    [plain], [varied] = encoded(pieces.Encoder(vocabulary), ["of " * n], [0]), encoded(encoder, ["of " * n], [7])
+    assert len(plain) == n + 1
     # " of" grows from " o" by two merges, or from "of" by two more when " o" was skipped.
     words, begun = Counter(), []
-    for i in encoder.encode("of " * n, key=7).tolist():
+    for i in varied:
         if texts[i].startswith(b" ") and begun:
             words[tuple(begun)] += 1
             begun = []
