@@ -205,7 +205,7 @@ def visit_totals(daily: DataFrame, keys: list[str], extra: list[Column] = ()) ->
     )
 
 
-def lookback_features(visits: DataFrame, events: DataFrame, person: DataFrame, concept: DataFrame,
+def lookback_features(visits: DataFrame, events: DataFrame | None, person: DataFrame, concept: DataFrame,
                       death: DataFrame | None, lookback: int = WINDOW_DAYS, horizon: int = HORIZON_DAYS,
                       domains: list[Domain] = FEATURE_DOMAINS) -> DataFrame:
     """One row per person from the ``lookback`` days up to and including their last visit.
@@ -213,7 +213,8 @@ def lookback_features(visits: DataFrame, events: DataFrame, person: DataFrame, c
     Visits and events with ``anchor - lookback < date <= anchor`` are kept; recency counts days
     back from the anchor (0 to lookback-1); the label looks ``horizon`` days forward from the anchor.
     Visits and events are reduced to one row per person, domain and date before they meet the
-    anchors, so the join never receives a person's raw history.
+    anchors, so the join never receives a person's raw history. Without ``events`` the columns end
+    with those of the visits.
     """
     anchors = person_anchors(visits)
 
@@ -231,6 +232,8 @@ def lookback_features(visits: DataFrame, events: DataFrame, person: DataFrame, c
                              F.when(gap.between(0, horizon - 1), F.lit(1)).otherwise(F.lit(0)))
         cols.append("death_in_next_window")
     cols += ["old", *TYPE_COUNTS]
+    if events is None:
+        return out.select(*cols)
     spine = out.select(*cols, "anchor")
     kept_events = (daily_aggregates(events, ["person_id"]).join(anchors, "person_id", "inner")
                    .where(in_range("event_date")).drop("anchor"))

@@ -7,13 +7,14 @@ parent keys, so a hot value such as concept 0 costs one row, not a third of the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.functions.columns import to_int_code
 from carepath.operators.events import exact_row_key
+from carepath.schemas import EVENT_DOMAINS
 
 
 def key_violations(table: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -31,6 +32,21 @@ def check_primary_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str])
     return out
 
 
+def references_of(table_name: str, columns: Sequence[str]) -> dict[str, str]:
+    """The declared references of a table: column to the kind of key it points at (person, visit or concept)."""
+    if table_name in ("concept", "death"):
+        return {}
+    refs = {c: "concept" for c in columns if c.endswith("_concept_id")
+            and not (table_name == "visit_occurrence" and c == "admitting_source_concept_id")}
+    if table_name != "person":
+        refs["person_id"] = "person"
+    if table_name in [d.table for d in EVENT_DOMAINS]:
+        refs["visit_occurrence_id"] = "visit"
+    if table_name == "visit_occurrence":
+        refs["preceding_visit_occurrence_id"] = "visit"
+    return refs
+
+
 def reference_values(table: DataFrame, table_name: str, references: Mapping[str, str],
                      float_columns: set[str] = frozenset()) -> DataFrame:
     """Distinct non-null (table_name, column_name, parent, value, rows) of one table's references.

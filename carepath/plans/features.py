@@ -19,7 +19,7 @@ from carepath.operators.joins import broadcast_if_small
 from carepath.operators.sampling import smallest_by_key
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.schemas import EVENT_DOMAINS, FEATURE_DOMAINS
-from carepath.session import work_path
+from carepath.session import run_path
 from carepath.sources.sinks import stored_matrix
 from carepath.sources.tables import ClinicalTables
 
@@ -55,8 +55,9 @@ class FeatureInputs:
 
 
 def _stored(spark: SparkSession, data_dir: str, job: str, matrix: DataFrame, path: str | None) -> DataFrame:
-    """Write a job's matrix as headed, compressed CSV, replacing an earlier one, and return the stored rows."""
-    return stored_matrix(matrix, path or work_path(spark, job, data_dir))
+    """Write a job's matrix as headed, compressed CSV, and return its rows. Without a ``path`` each run has its own."""
+    run = run_path(spark, job, data_dir)
+    return stored_matrix(matrix, path or f"{run}/matrix", f"{run}/rows")
 
 
 def _summary(inp: FeatureInputs, labelled: bool) -> DataFrame:
@@ -143,6 +144,12 @@ def lookback(inp: FeatureInputs, visits: DataFrame | None = None, labelled: bool
                                       inp.raw("person"), inp.raw("concept"), death)
 
 
+def lookback_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``lookback_features`` without the columns that come from events, which are not read."""
+    inp = FeatureInputs(spark, data_dir)
+    return framings.lookback_features(inp.visits, None, inp.raw("person"), inp.raw("concept"), inp.raw("death"))
+
+
 def lookback_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """One labelled row per person over the 180 days up to and including their last visit."""
     return _stored(spark, data_dir, "lookback_features", lookback(FeatureInputs(spark, data_dir)), path)

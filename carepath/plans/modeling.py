@@ -26,7 +26,7 @@ from carepath.operators import metrics
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.plans import cohorts
 from carepath.plans import features as fp
-from carepath.session import path_exists, work_path
+from carepath.session import path_exists, run_path, work_path
 from carepath.sources.sinks import CSV, write_predictions
 
 SHIPPED = BoostSettings()
@@ -117,7 +117,7 @@ def score_patients(spark: SparkSession, data_dir: str, model_path: str | None =
     The scores are written as person_id,score with a header, replacing earlier ones, and returned as stored.
     """
     booster = Booster.load(model_path) if model_path else trained_model(spark, data_dir)[0]
-    path = path or work_path(spark, "score_patients", data_dir)
+    path = path or run_path(spark, "score_patients", data_dir)
     write_predictions(score_rows(booster, fp.scoring_features(spark, data_dir)), path)
     return spark.read.options(**CSV).schema("person_id long, score double").csv(path)
 

@@ -11,7 +11,7 @@ from carepath.operators.joins import lookup
 from carepath.operators.vocabulary import annotate_features, feature_lines, vocabulary_coverage
 from carepath.plans import features as fp
 from carepath.schemas import EVENT_DOMAINS
-from carepath.session import work_path
+from carepath.session import run_path
 from carepath.sources.sinks import CSV
 from carepath.sources.tables import ClinicalTables
 
@@ -43,7 +43,7 @@ def class_balance(df: DataFrame, label: str = "death_in_next_window", by: str =
 
 def class_balance_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of the windowed training matrix per window and overall."""
-    return class_balance(fp.windowed_training_features(spark, data_dir))
+    return class_balance(fp.window_visit_summary(spark, data_dir))
 
 
 def column_type_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def frequent_codes_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_frequent_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Write one vocabulary CSV per table and one combined file; returns their folder."""
-    base = out_dir or work_path(spark, "frequent_codes_vocabulary", data_dir)
+    base = out_dir or run_path(spark, "frequent_codes_vocabulary", data_dir)
     vocab = frequent_codes(ClinicalTables(spark, data_dir))
     vocab.write.mode("overwrite").options(**CSV).partitionBy("table_name").csv(f"{base}/per_table")
     vocab.coalesce(1).write.mode("overwrite").options(**CSV).csv(f"{base}/all_concepts")
@@ -162,7 +162,7 @@ def outcome_by_value(df: DataFrame, column: str, label: str = "death_in_next_win
 
 def outcome_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per value of age in the windowed training matrix."""
-    return outcome_by_value(fp.windowed_training_features(spark, data_dir), "old")
+    return outcome_by_value(fp.window_visit_summary(spark, data_dir), "old")
 
 
 def recoded_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from carepath.functions.columns import to_int_code
 from carepath.operators import clinical, integrity, reports
 from carepath.operators.chains import chain_roots
 from carepath.schemas import CLINICAL_TABLES, EVENT_DOMAINS, PRIMARY_KEYS
-from carepath.session import work_path
+from carepath.session import run_path, work_path
 from carepath.sources.sinks import materialize_table, stored_table
 from carepath.sources.tables import ClinicalTables, conform
 
@@ -29,7 +29,7 @@ def visit_timeline(spark: SparkSession, data_dir: str, path: str | None = None)
 
     Stored as a table ordered by person_id, which replaces any earlier copy.
     """
-    return stored_table(timeline(ClinicalTables(spark, data_dir)), path or work_path(spark, "visit_timeline", data_dir), "person_id")
+    return stored_table(timeline(ClinicalTables(spark, data_dir)), path or run_path(spark, "visit_timeline", data_dir), "person_id")
 
 
 def normalize_float_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def person_visit_death_aggregate(spark: SparkSession, data_dir: str, path: str |
     """Per person: demographics, visits by type, visit days in the year before death, age at death; stored by person_id."""
     t = ClinicalTables(spark, data_dir)
     summary = reports.person_summary(t.raw("person"), t.raw("visit_occurrence"), t.raw("concept"), t.raw("death"))
-    return stored_table(summary, path or work_path(spark, "person_visit_death_aggregate", data_dir), "person_id")
+    return stored_table(summary, path or run_path(spark, "person_visit_death_aggregate", data_dir), "person_id")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, target_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -122,7 +122,7 @@ def denormalized_events(spark: SparkSession, data_dir: str, path: str | None = N
     known = people.join(periods, "person_id", "full").join(clinical.death_dates(t.raw("death")), "person_id", "full")
     absent = people.select("person_id").join(rows.select("person_id").distinct(), "person_id", "left_anti")
     wide = rows.unionByName(absent, allowMissingColumns=True).join(known, "person_id", "left")
-    return stored_table(wide, path or work_path(spark, "denormalized_events", data_dir), "person_id")
+    return stored_table(wide, path or run_path(spark, "denormalized_events", data_dir), "person_id")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,15 +151,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in FK_TABLES:
         df = t.raw(name)
-        refs = {c: "concept" for c in df.columns if c.endswith("_concept_id")
-                and not (name == "visit_occurrence" and c == "admitting_source_concept_id")}
-        if name != "person":
-            refs["person_id"] = "person"
-        if name in FK_EVENT_TABLES:
-            refs["visit_occurrence_id"] = "visit"
-        if name == "visit_occurrence":
-            refs["preceding_visit_occurrence_id"] = "visit"
-        parts.append(integrity.reference_values(df, name, refs, floats))
+        parts.append(integrity.reference_values(df, name, integrity.references_of(name, df.columns), floats))
     refs_all = parts[0]
     for p in parts[1:]:
         refs_all = refs_all.unionByName(p)

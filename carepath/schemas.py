@@ -139,3 +139,23 @@ MEASUREMENT = Domain("measurement", "measurement", "measurement_id", "measuremen
 FEATURE_DOMAINS = [CONDITION, PROCEDURE, DRUG, OBSERVATION]
 # All five event tables.
 EVENT_DOMAINS = [CONDITION, PROCEDURE, DRUG, OBSERVATION, MEASUREMENT]
+
+
+_EVENT_EXTRAS = {
+    "drug_exposure": ["quantity"],
+    "observation": ["value_as_string", "value_as_concept_id", "unit_concept_id"],
+    "measurement": ["measurement_time", "value_as_number", "unit_concept_id", "range_low", "range_high"],
+}
+
+# Columns that analyses use; the others hold only nulls, codes of the source system or repeated information.
+USEFUL_COLUMNS = {
+    "person": ["person_id", "year_of_birth", "month_of_birth", "day_of_birth", "gender_concept_id", "race_concept_id",
+               "ethnicity_concept_id"],
+    "visit_occurrence": ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date", "visit_end_date",
+                         "visit_type_concept_id"],
+    "death": ["person_id", "death_date", "death_type_concept_id"],
+    "observation_period": ["observation_period_id", "person_id", "observation_period_start_date",
+                           "observation_period_end_date", "period_type_concept_id"],
+    **{d.table: [d.event_id, "person_id", d.concept, d.date, d.type_concept, "visit_occurrence_id", *_EVENT_EXTRAS.get(d.table, [])]
+       for d in EVENT_DOMAINS},
+}

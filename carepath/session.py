@@ -71,6 +71,14 @@ def work_path(spark: SparkSession, job: str, source: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "carepath", job, token, *parts])
 
 
+def run_path(spark: SparkSession, job: str, source: str) -> str:
+    """A new output path for one run of ``job`` on ``source``.
+
+    Results that read from it stay valid whatever runs later, and runs side by side don't meet.
+    """
+    return work_path(spark, job, source, f"run-{uuid.uuid4().hex}")
+
+
 def _hadoop(spark: SparkSession, path: str):
     """The path and its file system as Hadoop sees them, whatever store the path names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -55,9 +55,21 @@ def read_matrix(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return rows.select(*[typed(f.name) if f.name in arrays else F.col(f.name) for f in schema])
 
 
-def stored_matrix(df: DataFrame, path: str) -> DataFrame:
-    """Write a feature matrix and return the stored rows, so that later steps don't compute it again."""
-    return read_matrix(df.sparkSession, write_matrix(df, path), df.schema)
+def stored_matrix(df: DataFrame, path: str, rows_path: str) -> DataFrame:
+    """Write a feature matrix to ``path`` and return its rows, so that later steps don't compute it again.
+
+    The returned rows are read from a Parquet copy in ``rows_path``, by column and in parallel. They
+    equal those of the written file: no null array and no empty text.
+    """
+    def as_written(name: str, kind: str) -> Column:
+        if kind.startswith("array"):
+            return F.coalesce(name, F.array().cast(kind)).alias(name)
+        return F.nullif(F.col(name), F.lit("")).alias(name) if kind == "string" else F.col(name)
+
+    df.select(*[as_written(*column) for column in df.dtypes]).write.parquet(rows_path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(rows_path)
+    write_matrix(rows, path)
+    return rows
 
 
 def write_predictions(df: DataFrame, path: str) -> str:

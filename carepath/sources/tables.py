@@ -9,6 +9,7 @@ float-typed codes retyped to int and declared columns missing from the file fill
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +52,13 @@ class ClinicalTables:
         return os.path.exists(path) if "://" not in path else True
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """Bind ``df`` by column name to the declared schema of table ``name``.
 
     Float-typed code columns are rounded half to even into int; other columns are cast to their
     declared type (strings through ``try_cast`` so bad values become null rather than failing).
-    A declared column absent from ``df`` is null. Extra columns are dropped. No row is dropped.
+    A declared column absent from ``df`` is null. Extra columns are dropped, but for those in ``keep``.
+    No row is dropped.
     """
     schema = TABLE_SCHEMAS[name]
     present = {c.lower(): c for c in df.columns}
@@ -80,4 +82,4 @@ def conform(df: DataFrame, name: str) -> DataFrame:
             out.append(F.trim(c).try_cast(field.dataType).alias(field.name))
         else:
             out.append(c.cast(field.dataType).alias(field.name))
-    return df.select(*out)
+    return df.select(*out, *keep)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -37,11 +38,20 @@ def test_estimates_of_many_small_groups(spark, tmp_path):
 def test_matrix_reads_back_as_written(spark, tmp_path):
     rows = [(1, [1, 2], ' a"b,\n c', 0.1), (2, [], None, None), (3, [7], " x ", -1e-300)]
     matrix = spark.createDataFrame(rows, "i int, codes array<int>, name string, x double")
-    for _ in range(2):  # a rerun replaces the file
-        stored = stored_matrix(matrix, str(tmp_path / "m"))
+    for run in range(2):  # a rerun replaces the file
+        stored = stored_matrix(matrix, str(tmp_path / "m"), str(tmp_path / f"rows-{run}"))
         assert sorted(tuple(r) for r in stored.collect()) == rows
 
 
+def test_results_outlive_later_runs(spark):
+    folder = scale_dir("sf0.001")
+    jobs = [features.scoring_features, warehouse.visit_timeline]
+    with ThreadPoolExecutor() as side_by_side:
+        first, second = ([f.result() for f in [side_by_side.submit(job, spark, folder) for job in jobs]] for _ in range(2))
+    for a, b in zip(first, second):
+        assert normalize_rows(spark_rows(a)) == normalize_rows(spark_rows(b))
+
+
 @pytest.mark.parametrize("step", ["train", "test"])
 def test_feature_command_writes_the_matrix(spark, tmp_path, step):
     folder, path = scale_dir("sf0.001"), str(tmp_path / "matrix")
