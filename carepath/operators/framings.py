@@ -83,7 +83,7 @@ def visit_label(start_dates: Column, death_date: Column, days: int = HORIZON_DAY
     return F.when(death_date.isNotNull() & hit, F.lit(1)).otherwise(F.lit(0))
 
 
-def _with_person(agg: DataFrame, person: DataFrame, concept: DataFrame, death: DataFrame | None, how: str = "inner") -> DataFrame:
+def with_person(agg: DataFrame, person: DataFrame, concept: DataFrame, death: DataFrame | None, how: str = "inner") -> DataFrame:
     people = named_persons(person, concept).select("person_id", "year_of_birth", *DEMOGRAPHICS)
     out = agg.join(people, "person_id", how) if how == "inner" else people.join(agg, "person_id", "left")
     if death is not None:
@@ -132,7 +132,7 @@ def tumbling_visit_summary(visits: DataFrame, person: DataFrame, concept: DataFr
     windowed = visits.where(F.col("visit_start_date") >= origin_col).withColumn(
         "window_id", window_index("visit_start_date", origin_col, days))
     agg = visit_aggregates(windowed, ["person_id", "window_id"])
-    out = _with_person(agg, person, concept, death)
+    out = with_person(agg, person, concept, death)
     ws = F.date_add(origin_col, F.col("window_id") * F.lit(days))
     out = (out.withColumn("days_since_latest_visit", F.datediff(F.date_add(ws, days), F.col("latest_visit")))
               .withColumn("old", (F.year(ws) - F.col("year_of_birth")).cast("int")))
@@ -223,7 +223,7 @@ def lookback_features(visits: DataFrame, events: DataFrame | None, person: DataF
 
     kept_visits = daily_visit_counts(visits).join(anchors, "person_id", "inner").where(in_range("visit_start_date"))
     agg = visit_totals(kept_visits, ["person_id"], [F.max("anchor").alias("anchor")])
-    out = _with_person(agg, person, concept, death)
+    out = with_person(agg, person, concept, death)
     out = out.withColumn("old", (F.year("anchor") - F.col("year_of_birth")).cast("int"))
     cols = ["person_id", *DEMOGRAPHICS, *VISIT_COUNTS]
     if death is not None:
@@ -250,7 +250,7 @@ def history_features(visits: DataFrame, events: DataFrame, person: DataFrame, co
                      domains: list[Domain] = FEATURE_DOMAINS) -> DataFrame:
     """One row per person over their whole history (persons without visits included, counts 0)."""
     agg = visit_aggregates(visits, ["person_id"], [F.max(F.year("visit_start_date")).alias("_last_year")])
-    out = _with_person(agg, person, concept, death, how="left")
+    out = with_person(agg, person, concept, death, how="left")
     for c in VISIT_COUNTS + TYPE_COUNTS:
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("long")))
     out = out.withColumn("old", (F.col("_last_year") - F.col("year_of_birth")).cast("int"))

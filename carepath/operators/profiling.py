@@ -40,6 +40,26 @@ def describe_column(df: DataFrame, column: str) -> dict:
             "p25": p25, "p50": p50, "p75": p75, "max": s["hi"]}
 
 
+def describe_texts(df: DataFrame) -> DataFrame:
+    """Per text column: non-null values, distinct ones, the most frequent (the smallest on ties) and its count.
+
+    All columns are counted together in one pass. Values are compared exactly, long texts as a whole,
+    and equal ones are combined before they are sent anywhere.
+    """
+    names = [c for c, t in df.dtypes if t == "string"]
+    if not names:
+        return df.sparkSession.createDataFrame([], "column_name string, count bigint, distinct_values bigint, top string, freq bigint")
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in names]))
+    values = df.select(cells).groupBy("column_name", "value").agg(F.count("value").alias("n"))
+    # An empty column keeps its row through the group of its nulls, which counts for nothing.
+    place = F.struct(-F.col("n"), "value")
+    known = values.groupBy("column_name").agg(
+        F.sum("n").alias("count"), F.count("value").alias("distinct_values"), F.min(F.when(F.col("value").isNotNull(), place)).alias("first"))
+    found = known.select("column_name", "count", "distinct_values", F.col("first.value").alias("top"), (-F.col("first.col1")).alias("freq"))
+    frame = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
+    return frame.join(found, "column_name", "left").fillna(0, ["count", "distinct_values"])
+
+
 def value_histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     """Equal-width bins over [min, max], the last bin closed; every bin reported, empty ones too."""
     spark = df.sparkSession

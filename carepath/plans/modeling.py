@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
-from carepath.models.prepare import InputState, assemble, fit_inputs
+from carepath.models.prepare import InputState, align_columns, assemble, fit_inputs, one_column_per_code
 from carepath.operators import metrics
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.plans import cohorts
 from carepath.plans import features as fp
 from carepath.session import path_exists, run_path, work_path
-from carepath.sources.sinks import CSV, write_predictions
+from carepath.sources.sinks import CSV, write_matrix, write_predictions
 
 SHIPPED = BoostSettings()
 FOREST_TREES = 500
@@ -105,6 +105,20 @@ def trained_model(spark: SparkSession, data_dir: str) -> tuple[Booster, str]:
     return booster, path
 
 
+def aligned_scoring_features(spark: SparkSession, train_dir: str, score_dir: str, path: str | None = None) -> DataFrame:
+    """The scoring matrix of one folder in the columns of another folder's training matrix.
+
+    The layout is learned from the training folder alone. The matrix is also written with a header and
+    one column per training column; the returned rows hold the code columns as one array.
+    """
+    state = fit_inputs(fp.windowed_features(fp.FeatureInputs(spark, train_dir)))
+    run = run_path(spark, "aligned_scoring_features", score_dir)
+    align_columns(fp.scoring_features(spark, score_dir), state).drop("window_id").write.parquet(f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
+    write_matrix(one_column_per_code(rows, state), path or f"{run}/matrix")
+    return rows
+
+
 def score_rows(booster: Booster, scoring_matrix: DataFrame) -> DataFrame:
     """Apply a saved model to scoring features with its training state; nothing is refitted."""
     rows = assemble(scoring_matrix, booster.state, keep=["person_id"])

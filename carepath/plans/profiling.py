@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,6 +120,16 @@ def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "stddev double, min double, p25 double, p50 double, p75 double, max double")
 
 
+TEXT_PROFILE_TABLES = ("concept", "person", "visit_occurrence", *[d.table for d in EVENT_DOMAINS])
+
+
+def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled and distinct values of every text column, and the most frequent value with its count."""
+    t = ClinicalTables(spark, data_dir)
+    return reduce(DataFrame.unionByName, [
+        profiling.describe_texts(t.raw(name)).select(F.lit(name).alias("table_name"), "*") for name in TEXT_PROFILE_TABLES])
+
+
 def approx_column_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles (rank error at most 1/accuracy) of the main numeric columns, exact counts."""
     t = ClinicalTables(spark, data_dir)

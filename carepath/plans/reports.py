@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepath.operators import clinical, reports
 from carepath.plans.warehouse import _TIMELINE_CTES, timeline
-from carepath.sources.tables import ClinicalTables
+from carepath.sources.tables import ClinicalTables, headed_table
 
 
 def deaths_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,8 @@ def age_at_death_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cause_of_death_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mortality statistics export, cleaned, with its rankable causes ranked by deaths."""
-    return reports.rank_causes(ClinicalTables(spark, data_dir).raw("death_cause_stats"))
+    """The mortality statistics export, as Parquet or text with a header, cleaned and with its rankable causes ranked by deaths."""
+    return reports.rank_causes(headed_table(spark, data_dir, "death_cause_stats"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

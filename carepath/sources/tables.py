@@ -9,18 +9,40 @@ float-typed codes retyped to int and declared columns missing from the file fill
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.schemas import FLOAT_CODE_COLUMNS, TABLE_SCHEMAS
+from carepath.session import path_exists
 
 
 def _table_path(data_dir: str, name: str, fmt: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def headed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a folder, from Parquet or from text with a header, all of it read as text then.
+
+    Text files end in .csv, .tsv or .txt. Their separator is a tab if the header holds one, else a
+    comma. Names in the header become lower-case words joined by underscores.
+    """
+    for ending in ("parquet", "csv", "tsv", "txt"):
+        path = _table_path(data_dir, name, ending)
+        if path_exists(spark, path):
+            break
+    else:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    if ending == "parquet":
+        return spark.read.parquet(path)
+    header = spark.read.text(path).first()
+    separator = "\t" if header and "\t" in header[0] else ","
+    rows = spark.read.csv(path, header=True, sep=separator, escape='"', multiLine=True)
+    return rows.toDF(*["_".join(re.findall(r"[^\W_]+", c.lower())) for c in rows.columns])
+
+
 class ClinicalTables:
     """Lazy access to the tables of one data folder."""
 

@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import pytest
 
-from carepath.plans import analysis, features
-from tests.conftest import assert_same_rows, duck, scale_dir
+from carepath.operators import profiling
+from carepath.plans import analysis, features, reports
+from carepath.sources.sinks import CSV
+from tests.conftest import assert_same_rows, duck, normalize_rows, scale_dir, spark_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -17,6 +19,39 @@ def test_eras_and_vocabulary_match_their_sql(spark, folder):
     assert_same_rows(analysis.combined_vocabulary(spark, path), analysis.COMBINED_VOCABULARY_SQL, path)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_survival_and_code_pairs_match_their_sql(spark, folder):
+    path = scale_dir(folder)
+    assert_same_rows(analysis.survival_by_race(spark, path), analysis.SURVIVAL_BY_RACE_SQL, path)
+    assert_same_rows(analysis.code_cooccurrence(spark, path), analysis.CODE_COOCCURRENCE_SQL, path)
+
+
+def test_vocabulary_reads_any_separator_and_order(spark, tmp_path):
+    folder = scale_dir("odd")
+    for (name, ending), sep in zip(zip(analysis.VOCABULARY_FILES, ("csv", "tsv", "txt", "tsv")), (",", "\t", ",", "\t")):
+        rows = spark.read.parquet(f"{folder}/{name}_concepts.parquet")
+        titled = rows.select(*reversed(rows.columns)).toDF(*[c.replace("_", " ").title() for c in reversed(rows.columns)])
+        titled.coalesce(1).write.options(**CSV, sep=sep).csv(str(tmp_path / f"{name}_concepts.{ending}"))
+    got, expected = (normalize_rows(spark_rows(analysis.combined_vocabulary(spark, str(d)))) for d in (tmp_path, folder))
+    assert got == expected
+
+
+def test_causes_rank_alike_from_a_tab_separated_export(spark, tmp_path):
+    folder = scale_dir("sf0.01")
+    rows = spark.read.parquet(f"{folder}/death_cause_stats.parquet")
+    rows.toDF(*[c.replace("_", " ").title() for c in rows.columns]).coalesce(1).write.options(**CSV, sep="\t").csv(str(tmp_path / "death_cause_stats.tsv"))
+    got, expected = (normalize_rows(spark_rows(reports.cause_of_death_ranking(spark, str(d)))) for d in (tmp_path, folder))
+    assert got == expected
+
+
+def test_text_profile_equals_a_plain_count(spark):
+    # Composed and decomposed letters, blanks and case make different values.
+    texts = ["b", "b", "a", "a", "A", "a ", "", None, "é", "e\u0301", "x" * 5000, "x" * 5000]
+    table = spark.createDataFrame([(t, None, i) for i, t in enumerate(texts)], "t string, empty string, n int")
+    found = {r.column_name: tuple(r)[1:] for r in profiling.describe_texts(table).collect()}
+    assert found == {"t": (11, 8, "a", 2), "empty": (0, 0, None, None)}
+
+
 def test_decedents_by_race_sum_to_the_dead(spark):
     path = scale_dir("sf0.01")
     rows = analysis.decedent_reports(spark, path).collect()

@@ -13,8 +13,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
-from carepath.models.prepare import InputState
+from carepath.models.prepare import InputState, align_columns, fit_inputs, one_column_per_code
 from carepath.operators import metrics
+from carepath.operators.encoding import code_set_columns
 from carepath.plans import features, modeling
 from tests.conftest import scale_dir
 
@@ -157,3 +158,16 @@ def test_train_save_score_and_reload(spark, tmp_path):
     direct = {r.person_id: r.score for r in modeling.score_rows(booster, scoring).collect()}
     assert {r.person_id: r.score for r in scores.collect()} == direct and len(direct) == scoring.count()
     assert all(0 <= s <= 1 for s in direct.values())
+
+
+def test_alignment_restores_the_training_columns(spark):
+    schema = "person_id long, race_concept_name string, old int, condition_concept_ids array<int>"
+    empty = [f"array() as {c}" for c, _, _ in code_set_columns() if c != "condition_concept_ids"]
+    train = spark.createDataFrame([(1, "b", 3, [7, 30]), (2, "a", 4, [9]), (3, "c", None, [])], schema).selectExpr("*", *empty)
+    state = fit_inputs(train)
+    # Code 8 and race d are new, code 9 is nobody's, and one row has no codes at all.
+    scored = spark.createDataFrame([(5, "c", None, [30, 8, 7]), (6, "d", 1, None)], schema).selectExpr(*reversed(["person_id", "race_concept_name", "old", "condition_concept_ids"]), *empty)
+    aligned = align_columns(scored, state)
+    assert [r.asDict() for r in aligned.orderBy("person_id").collect()] == [
+        {"person_id": 5, "race_code": 2, "old": 0, "code_indicators": [1, 1, 0]}, {"person_id": 6, "race_code": -1, "old": 1, "code_indicators": [0, 0, 0]}]
+    assert state.vocabulary == sorted(state.vocabulary) and one_column_per_code(aligned, state).columns[3:] == state.vocabulary
