@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepath.llm.ordering import join_to_one
 from carepath.llm.shingles import line_hashes
+from carepath.session import Scratch
 
 MIN_DOCUMENTS = 10
 
@@ -58,9 +60,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_dropped")]
     version = F.xxhash64("text").alias("version")
     keys = docs.select("doc_id", version, F.explode(_line_keys("text")).alias("key"))
-    common = keys.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents).select("key")
+    common = keys.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_documents)
+    common = Scratch(docs.sparkSession, "common-lines").store(common)
     # Which lines go depends on the text alone, so rows that repeat an id are told apart by it.
-    dropped = keys.join(common, "key").groupBy("doc_id", "version").agg(F.collect_set("key").alias("keys"))
+    dropped = join_to_one(keys, common, "key", "n", "inner").groupBy("doc_id", "version").agg(F.collect_set("key").alias("keys"))
     rows = docs.select("doc_id", version, "text", F.struct(F.lit(0).alias("row"), *others).alias("others"))
     joined = rows.join(dropped, ["doc_id", "version"], "left")
     new = joined.select("doc_id", "others", _without_lines("text", "keys").alias("new"))

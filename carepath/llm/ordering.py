@@ -90,18 +90,23 @@ def with_earlier(frame: DataFrame, group: str, place: str, **totals: tuple[Calla
     return rows.join(parts, [group, "segment"]).select(*frame.columns, *[both(name, total) for name, (total, _) in totals.items()])
 
 
-#: A key with more than one in this many of all rows is hot.
+#: A key with more than one in this many of all rows is hot. Its rows are dealt to this many groups.
 HOT = 1000
+COPIES = 64
 
 
-def join_to_one(many: DataFrame, one: DataFrame, key: str, rows: str) -> DataFrame:
-    """``many`` left-joined with the row of ``one`` that has its ``key``, without gathering a hot key in one task.
+def join_to_one(many: DataFrame, one: DataFrame, key: str, rows: str, how: str = "left") -> DataFrame:
+    """``many`` joined with the row of ``one`` that has its ``key``, without gathering a hot key in one task.
 
     ``rows`` is the column of ``one`` that tells how many rows of ``many`` have the key; it is left
-    out of the result. Fewer than ``HOT`` keys can be hot, and only their rows go to every task.
+    out of the result. Rows of a hot key are dealt to several groups by their hash, and each group
+    has a copy of the one row. Fewer than ``HOT`` keys can be hot, so their list goes to every task.
+    ``one`` is read several times, so give a stored table.
     """
     total = one.agg(F.sum(rows)).first()[0] or 0
-    hot = one.filter(F.col(rows) * HOT > total).drop(rows)
-    rest = one.filter(F.col(rows) * HOT <= total).drop(rows)
-    cold = many.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return many.join(F.broadcast(hot), key).unionByName(cold.join(rest, key, "left"))
+    hot = F.col(rows) * HOT > total
+    copies = F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(COPIES - 1))).otherwise(F.array(F.lit(0)))).alias("copy")
+    listed = F.broadcast(one.filter(hot).select(key, F.lit(True).alias("hot")))
+    group = F.when(F.col("hot"), F.pmod(F.xxhash64(*many.columns), F.lit(COPIES)).cast("int")).otherwise(0)
+    dealt = many.join(listed, key, "left").select(*many.columns, group.alias("copy"))
+    return dealt.join(one.select(*[c for c in one.columns if c != rows], copies), [key, "copy"], how).drop("copy")

@@ -1,6 +1,6 @@
 """Detection and removal of passages that several documents share.
 
-Texts are cut where a rolling gear hash of the last few bytes hits a pattern, so the cuts depend on
+Texts are cut where a rolling gear hash of the last few bytes is smallest nearby, so the cuts depend on
 the content around them and fall on the same places of a shared passage whatever stands before it.
 The chunks are compared by digest. A chunk is repeated when a document with a smaller id holds it too;
 repeated chunks in a row make a span. The document with the smallest id keeps its copy.
@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepath.llm.ordering import join_to_one
 from carepath.llm.shingles import mix, span_hashes, text_bytes
+from carepath.session import Scratch
 
-#: Chunks have 2**CUT_BITS bytes on average. The hash sees the last 16 bytes.
-CUT_BITS = 5
+#: No chunk is longer than this many bytes, and most have about half. The hash sees the last 16 bytes.
+WINDOW = 64
+#: A repeated unit is cut after about this many bytes.
+RUN_BYTES = 32
 #: A shared passage loses the parts of chunks at both its ends, some 80 characters in all, so this
 #: finds passages of 50 words and leaves out lines and phrases.
 MIN_CHARS = 140
@@ -29,13 +33,31 @@ _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """The end of each chunk of a text in UTF-8. No chunk ends inside a character."""
+    """The end of each chunk of a text in UTF-8. No chunk ends inside a character.
+
+    A text is cut at the smallest hash of every window, so no chunk is longer than the window and a
+    passage has cuts of its own wherever it stands. Where a unit repeats, all its hashes come again
+    and cut it too finely: such a run is cut after about ``RUN_BYTES`` of whole units.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64)
     hashes = _GEAR[data]
     for width in (1, 2, 4, 8):
         # The hash of 2w bytes is that of the last w plus the w before them, shifted on.
         hashes[width:] = hashes[width:] + (hashes[:-width] << np.uint16(width))
-    opens = np.append((data[1:] & 0xC0) != 0x80, True)
-    ends = np.flatnonzero((hashes >> np.uint16(16 - CUT_BITS) == 0) & opens[: len(data)]) + 1
+    inside = np.append((data[1:] & 0xC0) == 0x80, False)
+    # Hash and place in one number: the smallest one tells both, and the first place wins a tie.
+    least = (hashes.astype(np.int64) + (inside.astype(np.int64) << 16) << 32) + np.arange(len(data))
+    for width in (1, 2, 4, 8, 16, 32):
+        if width < WINDOW and width < len(least):
+            least = np.minimum(least[:-width], least[width:])
+    least = least[least < 1 << 48] & 0xFFFFFFFF
+    cuts = least[np.append(True, least[1:] != least[:-1])] if len(least) else least
+    gaps = np.diff(cuts, prepend=-WINDOW)
+    again = (gaps < RUN_BYTES) & np.append(False, hashes[cuts[1:]] == hashes[cuts[:-1]])
+    number = np.arange(len(cuts))
+    number = number - np.maximum.accumulate(np.where(again, 0, number))
+    ends = cuts[~again | (number * gaps // RUN_BYTES > (number - 1) * gaps // RUN_BYTES)] + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
@@ -89,8 +111,9 @@ def repeated_spans(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """
     chunks = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), F.explode(_chunks("text")).alias("chunk"))
     chunks = chunks.select("doc_id", "version", "chunk.*")
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")).filter("kept_in < last")
-    repeated = chunks.join(holders.drop("last"), "digest").filter("doc_id > kept_in")
+    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    holders = Scratch(docs.sparkSession, "repeated-spans").store(holders.filter("kept_in < last").drop("last"))
+    repeated = join_to_one(chunks, holders, "digest", "n", "inner").filter("doc_id > kept_in")
     grouped = repeated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "chars", "kept_in")).alias("chunks"))
     return grouped.select("doc_id", "version", _joined(min_chars)("chunks").alias("spans")).filter(F.size("spans") > 0)
 

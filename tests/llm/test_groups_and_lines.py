@@ -142,3 +142,22 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     kept = {r.doc_id: r.text for r in drop_repeated_spans(docs).collect()}
     assert all(kept[i] == text for i, text in rows if i not in spans)
     assert all(len(kept[i]) == len(texts[i]) - s[0].chars for i, s in spans.items())
+
+
+def test_passages_of_51_words_are_found_wherever_they_stand(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(4000)]
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choices(words, k=n))
+
+    rows = []
+    for i in range(300):
+        shared = prose(51)
+        rows += [(2 * i, f"{prose(rng.randint(0, 80))} {shared} {prose(40)}"), (2 * i + 1, f"{prose(rng.randint(0, 80))} {shared}")]
+    # A repeated unit of any length is a passage too.
+    units = ["x", "ab ", "the ", "one two three four five six seven eight nine ten "]
+    rows += [(1000 + 2 * i + k, f"{prose(30)} {unit * (500 // len(unit))} {prose(20 + k)}") for i, unit in enumerate(units) for k in (0, 1)]
+    found = {r.doc_id: r.spans for r in repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(found) == {2 * i + 1 for i in range(300)} | {1001, 1003, 1005, 1007}
+    assert all(span.kept_in == doc_id - 1 for doc_id, spans in found.items() for span in spans)
