@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -174,14 +176,17 @@ def learning_curve_by_window(spark: SparkSession, data_dir: str, settings: Boost
 def cross_validate(rows: DataFrame, settings: BoostSettings = SHIPPED) -> tuple[DataFrame, list[Booster]]:
     """Fresh booster per fold (fit on the other folds, early stopping on it); out-of-fold scores."""
     base = rows.checkpoint()
-    scored, models = [], []
-    for f in range(3):
+
+    def fit(fold: int) -> Booster:
         booster = Booster(settings)
-        booster.grow(base, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
+        booster.grow(base, F.col("fold") != F.lit(fold), F.col("fold") == F.lit(fold))
         booster.release()
-        models.append(booster)
-        held = booster.predict(base.where(F.col("fold") == F.lit(f)).drop("margin"))
-        scored.append(held)
+        return booster
+
+    # Folds are independent fits of many small jobs, so they run side by side.
+    with ThreadPoolExecutor(3) as side_by_side:
+        models = list(side_by_side.map(inheritable_thread_target(rows.sparkSession)(fit), range(3)))
+    scored = [m.predict(base.where(F.col("fold") == F.lit(f)).drop("margin")) for f, m in enumerate(models)]
     out = scored[0]
     for s in scored[1:]:
         out = out.unionByName(s)

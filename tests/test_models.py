@@ -171,3 +171,15 @@ def test_alignment_restores_the_training_columns(spark):
     assert [r.asDict() for r in aligned.orderBy("person_id").collect()] == [
         {"person_id": 5, "race_code": 2, "old": 0, "code_indicators": [1, 1, 0]}, {"person_id": 6, "race_code": -1, "old": 1, "code_indicators": [0, 0, 0]}]
     assert state.vocabulary == sorted(state.vocabulary) and one_column_per_code(aligned, state).columns[3:] == state.vocabulary
+
+
+def test_blocks_of_rounds_stop_where_single_rounds_do(spark, monkeypatch):
+    rows = _made_up_rows(spark).checkpoint()
+    found = []
+    for block in (1, 10):
+        monkeypatch.setattr("carepath.models.boosting.BLOCK_ROUNDS", block)
+        booster = Booster(BoostSettings(max_depth=2, max_rounds=25, patience=3, learning_rate=0.5))
+        result, scored = booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
+        booster.release()
+        found.append((result, len(booster.trees), [round(r.margin, 9) for r in scored.orderBy("person_id").collect()]))
+    assert found[0] == found[1] and len(booster.trees) == booster.best_round + 3 < 25
