@@ -31,7 +31,7 @@ _NEVER = np.int32(2**31 - 1)
 _PLAIN = 1 << 21
 
 #: Bytes of text that are encoded at once. The arrays for them take some hundred times as much.
-ENCODE_BYTES = 1 << 18
+ENCODE_BYTES = 1 << 19
 
 BLANK = "▁"
 
