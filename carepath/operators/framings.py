@@ -27,6 +27,7 @@ from carepath.schemas import EMERGENCY, FEATURE_DOMAINS, INPATIENT, OUTPATIENT,
 
 WINDOW_DAYS = 180
 HORIZON_DAYS = 180
+NO_OUTCOME_DAYS = 1000
 
 VISIT_COLUMNS = ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date", "visit_end_date"]
 DEMOGRAPHICS = ["ethnicity_concept_id", "race_concept_id", "gender_concept_id", "race_concept_name"]
@@ -247,8 +248,13 @@ def lookback_features(visits: DataFrame, events: DataFrame | None, person: DataF
 
 def history_features(visits: DataFrame, events: DataFrame, person: DataFrame, concept: DataFrame,
                      death: DataFrame | None, horizon: int = HORIZON_DAYS,
-                     domains: list[Domain] = FEATURE_DOMAINS) -> DataFrame:
-    """One row per person over their whole history (persons without visits included, counts 0)."""
+                     domains: list[Domain] = FEATURE_DOMAINS, days_to_outcome: bool = False) -> DataFrame:
+    """One row per person over their whole history (persons without visits included, counts 0).
+
+    ``days_to_outcome`` adds the days from the latest visit and from each domain's latest event to
+    death, at most ``NO_OUTCOME_DAYS``, which also stands for no death. These columns give the label
+    away, so they serve comparisons only.
+    """
     agg = visit_aggregates(visits, ["person_id"], [F.max(F.year("visit_start_date")).alias("_last_year")])
     out = with_person(agg, person, concept, death, how="left")
     for c in VISIT_COUNTS + TYPE_COUNTS:
@@ -260,7 +266,13 @@ def history_features(visits: DataFrame, events: DataFrame, person: DataFrame, co
         out = out.withColumn("death_in_next_window", label)
         cols.append("death_in_next_window")
     cols += ["old", *TYPE_COUNTS]
-    spine = out.select(*cols)
+    spine = out.select(*cols, *(["latest_visit", "death_date"] if days_to_outcome else []))
     wide = wide_aggregates(events, ["person_id"], domains)
     joined = _attach_domains(spine, wide, ["person_id"], domains, None)
-    return joined.select(*cols, *_domain_columns(domains, False), *_set_columns(domains))
+    outcome = [_days_to_death(name).alias(f"days_to_outcome_{name}") for name in ["visit", *[d.name for d in domains]]]
+    return joined.select(*cols, *_domain_columns(domains, False), *(outcome if days_to_outcome else []), *_set_columns(domains))
+
+
+def _days_to_death(name: str) -> Column:
+    latest, longest = F.col(f"latest_{name}"), F.lit(NO_OUTCOME_DAYS)
+    return F.when(latest.isNotNull(), F.least(F.coalesce(F.datediff("death_date", latest), longest), longest))

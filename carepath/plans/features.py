@@ -181,9 +181,30 @@ def case_control_features(spark: SparkSession, data_dir: str, path: str | None =
     return _stored(spark, data_dir, "case_control_features", lookback(inp, visits=kept, allow=None), path)
 
 
-def history(inp: FeatureInputs, labelled: bool = True) -> DataFrame:
+def cases_and_sampled_survivors(visits: DataFrame, death: DataFrame, person: DataFrame, n: int = SURVIVOR_SAMPLE,
+                                seed: int = SAMPLE_SEED) -> DataFrame:
+    """The ids of all persons with a visit and a death record, and of ``n`` of those without one, in seeded order."""
+    visitors = visits.select("person_id").distinct().join(person.select("person_id"), "person_id", "left_semi")
+    dead = death.select("person_id").distinct()
+    survivors = visitors.join(dead, "person_id", "left_anti").withColumn("_k", seeded_key(seed, "person_id"))
+    return visitors.join(dead, "person_id", "left_semi").unionByName(smallest_by_key(survivors, "_k", "person_id", n).drop("_k"))
+
+
+def case_control_by_person(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Lookback features of all decedents and of a seeded sample of survivors, every code kept.
+
+    Unlike in ``case_control_features``, the sample is of persons, so survivors keep all their visits.
+    """
+    inp = FeatureInputs(spark, data_dir)
+    kept = broadcast_if_small(cases_and_sampled_survivors(inp.visits, inp.raw("death"), inp.raw("person")))
+    rows = lookback(inp, visits=inp.visits.join(kept, "person_id", "left_semi"), allow=None)
+    return _stored(spark, data_dir, "case_control_by_person", rows, path)
+
+
+def history(inp: FeatureInputs, labelled: bool = True, days_to_outcome: bool = False) -> DataFrame:
     death = inp.raw("death") if labelled else None
-    return framings.history_features(inp.visits, inp.events(inp.allow), inp.raw("person"), inp.raw("concept"), death)
+    return framings.history_features(inp.visits, inp.events(inp.allow), inp.raw("person"), inp.raw("concept"), death,
+                                     days_to_outcome=days_to_outcome)
 
 
 def history_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -191,6 +212,12 @@ def history_features(spark: SparkSession, data_dir: str, path: str | None = None
     return _stored(spark, data_dir, "history_features", history(FeatureInputs(spark, data_dir)), path)
 
 
+def history_features_days_to_outcome(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """``history_features`` with the days from the last visit and events to death, which tell the label: for comparisons only."""
+    rows = history(FeatureInputs(spark, data_dir), days_to_outcome=True)
+    return _stored(spark, data_dir, "history_features_days_to_outcome", rows, path)
+
+
 def history_scoring_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Whole-history features for scoring: one unlabelled row per person; death is not read."""
     return _stored(spark, data_dir, "history_scoring_features", history(FeatureInputs(spark, data_dir), labelled=False), path)
@@ -363,6 +390,11 @@ sv AS (SELECT * FROM vn WHERE person_id NOT IN (SELECT person_id FROM dec)
        LIMIT 30000),
 kv AS (SELECT * FROM vn WHERE person_id IN (SELECT person_id FROM dec) UNION ALL SELECT * FROM sv)""")
 
+CASE_CONTROL_BY_PERSON_SQL = _lookback_sql("kv", "TRUE", """,
+sp AS (SELECT DISTINCT person_id FROM vn WHERE person_id NOT IN (SELECT person_id FROM death)
+       ORDER BY ('0x' || substr(md5('42:' || person_id::VARCHAR), 1, 15))::BIGINT, person_id LIMIT 30000),
+kv AS (SELECT * FROM vn WHERE person_id IN (SELECT person_id FROM death UNION SELECT person_id FROM sp))""")
+
 
 def _history_sql(labelled: bool) -> str:
     drop = "days_since_latest_condition, days_since_latest_procedure, days_since_latest_drug_exposure, days_since_latest_observation"
@@ -392,6 +424,25 @@ SELECT * EXCLUDE ({drop}) FROM ({_wide_join("hspine", ["person_id"], "hagg")})""
 HISTORY_FEATURES_SQL = _history_sql(True)
 HISTORY_SCORING_FEATURES_SQL = _history_sql(False)
 
+_SETS = [f"{d.name}_{kind}" for d in FEATURE_DOMAINS for kind in ("concept_ids", "type_concept_ids")]
+
+_DAYS_TO_OUTCOME = """CASE WHEN {latest} IS NOT NULL THEN
+  CAST(least(coalesce(dd.death_date - {latest}, 1000), 1000) AS INTEGER) END AS days_to_outcome_{name}"""
+
+HISTORY_FEATURES_DAYS_TO_OUTCOME_SQL = f"""
+WITH {_CLEAN_INPUTS_SQL},
+h AS ({HISTORY_FEATURES_SQL}),
+seen AS (SELECT person_id, 'visit' AS domain, visit_start_date AS day FROM vn
+         UNION ALL SELECT person_id, domain, event_date FROM ev),
+latest AS (PIVOT seen ON domain IN ('visit', 'condition', 'procedure', 'drug_exposure', 'observation')
+           USING max(day) GROUP BY person_id)
+SELECT h.* EXCLUDE ({", ".join(_SETS)}),
+       {", ".join(_DAYS_TO_OUTCOME.format(latest=f"latest.{n}", name=n)
+                  for n in ("visit", "condition", "procedure", "drug_exposure", "observation"))},
+       {", ".join(f"h.{c}" for c in _SETS)}
+FROM h LEFT JOIN latest USING (person_id) LEFT JOIN dd USING (person_id)
+"""
+
 SCORING_FEATURES_SQL = (f"WITH {_CLEAN_INPUTS_SQL}, {_WINDOWED_SQL} SELECT * EXCLUDE (death_in_next_window) FROM ("
                         + _wide_join("wsum", ["person_id", "window_id"])
                         + ") QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY window_id DESC) = 1")

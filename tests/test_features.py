@@ -34,7 +34,8 @@ def test_feature_allow_list(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", ["lookback_features", "case_control_features", "history_features",
-                                  "history_scoring_features", "scoring_features", "event_window_assignment"])
+                                  "history_scoring_features", "scoring_features", "event_window_assignment",
+                                  "case_control_by_person", "history_features_days_to_outcome"])
 def test_feature_job_matches_sql(spark, folder, name):
     d = scale_dir(folder)
     assert_same_rows(getattr(fp, name)(spark, d), getattr(fp, name.upper() + "_SQL"), d)
