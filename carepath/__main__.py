@@ -2,7 +2,7 @@
 
     python -m carepath features train INPUT_FOLDER OUTPUT [--wide]
     python -m carepath features test INPUT_FOLDER OUTPUT [--wide]
-    python -m carepath model train INPUT_FOLDER MODEL
+    python -m carepath model train INPUT_FOLDER MODEL [--progress FOLDER]
     python -m carepath model test INPUT_FOLDER OUTPUT --model MODEL
 """
 
@@ -26,6 +26,7 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("output", help="matrix, model or predictions to write; an earlier one is replaced")
     parser.add_argument("--wide", action="store_true", help="write one 0/1 column per code seen instead of code lists")
     parser.add_argument("--model", help="saved model to score with")
+    parser.add_argument("--progress", help="folder for finished parts of a training; started with it again, a stopped run goes on")
     given = parser.parse_args(arguments)
     spark = SparkSession.builder.appName(f"carepath {given.job} {given.step}").getOrCreate()
     if given.job == "features":
@@ -35,7 +36,7 @@ def main(arguments: list[str] | None = None) -> None:
         else:
             make(spark, given.input, given.output)
     elif given.step == "train":
-        modeling.train_model(spark, given.input, BoostSettings(), given.output)
+        modeling.train_model(spark, given.input, BoostSettings(), given.output, given.progress)
     else:
         if not given.model:
             parser.error("scoring needs --model")

@@ -8,10 +8,9 @@ so plan for hours on many windows, or pass smaller ``settings`` for a trial.
 
 from __future__ import annotations
 
-import math
-import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from statistics import median
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
 from carepath.models.prepare import InputState, align_columns, assemble, fit_inputs, one_column_per_code
+from carepath.models.search import draw_candidates, leaderboard, run_trials
 from carepath.operators import metrics
 from carepath.operators.vocabulary import allow_list_dict, parse_allow_list
 from carepath.plans import cohorts
@@ -36,6 +36,8 @@ FOREST_TREES = 500
 FOREST_DEPTH = 30
 TOP_FEATURES = 210
 KEEP_IMPORTANCE = 0.001
+SELECTED_FEATURES = 200
+STEP_SCHEMA = "window_id int, fold int, rows bigint, positives bigint, train_auc double, valid_auc double, rounds int"
 
 
 # ---------------------------------------------------------------- training rows
@@ -65,32 +67,53 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, InputS
 # ---------------------------------------------------------------- shipped trainer and scorer
 
 
+def _stored_start(spark: SparkSession, data_dir: str, settings: BoostSettings, progress: str) -> tuple[DataFrame, Booster]:
+    """The training rows and the empty model of a run, written to its folder when that has none yet."""
+    if not path_exists(spark, f"{progress}/start/meta/_SUCCESS"):
+        rows, state, _ = training_rows(spark, data_dir)
+        rows.drop("margin").write.mode("overwrite").parquet(f"{progress}/rows")
+        Booster(settings, state=state).save(f"{progress}/start")
+    start = Booster.load(f"{progress}/start")
+    if start.settings != settings:
+        raise ValueError(f"{progress} belongs to a run with other settings: {start.settings}")
+    return spark.read.parquet(f"{progress}/rows"), start
+
+
 def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED,
-                model_path: str | None = None) -> tuple[DataFrame, Booster, str]:
+                model_path: str | None = None, progress: str | None = None) -> tuple[DataFrame, Booster, str]:
     """Grow one booster through every window (ascending) and fold 0, 1, 2, then save it.
 
     Per step the model grows on the two other folds of the window while watching fold f, with
     early stopping on fold f's ROC AUC. Windows without positives are tolerated (AUC is null).
+
+    The folder ``progress`` keeps the training rows and the model after every window. A run that
+    was stopped goes on behind its last finished window when it is started with the same folder,
+    and ends with the model that it would have had. Without a folder, each run has a new one.
     """
-    rows, state, _ = training_rows(spark, data_dir)
-    rows = rows.checkpoint()
-    booster = Booster(settings, state=state)
+    progress = progress or run_path(spark, "training_progress", data_dir)
+    rows, booster = _stored_start(spark, data_dir, settings, progress)
     windows = [r[0] for r in rows.select("window_id").distinct().orderBy("window_id").collect()]
-    log = []
-    for w in windows:
+    finished = [w for w in windows if path_exists(spark, f"{progress}/window-{w}/model/meta/_SUCCESS")]
+    if finished:
+        booster = Booster.load(f"{progress}/window-{finished[-1]}/model")
+    for w in windows[len(finished):]:
         # Only the window's rows take part: scored once by the model so far, then grown on.
-        cur = booster.add_margin(rows.where(F.col("window_id") == F.lit(w)).drop("margin"))
+        cur = booster.add_margin(rows.where(F.col("window_id") == F.lit(w)))
+        steps = []
         for f in range(3):
             result, cur = booster.grow(cur, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
-            log.append((w, f, result.valid_rows, result.valid_positives, result.train_auc, result.valid_auc,
-                        len(booster.trees)))
+            steps.append((w, f, result.valid_rows, result.valid_positives, result.train_auc, result.valid_auc, len(booster.trees)))
+        spark.createDataFrame(steps, STEP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{progress}/window-{w}/steps")
+        # The model is written last: with it, the window counts as finished.
+        booster.save(f"{progress}/window-{w}/model")
     booster.release()
     path = model_path or work_path(spark, "train_mortality_model", data_dir, "model")
     booster.save(path)
-    print(f"final train AUC {log[-1][4]} valid AUC {log[-1][5]} after {len(booster.trees)} trees" if log else "no rows")
-    out = spark.createDataFrame(log, "window_id int, fold int, rows bigint, positives bigint, train_auc double, "
-                                     "valid_auc double, rounds int")
-    return out, booster, path
+    steps = [f"{progress}/window-{w}/steps" for w in windows]
+    log = spark.read.schema(STEP_SCHEMA).parquet(*steps) if steps else spark.createDataFrame([], STEP_SCHEMA)
+    last = log.orderBy(F.col("window_id").desc(), F.col("fold").desc()).first()
+    print(f"final train AUC {last.train_auc} valid AUC {last.valid_auc} after {len(booster.trees)} trees" if last else "no rows")
+    return log, booster, path
 
 
 def train_mortality_model(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
@@ -282,18 +305,16 @@ def baseline_logistic_model(spark: SparkSession, data_dir: str, model_path: str
 # ---------------------------------------------------------------- selection and tuning
 
 
-def _forest_importance(spark: SparkSession, data_dir: str, bootstrap: bool) -> tuple[DataFrame, list[str]]:
-    matrix = fp.case_control_features(spark, data_dir)
-    state = fit_inputs(matrix)
+def forest_importance(matrix: DataFrame, state: InputState, bootstrap: bool, trees: int = FOREST_TREES) -> DataFrame:
+    """Importance of every model input for ``death_in_next_window``, from a random forest; without ``bootstrap``,
+    only the features drawn per split are random."""
     rows = assemble(matrix, state, keep=["death_in_next_window"]).withColumn(
         "label", F.col("death_in_next_window").cast("double"))
-    rf = RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, bootstrap=bootstrap,
+    rf = RandomForestClassifier(numTrees=trees, maxDepth=FOREST_DEPTH, bootstrap=bootstrap,
                                 featureSubsetStrategy="sqrt", seed=42)
-    model = rf.fit(rows)
-    names = state.feature_columns
-    imp = model.featureImportances.toArray()
-    data = [(names[i] if i < len(names) else f"feature_{i}", float(v)) for i, v in enumerate(imp)]
-    return spark.createDataFrame(data, "feature string, importance double"), names
+    # The vector has a place for a stand-in code when there are no codes, hence no strict zip.
+    found = zip(state.feature_columns, rf.fit(rows).featureImportances.toArray())
+    return matrix.sparkSession.createDataFrame([(n, float(v)) for n, v in found], "feature string, importance double")
 
 
 def ranked(importance: DataFrame) -> DataFrame:
@@ -303,7 +324,8 @@ def ranked(importance: DataFrame) -> DataFrame:
 
 
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    imp, _ = _forest_importance(spark, data_dir, bootstrap=False)
+    matrix = fp.case_control_features(spark, data_dir)
+    imp = forest_importance(matrix, fit_inputs(matrix), bootstrap=False)
     kept = imp.where(F.col("importance") > F.lit(KEEP_IMPORTANCE)).withColumn(
         "feature", F.regexp_replace("feature", "id_list_", ""))
     return ranked(kept).select("feature", "importance", "rank")
@@ -317,10 +339,41 @@ def feature_selection_by_importance(spark: SparkSession, data_dir: str, out_path
     return kept
 
 
+def most_important(importance: DataFrame, most: int = SELECTED_FEATURES) -> list[str]:
+    """The features with at least the median importance, at most ``most`` of them, the most important first."""
+    found = ranked(importance).orderBy("rank").collect()
+    middle = median(r.importance for r in found) if found else 0.0
+    return [r.feature for r in found if r.importance >= middle][:most]
+
+
+def selected_features(matrix: DataFrame, state: InputState, names: list[str]) -> DataFrame:
+    """The prepared values of some model inputs, one column each, with the person and the label."""
+    place = {name: i for i, name in enumerate(state.vocabulary)}
+    values = [(F.col("code_indicators")[place[n]] if n in place else F.col(n)).cast("double").alias(n) for n in names]
+    return align_columns(matrix, state).select("person_id", "death_in_next_window", *values)
+
+
+def selected_feature_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The case-control matrix reduced to its most important features, so that models train in reasonable time.
+
+    It is written with a header and one column per feature; the returned rows hold them as one map.
+    """
+    matrix = fp.case_control_features(spark, data_dir)
+    state = fit_inputs(matrix)
+    names = most_important(forest_importance(matrix, state, bootstrap=False))
+    run = run_path(spark, "selected_feature_matrix", data_dir)
+    selected_features(matrix, state, names).write.parquet(f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
+    write_matrix(rows, path or f"{run}/matrix")
+    features = F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*[F.col(n) for n in names]))
+    return rows.select("person_id", "death_in_next_window", features.cast("map<string,double>").alias("features"))
+
+
 def compare_feature_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features in one top-210 list but not the other: randomised trees against a bootstrap forest."""
-    et, _ = _forest_importance(spark, data_dir, bootstrap=False)
-    rf, _ = _forest_importance(spark, data_dir, bootstrap=True)
+    matrix = fp.case_control_features(spark, data_dir)
+    state = fit_inputs(matrix)
+    et, rf = (forest_importance(matrix, state, bootstrap) for bootstrap in (False, True))
     top_et = ranked(et).where(F.col("rank") <= TOP_FEATURES)
     top_rf = ranked(rf).where(F.col("rank") <= TOP_FEATURES)
     only_et = top_et.join(top_rf.select("feature"), "feature", "left_anti").select(
@@ -341,72 +394,66 @@ SEARCH_SPACE = {
 }
 
 
-def draw_candidates(space: dict, n: int, seed: int = 42) -> list[dict]:
-    """Seeded parameter sets from choice, integer, uniform and log-uniform ranges."""
-    rng = random.Random(seed)
-    out = []
-    for _ in range(n):
-        c = {}
-        for k, spec in space.items():
-            kind = spec[0]
-            if kind == "choice":
-                c[k] = rng.choice(spec[1])
-            elif kind == "int":
-                c[k] = rng.randint(spec[1], spec[2])
-            elif kind == "uniform":
-                c[k] = round(rng.uniform(spec[1], spec[2]), 4)
-            else:
-                c[k] = round(math.exp(rng.uniform(math.log(spec[1]), math.log(spec[2]))), 5)
-        out.append(c)
-    return out
+FOREST_SPACE = {
+    "numTrees": ("int", 50, 500),
+    "maxDepth": ("int", 2, 30),
+    "featureSubsetStrategy": ("choice", ["sqrt", "log2", "onethird"]),
+    "minInstancesPerNode": ("choice", [1, 2, 5, 10]),
+    "subsamplingRate": ("uniform", 0.3, 1.0),
+}
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target: float | None = None,
-                          space: dict | None = None) -> DataFrame:
+                          space: dict | None = None, log: str | None = None) -> DataFrame:
     """Seeded search over booster settings scored by 3-fold ROC AUC; ranked, best refit and saved.
 
-    The number of rounds is searched too, so every fit runs all rounds of its candidate.
+    The number of rounds is searched too, so every fit runs all rounds of its candidate. The search
+    ends early once a candidate's mean test score reaches ``target``. A search that was stopped
+    repeats no finished fit when it is started with the same ``log`` folder.
     """
     rows, state, _ = training_rows(spark, data_dir)
     base = rows.checkpoint()
-    cands = draw_candidates(space or SEARCH_SPACE, n)
-    varying = [k for k in (space or SEARCH_SPACE) if len({str(c[k]) for c in cands}) > 1]
-    results = []
-    for i, c in enumerate(cands):
-        settings = replace(SHIPPED, patience=10 ** 6, **c)
-        tr, te = [], []
-        for f in range(3):
-            b = Booster(settings)
-            res, _ = b.grow(base, F.col("fold") != F.lit(f), F.col("fold") == F.lit(f))
-            b.release()
-            tr.append(res.train_auc)
-            te.append(res.valid_auc)
-        results.append((i, {k: str(c[k]) for k in varying}, tr, te))
-        tes = [x for x in te if x is not None]
-        if target is not None and tes and sum(tes) / len(tes) >= target:
-            break
-
-    def stats(v):
-        v = [x for x in v if x is not None]
-        if not v:
-            return None, None
-        m = sum(v) / len(v)
-        return m, (sum((x - m) ** 2 for x in v) / len(v)) ** 0.5
-
-    table = [(i, p, *stats(tr), *stats(te)) for i, p, tr, te in results]
-    df = spark.createDataFrame(table, "candidate int, params map<string,string>, mean_train_auc double, "
-                                      "std_train_auc double, mean_test_auc double, std_test_auc double")
-    board = df.withColumn("rank", F.rank().over(Window.orderBy(F.col("mean_test_auc").desc_nulls_last())).cast("int"))
+    candidates = draw_candidates(space or SEARCH_SPACE, n)
+
+    def booster(candidate: dict) -> Booster:
+        return Booster(replace(SHIPPED, patience=10 ** 6, **candidate), state=state)
+
+    def fit(candidate: dict, fold: int) -> tuple[float | None, float | None]:
+        model = booster(candidate)
+        result, _ = model.grow(base, F.col("fold") != F.lit(fold), F.col("fold") == F.lit(fold))
+        model.release()
+        return result.train_auc, result.valid_auc
+
+    board = leaderboard(run_trials(spark, candidates, fit, log or run_path(spark, "search_trials", data_dir), target=target), candidates)
     best = board.orderBy("rank", "candidate").first()
     if best is not None:
-        settings = replace(SHIPPED, patience=10 ** 6, **cands[best["candidate"]])
-        b = Booster(settings, state=state)
-        b.grow(base, F.lit(True), F.lit(False))
-        b.release()
-        b.save(work_path(spark, "hyperparameter_search", data_dir, "best_model"))
+        model = booster(candidates[best["candidate"]])
+        model.grow(base, F.lit(True), F.lit(False))
+        model.release()
+        model.save(work_path(spark, "hyperparameter_search", data_dir, "best_model"))
     return board
 
 
+def forest_search_leaderboard(spark: SparkSession, data_dir: str, n: int = 8, space: dict | None = None,
+                              log: str | None = None) -> DataFrame:
+    """Seeded search over random-forest settings: mean and spread of their train and test ROC AUC over three folds.
+
+    ``log`` is as in ``hyperparameter_search``.
+    """
+    rows, _, _ = training_rows(spark, data_dir)
+    base = rows.select("fold", "label", "features").checkpoint()
+    candidates = draw_candidates(space or FOREST_SPACE, n)
+
+    def fit(candidate: dict, fold: int) -> tuple[float | None, float | None]:
+        in_fold = F.col("fold") == F.lit(fold)
+        forest = RandomForestClassifier(seed=42, **candidate).fit(base.where(~in_fold))
+        scored = forest.transform(base).select(in_fold.alias("held_out"), "label", vector_to_array("probability")[1].alias("score"))
+        found = {r.held_out: r.roc_auc for r in metrics.roc_auc(scored, by=["held_out"]).collect()}
+        return found.get(False), found.get(True)
+
+    return leaderboard(run_trials(spark, candidates, fit, log or run_path(spark, "forest_trials", data_dir)), candidates)
+
+
 def retrain_with_selected_features(spark: SparkSession, data_dir: str, settings: BoostSettings = SHIPPED) -> DataFrame:
     """Compare the current allow-list with one derived from importance ranking, on one person holdout."""
     inp = fp.FeatureInputs(spark, data_dir)

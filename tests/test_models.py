@@ -7,6 +7,7 @@ label that follows the first two.
 from __future__ import annotations
 
 import random
+import statistics
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
 from carepath.models.prepare import InputState, align_columns, fit_inputs, one_column_per_code
+from carepath.models.search import draw_candidates, leaderboard, run_trials
 from carepath.operators import metrics
 from carepath.operators.encoding import code_set_columns
 from carepath.plans import features, modeling
@@ -126,8 +128,8 @@ def test_class_weight_rounds_half_to_even():
 
 
 def test_search_draws_are_seeded_and_in_range():
-    a = modeling.draw_candidates(modeling.SEARCH_SPACE, 12, seed=3)
-    b = modeling.draw_candidates(modeling.SEARCH_SPACE, 12, seed=3)
+    a = draw_candidates(modeling.SEARCH_SPACE, 12, seed=3)
+    b = draw_candidates(modeling.SEARCH_SPACE, 12, seed=3)
     assert a == b
     for c in a:
         assert 50 <= c["max_rounds"] <= 100 and 1 <= c["max_depth"] <= 30
@@ -160,6 +162,100 @@ def test_train_save_score_and_reload(spark, tmp_path):
     assert all(0 <= s <= 1 for s in direct.values())
 
 
+def test_a_stopped_training_goes_on_to_the_same_model(spark, tmp_path, monkeypatch):
+    rows = _made_up_rows(spark, n=60).drop("split").selectExpr("*", "cast(person_id % 3 as int) fold", "cast(person_id / 30 as int) window_id")
+    monkeypatch.setattr(modeling, "training_rows", lambda *_: (rows, InputState([], [], ["a", "b", "noise"]), 1.0))
+    trial, progress, grow, calls = BoostSettings(max_rounds=1, patience=1, max_depth=2), str(tmp_path / "progress"), Booster.grow, []
+    log, booster, _ = modeling.train_model(spark, "made-up", trial, str(tmp_path / "whole"))
+
+    def counted(self, *given, **named):
+        calls.append(1)
+        if len(calls) == 5:
+            raise InterruptedError
+        return grow(self, *given, **named)
+
+    monkeypatch.setattr(Booster, "grow", counted)
+    with pytest.raises(InterruptedError):
+        modeling.train_model(spark, "made-up", trial, str(tmp_path / "resumed"), progress)
+    again, resumed, _ = modeling.train_model(spark, "made-up", trial, str(tmp_path / "resumed"), progress)
+    # The first window was finished before the stop in the second, so only the second was fitted.
+    assert len(calls) == 5 + 3
+    assert sorted(again.collect()) == sorted(log.collect()) and log.count() == 6
+
+    def shape(model):
+        return [t.toDebugString.split("\n", 1)[1] for t in model.trees]
+
+    assert shape(resumed) == shape(booster) and len(booster.trees) == 6
+    with pytest.raises(ValueError, match="other settings"):
+        modeling.train_model(spark, "made-up", BoostSettings(max_rounds=3), progress=progress)
+
+
+def test_a_restarted_search_repeats_no_finished_fit(spark, tmp_path):
+    candidates, done = [{"depth": 1, "rate": 0.5}, {"depth": 2, "rate": 0.5}, {"depth": 3, "rate": 0.5}], []
+
+    def fit(candidate, fold):
+        if candidate["depth"] == 3 and len(done) < 7:
+            raise InterruptedError
+        done.append((candidate["depth"], fold))
+        return 0.9, None if fold == 2 else candidate["depth"] % 2 * 0.25 + fold * 0.5
+
+    with pytest.raises(InterruptedError):
+        run_trials(spark, candidates, fit, str(tmp_path))
+    assert len(done) == 6
+    done.append("stopped")
+    board = leaderboard(run_trials(spark, candidates, fit, str(tmp_path)), candidates).orderBy("candidate").collect()
+    assert sorted(done[7:]) == [(3, 0), (3, 1), (3, 2)]
+    assert [(r.params, r.mean_test_auc, r.std_test_auc, r["rank"]) for r in board] == [
+        ({"depth": "1"}, 0.5, 0.25, 1), ({"depth": "2"}, 0.25, 0.25, 3), ({"depth": "3"}, 0.5, 0.25, 1)]
+    few = run_trials(spark, candidates, fit, str(tmp_path), target=0.5)
+    assert {r.candidate for r in few.collect()} == {0}
+
+
+def test_forest_search_ranks_every_candidate(spark):
+    space = {"numTrees": ("choice", [3]), "maxDepth": ("int", 1, 5), "featureSubsetStrategy": ("choice", ["sqrt", "onethird"])}
+    board = modeling.forest_search_leaderboard(spark, scale_dir("sf0.001"), n=3, space=space).collect()
+    assert [r.candidate for r in sorted(board)] == [0, 1, 2] and min(r["rank"] for r in board) == 1
+    assert all(0 <= r.mean_test_auc <= 1 and 0 <= r.std_test_auc <= 0.5 and r.mean_train_auc > 0.5 for r in board)
+    assert len({tuple(sorted(r.params)) for r in board}) == 1 and "numTrees" not in board[0].params
+
+
+@pytest.fixture(scope="module")
+def case_control(spark):
+    matrix = features.case_control_features(spark, scale_dir("sf0.001"))
+    state = fit_inputs(matrix)
+    return matrix, state, modeling.forest_importance(matrix, state, bootstrap=False, trees=10).cache()
+
+
+def test_importances_cover_every_input_and_sum_to_one(case_control):
+    _, state, importance = case_control
+    found = importance.collect()
+    assert [r.feature for r in found] == state.feature_columns
+    assert sum(r.importance for r in found) == pytest.approx(1) and min(r.importance for r in found) >= 0
+
+
+def test_selection_keeps_the_upper_half_and_its_values(spark, case_control):
+    matrix, state, importance = case_control
+    names = modeling.most_important(importance)
+    found = {r.feature: r.importance for r in importance.collect()}
+    order = sorted(found, key=lambda n: (-found[n], n))
+    assert names == [n for n in order if found[n] >= statistics.median(found.values())][:200]
+    assert modeling.most_important(importance, 3) == order[:3]
+    assert modeling.most_important(spark.createDataFrame([("b", 0.1), ("a", 0.1), ("c", 0.3), ("d", 0.0)], importance.schema)) == ["c", "a", "b"]
+    some = names[:20]
+    rows = {r.person_id: r for r in modeling.selected_features(matrix, state, some).collect()}
+    full = {r.person_id: r for r in one_column_per_code(align_columns(matrix, state), state).select("person_id", *some).collect()}
+    assert len(rows) == matrix.count() and not {"person_id", "death_in_next_window"} & set(names)
+    assert {p: list(r)[2:] for p, r in rows.items()} == {p: list(r)[1:] for p, r in full.items()}
+
+
+def test_baseline_reports_every_term_and_its_holdout(spark, tmp_path):
+    rows = modeling.baseline_logistic_model(spark, scale_dir("sf0.001"), str(tmp_path / "model")).collect()
+    terms = {"scaled_age", "gender_8532", *[f"race_{r}" for r in (8516, 8515, 8527, 8557, 8657)], "intercept"}
+    assert {r.term for r in rows} == terms and len(rows) == len(terms)
+    assert len({(r.test_roc_auc, r.test_average_precision) for r in rows}) == 1
+    assert 0 <= rows[0].test_roc_auc <= 1 and 0 <= rows[0].test_average_precision <= 1
+
+
 def test_alignment_restores_the_training_columns(spark):
     schema = "person_id long, race_concept_name string, old int, condition_concept_ids array<int>"
     empty = [f"array() as {c}" for c, _, _ in code_set_columns() if c != "condition_concept_ids"]
