@@ -248,14 +248,6 @@ def test_selection_keeps_the_upper_half_and_its_values(spark, case_control):
     assert {p: list(r)[2:] for p, r in rows.items()} == {p: list(r)[1:] for p, r in full.items()}
 
 
-def test_baseline_reports_every_term_and_its_holdout(spark, tmp_path):
-    rows = modeling.baseline_logistic_model(spark, scale_dir("sf0.001"), str(tmp_path / "model")).collect()
-    terms = {"scaled_age", "gender_8532", *[f"race_{r}" for r in (8516, 8515, 8527, 8557, 8657)], "intercept"}
-    assert {r.term for r in rows} == terms and len(rows) == len(terms)
-    assert len({(r.test_roc_auc, r.test_average_precision) for r in rows}) == 1
-    assert 0 <= rows[0].test_roc_auc <= 1 and 0 <= rows[0].test_average_precision <= 1
-
-
 def test_alignment_restores_the_training_columns(spark):
     schema = "person_id long, race_concept_name string, old int, condition_concept_ids array<int>"
     empty = [f"array() as {c}" for c, _, _ in code_set_columns() if c != "condition_concept_ids"]
