@@ -106,7 +106,6 @@ def train_model(spark: SparkSession, data_dir: str, settings: BoostSettings = SH
         spark.createDataFrame(steps, STEP_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{progress}/window-{w}/steps")
         # The model is written last: with it, the window counts as finished.
         booster.save(f"{progress}/window-{w}/model")
-    booster.release()
     path = model_path or work_path(spark, "train_mortality_model", data_dir, "model")
     booster.save(path)
     steps = [f"{progress}/window-{w}/steps" for w in windows]
@@ -203,7 +202,6 @@ def cross_validate(rows: DataFrame, settings: BoostSettings = SHIPPED) -> tuple[
     def fit(fold: int) -> Booster:
         booster = Booster(settings)
         booster.grow(base, F.col("fold") != F.lit(fold), F.col("fold") == F.lit(fold))
-        booster.release()
         return booster
 
     # Folds are independent fits of many small jobs, so they run side by side.
@@ -266,7 +264,6 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str, settings: BoostSet
     rows = _labelled(matrix, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
     booster = Booster(settings, state=state)
     booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
-    booster.release()
     scored = booster.predict(rows.where(F.col("split") == "test").drop("margin")).checkpoint()
     print(f"test ROC AUC {metrics.roc_auc(scored, 'score', 'label').first()['roc_auc']} after {booster.best_round} trees")
     return scored.select("person_id", F.col("label").cast("int").alias("death_in_next_window"), "score")
@@ -421,7 +418,6 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
     def fit(candidate: dict, fold: int) -> tuple[float | None, float | None]:
         model = booster(candidate)
         result, _ = model.grow(base, F.col("fold") != F.lit(fold), F.col("fold") == F.lit(fold))
-        model.release()
         return result.train_auc, result.valid_auc
 
     board = leaderboard(run_trials(spark, candidates, fit, log or run_path(spark, "search_trials", data_dir), target=target), candidates)
@@ -429,7 +425,6 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
     if best is not None:
         model = booster(candidates[best["candidate"]])
         model.grow(base, F.lit(True), F.lit(False))
-        model.release()
         model.save(work_path(spark, "hyperparameter_search", data_dir, "best_model"))
     return board
 
@@ -476,7 +471,6 @@ def retrain_with_selected_features(spark: SparkSession, data_dir: str, settings:
         watched = F.pmod(F.xxhash64("person_id"), F.lit(5)) == 0
         b = Booster(settings, state=state)
         b.grow(rows, (F.col("split") == "train") & ~watched, (F.col("split") == "train") & watched)
-        b.release()
         scored = b.predict(rows.where(F.col("split") == "test").drop("margin"))
         auc = metrics.roc_auc(scored, "score", "label").first()["roc_auc"]
         codes = sum(len(v) for v in allow.values())

@@ -9,9 +9,12 @@ from __future__ import annotations
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
 from carepath.models.prepare import InputState, align_columns, fit_inputs, one_column_per_code
@@ -183,7 +186,7 @@ def test_a_stopped_training_goes_on_to_the_same_model(spark, tmp_path, monkeypat
     assert sorted(again.collect()) == sorted(log.collect()) and log.count() == 6
 
     def shape(model):
-        return [t.toDebugString.split("\n", 1)[1] for t in model.trees]
+        return [str(t.tolist()) for t in model.trees]
 
     assert shape(resumed) == shape(booster) and len(booster.trees) == 6
     with pytest.raises(ValueError, match="other settings"):
@@ -261,6 +264,41 @@ def test_alignment_restores_the_training_columns(spark):
     assert state.vocabulary == sorted(state.vocabulary) and one_column_per_code(aligned, state).columns[3:] == state.vocabulary
 
 
+def test_trees_equal_an_exhaustive_search(spark, monkeypatch):
+    # Values made up for the test: few distinct ones, so every cut is tried, with zeros and a constant column.
+    rng = np.random.default_rng(5)
+    values = np.column_stack([rng.integers(0, 6, 300), rng.integers(0, 2, 300) * 7.5, np.full(300, 3.0), rng.integers(-4, 5, 300) / 2])
+    label = (values[:, 0] + values[:, 3] + rng.normal(0, 1, 300) > 3).astype(float)
+    data = [(Vectors.sparse(4, {i: v for i, v in enumerate(row) if v}) if n % 2 else Vectors.dense(row), float(y), 1.0 + n % 3, 0.0)
+            for n, (row, y) in enumerate(zip(values.tolist(), label, strict=True))]
+    rows = spark.createDataFrame(data, StructType([StructField("features", VectorUDT()), *(StructField(c, DoubleType()) for c in ("label", "weight", "margin"))]))
+    weight = np.array([d[2] for d in data])
+    g, h, settings = weight * (0.5 - label), weight * 0.25, BoostSettings(max_depth=4, column_share=1.0, max_rounds=1)
+
+    def best(rows_in, depth):
+        total = g[rows_in].sum(), h[rows_in].sum()
+        found = (1e-9, None, None)
+        for column in range(4) if depth < settings.max_depth else ():
+            for cut in np.unique(np.append(values[:, column], 0.0))[:-1]:
+                left = rows_in[values[rows_in, column] <= cut]
+                right = np.setdiff1d(rows_in, left)
+                if len(left) and len(right) and min(h[left].sum(), h[right].sum()) >= 1:
+                    gain = sum(g[part].sum() ** 2 / (h[part].sum() + 1) for part in (left, right)) - total[0] ** 2 / (total[1] + 1)
+                    found = max(found, (gain, left, right), key=lambda f: round(f[0], 9))
+        gain, left, right = found
+        return [(len(rows_in), round(-total[0] / (total[1] + 1), 9))] if left is None else [
+            (len(rows_in), round(gain, 6)), *best(left, depth + 1), *best(right, depth + 1)]
+
+    expected = best(np.arange(300), 0)
+    # Grown by one task, below some shared levels, and by shared levels down to the smallest nodes.
+    for cells in (4_000_000, 400, 40):
+        monkeypatch.setattr("carepath.models.trees.SUBTREE_CELLS", cells)
+        booster = Booster(settings)
+        booster.grow(rows, F.lit(True), F.lit(False))
+        assert [(n["cover"], round(n["gain"], 6) if n["left"] > 0 else round(n["value"], 9)) for n in booster.trees[0]] == expected
+    assert len(expected) > 9
+
+
 def test_blocks_of_rounds_stop_where_single_rounds_do(spark, monkeypatch):
     rows = _made_up_rows(spark).checkpoint()
     found = []
@@ -268,6 +306,5 @@ def test_blocks_of_rounds_stop_where_single_rounds_do(spark, monkeypatch):
         monkeypatch.setattr("carepath.models.boosting.BLOCK_ROUNDS", block)
         booster = Booster(BoostSettings(max_depth=2, max_rounds=25, patience=3, learning_rate=0.5))
         result, scored = booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
-        booster.release()
         found.append((result, len(booster.trees), [round(r.margin, 9) for r in scored.orderBy("person_id").collect()]))
     assert found[0] == found[1] and len(booster.trees) == booster.best_round + 3 < 25
