@@ -1,9 +1,9 @@
 """Model jobs: the shipped continued-boosting trainer and scorer, evaluations, selection and tuning.
 
-Every fit is an MLlib job over the whole training matrix. Boosted models train with the shipped
-trainer's budget, the defaults of ``BoostSettings``: up to 500 rounds a fit or step, stopping after
-100 without a better held-out ROC AUC, and trees up to 15 deep. Each round takes several Spark jobs,
-so plan for hours on many windows, or pass smaller ``settings`` for a trial.
+Boosted models train with the shipped trainer's budget, the defaults of ``BoostSettings``: up to 500
+rounds a fit or step, stopping after 100 without a better held-out ROC AUC, and trees up to 15 deep.
+Each round takes at least one Spark job. A single fit takes minutes; the trainer that goes on through
+every window makes at least 100 rounds for each window and fold, so pass smaller ``settings`` for a trial.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ STEP_SCHEMA = "window_id int, fold int, rows bigint, positives bigint, train_auc
 # ---------------------------------------------------------------- training rows
 
 
-def _labelled(matrix: DataFrame, state: InputState, weight: float, keep: list[str]) -> DataFrame:
+def labelled_rows(matrix: DataFrame, state: InputState, weight: float, keep: list[str]) -> DataFrame:
+    """A labelled matrix as model rows: vector, label, class weight and a zero margin, with the ``keep`` columns."""
     rows = assemble(matrix, state, keep=[*keep, "death_in_next_window"])
     label = F.col("death_in_next_window").cast("double")
     return (rows.withColumn("label", label)
@@ -61,7 +62,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, InputS
     state = fit_inputs(matrix)
     bal = matrix.agg(F.count(F.lit(1)).alias("n"), F.sum("death_in_next_window").alias("p")).first()
     weight = class_weight(bal["n"], bal["p"] or 0)
-    return _labelled(matrix, state, weight, ["person_id", "window_id", "fold"]), state, weight
+    return labelled_rows(matrix, state, weight, ["person_id", "window_id", "fold"]), state, weight
 
 
 # ---------------------------------------------------------------- shipped trainer and scorer
@@ -261,7 +262,7 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str, settings: BoostSet
     state = fit_inputs(matrix)
     bal = matrix.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n"),
                                                       F.sum("death_in_next_window").alias("p")).first()
-    rows = _labelled(matrix, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
+    rows = labelled_rows(matrix, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
     booster = Booster(settings, state=state)
     booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
     scored = booster.predict(rows.where(F.col("split") == "test").drop("margin")).checkpoint()
@@ -424,7 +425,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n: int = 8, target
     best = board.orderBy("rank", "candidate").first()
     if best is not None:
         model = booster(candidates[best["candidate"]])
-        model.grow(base, F.lit(True), F.lit(False))
+        model.add_rounds(base, candidates[best["candidate"]]["max_rounds"])
         model.save(work_path(spark, "hyperparameter_search", data_dir, "best_model"))
     return board
 
@@ -466,7 +467,7 @@ def retrain_with_selected_features(spark: SparkSession, data_dir: str, settings:
         state = fit_inputs(m)
         bal = m.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n"),
                                                      F.sum("death_in_next_window").alias("p")).first()
-        rows = _labelled(m, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
+        rows = labelled_rows(m, state, class_weight(bal["n"], bal["p"] or 0), ["person_id", "split"]).checkpoint()
         # A fifth of the training persons decides when to stop; the test persons are only scored.
         watched = F.pmod(F.xxhash64("person_id"), F.lit(5)) == 0
         b = Booster(settings, state=state)
