@@ -1,7 +1,8 @@
 """Exact search for the vectors with the largest inner products, by pairs of cover trees.
 
-Queries and candidates are cut into blocks of bounded size. For each pair of blocks a task builds a
-cover tree over either side and walks both together. A pair of tree nodes cannot hold a product above
+Candidates are cut into blocks of bounded size, as few as keep all cores busy. The task of a block
+builds cover trees over it once. Then all queries stream past, in groups with a tree of their own that
+is walked together with each of the block's trees. A pair of tree nodes cannot hold a product above
 
     q.c + |q| r + |c| s + r s
 
@@ -19,7 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a block of candidates and of queries, and in a tree node that is not divided.
+#: Numbers in a block of candidates, at most and (unless there are fewer) at least. Every query is sent to each block.
+MOST_NUMBERS = 4_000_000
+FEWEST_NUMBERS = 250_000
+#: Vectors in a tree of candidates and of queries, and in a tree node that is not divided.
 CANDIDATE_BLOCK = 4096
 QUERY_BLOCK = 512
 LEAF = 64
@@ -47,7 +51,8 @@ def cover_tree(points: np.ndarray, members: np.ndarray | None = None, centre: np
     if len(members) <= LEAF or node.radius == 0:
         return node
     loose: list[np.ndarray] = []
-    while len(members):
+    # Where so many balls were nearly empty, the vectors left are too far apart to be worth more of them.
+    while len(members) and len(loose) < LEAF:
         near = np.linalg.norm(points[members] - points[members[0]], axis=1) <= node.radius / 2
         group = members[near]
         if len(group) > LEAF // 4:
@@ -55,7 +60,7 @@ def cover_tree(points: np.ndarray, members: np.ndarray | None = None, centre: np
         else:
             loose.append(group)
         members = members[~near]
-    rest = np.concatenate(loose) if loose else members
+    rest = np.concatenate([*loose, members])
     for start in range(0, len(rest), LEAF):
         part = rest[start : start + LEAF]
         middle = points[part].mean(axis=0)
@@ -64,22 +69,27 @@ def cover_tree(points: np.ndarray, members: np.ndarray | None = None, centre: np
 
 
 def best_products(
-    queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, held: list[tuple[np.ndarray, np.ndarray, Node]], k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """(scores, ids) of the ``k`` largest products per query, ties to the smaller id, never its own id.
 
-    Values are whole numbers held as doubles, exact up to 2**53. Missing places score -inf.
+    ``held`` lists the candidates as points, ids and the points' cover tree. Values are whole numbers
+    held as doubles, exact up to 2**53. Missing places score -inf.
     """
     scores = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
-    def score(q: Node, c: Node) -> None:
-        new = queries[q.members] @ points[c.members].T
-        new[query_ids[q.members][:, None] == ids[c.members][None, :]] = -np.inf
-        new = np.concatenate([scores[q.members], new], axis=1)
-        names = np.concatenate([found[q.members], np.broadcast_to(ids[c.members], (len(q.members), len(c.members)))], axis=1)
-        order = np.lexsort((names, -new), axis=1)[:, :k]
-        scores[q.members], found[q.members] = np.take_along_axis(new, order, 1), np.take_along_axis(names, order, 1)
+    def score(q: Node, members: np.ndarray) -> None:
+        new = queries[q.members] @ points[members].T
+        new[query_ids[q.members][:, None] == ids[members][None, :]] = -np.inf
+        # Few queries find a better one in a node once they have seen some.
+        better = new.max(axis=1) >= scores[q.members, -1]
+        rows, new = q.members[better], new[better]
+        if len(rows):
+            new = np.concatenate([scores[rows], new], axis=1)
+            names = np.concatenate([found[rows], np.broadcast_to(ids[members], (len(rows), len(members)))], axis=1)
+            order = np.lexsort((names, -new), axis=1)[:, :k]
+            scores[rows], found[rows] = np.take_along_axis(new, order, 1), np.take_along_axis(names, order, 1)
 
     def bounds(q: Node, nodes: list[Node]) -> np.ndarray:
         centres, radii = np.stack([n.centre for n in nodes]), np.array([n.radius for n in nodes])
@@ -99,25 +109,44 @@ def best_products(
                     break
                 visit(q, c.children[i])
         else:
-            score(q, c)
+            score(q, c.members)
 
-    visit(cover_tree(queries), cover_tree(points))
+    asked = cover_tree(queries)
+    for points, ids, tree in held:
+        visit(asked, tree)
     return scores, found
 
 
-def _search(k: int):
-    def matrix(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        ids = rows.values.field("vec_id").to_numpy()
-        return rows.values.field("vector").flatten().to_numpy().astype(float).reshape(len(ids), -1), ids
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], bool, np.ndarray, np.ndarray]]:
+    """The stretches of a batch with one block and one role: (block, are they queries, points, ids)."""
+    length, block, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "block", "asks"))
+    ends = np.flatnonzero((np.diff(length) != 0) | (np.diff(block) != 0) | (np.diff(asks.astype(int)) != 0)) + 1
+    for first, last in zip([0, *ends], [*ends, len(block)], strict=True):
+        rows = batch.slice(first, last - first)
+        points = rows.column("vector").flatten().to_numpy().astype(float).reshape(len(rows), -1)
+        yield (length[first], block[first]), bool(asks[first]), points, rows.column("vec_id").to_numpy()
+
 
+def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for queries, candidates in zip(batch.column("queries"), batch.column("candidates"), strict=True):
-                (q, q_ids), (c, c_ids) = matrix(queries), matrix(candidates)
-                scores, found = best_products(q, q_ids, c, c_ids, k)
+        here, waiting, held = None, [], []
+        for block, asks, points, ids in (r for batch in batches if len(batch) for r in _runs(batch)):
+            if block != here:
+                here, waiting, held = block, [], []
+            if not asks:
+                waiting.append((points, ids))
+                continue
+            if waiting:
+                # The first queries of a block come after all of its candidates.
+                all_points, all_ids = (np.concatenate(parts) for parts in zip(*waiting, strict=True))
+                cuts = [slice(i, i + CANDIDATE_BLOCK) for i in range(0, len(all_ids), CANDIDATE_BLOCK)]
+                waiting, held = [], [(all_points[c], all_ids[c], cover_tree(all_points[c])) for c in cuts]
+            for i in range(0, len(ids), QUERY_BLOCK):
+                some = ids[i : i + QUERY_BLOCK]
+                scores, found = best_products(points[i : i + QUERY_BLOCK], some, held, k)
                 real = np.isfinite(scores)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(q_ids, real.sum(axis=1))), pa.array(found[real]), pa.array(scores[real].astype(np.int64))],
+                    [pa.array(np.repeat(some, real.sum(axis=1))), pa.array(found[real]), pa.array(scores[real].astype(np.int64))],
                     ["query_id", "vec_id", "score"])
 
     return run
@@ -131,19 +160,21 @@ def nearest_by_product(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Null and empty vectors and those with a null take no part. Other columns are ignored.
     """
 
-    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+    def usable(rows: DataFrame) -> DataFrame:
         clean = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), F.size("vector").alias("length"))
-        clean = clean.filter((F.col("length") > 0) & ~F.exists("vector", F.isnull))
-        count = -(-rows.count() // size) or 1
-        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int").alias(f"{name}_block")
-        return clean.groupBy("length", block).agg(F.collect_list(F.struct("vec_id", "vector")).alias(name))
-
-    asked, held = blocks(queries, QUERY_BLOCK, "queries"), blocks(vectors, CANDIDATE_BLOCK, "candidates")
-    count = -(-vectors.count() // CANDIDATE_BLOCK) or 1
-    # Every block of queries visits every block of candidates.
-    visits = asked.withColumn("candidates_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    pairs = visits.join(held, ["length", "candidates_block"]).select("queries", "candidates")
-    best = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
+        return clean.filter((F.col("length") > 0) & ~F.exists("vector", F.isnull))
+
+    held = usable(vectors)
+    numbers = held.agg(F.sum("length")).first()[0] or 0
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    count = 1 + max(numbers // MOST_NUMBERS, min(numbers // FEWEST_NUMBERS, 4 * cores))
+    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int")
+    # Every query visits every block of candidates.
+    rows = held.select("length", block.alias("block"), F.lit(False).alias("asks"), "vec_id", "vector").unionByName(
+        usable(queries).select("length", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"), F.lit(True).alias("asks"),
+                               "vec_id", "vector"))
+    met = rows.repartition("length", "block").sortWithinPartitions("length", "block", "asks")
+    best = met.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

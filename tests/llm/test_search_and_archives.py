@@ -43,6 +43,17 @@ def test_neighbours_with_ties_and_odd_vectors(spark, monkeypatch):
     assert vector_search.nearest_by_product(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_broadcasts_no_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 10)
+    monkeypatch.setattr(vector_search, "FEWEST_NUMBERS", 40, raising=False)
+    vectors = {i: np.array([i % 7, i % 11]) for i in range(200)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, vector array<long>")
+    found = vector_search.nearest_by_product(table, table.filter("vec_id % 50 = 0"), k=3)
+    assert {tuple(r) for r in found.collect()} == brute_neighbours(vectors, [0, 50, 100, 150], 3)
+    # One copy of the queries for each block of candidates is too much for one process.
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def records(rows: list[tuple[int, str | None]], min_bytes: int = 0) -> dict[int, tuple]:
     groups = defaultdict(list)
     for page_id, html in rows:
