@@ -16,6 +16,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from carepath.models import trees
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
 from carepath.models.prepare import InputState, align_columns, fit_inputs, one_column_per_code
 from carepath.models.search import draw_candidates, leaderboard, run_trials
@@ -308,3 +309,19 @@ def test_blocks_of_rounds_stop_where_single_rounds_do(spark, monkeypatch):
         result, scored = booster.grow(rows, F.col("split") == "train", F.col("split") == "test")
         found.append((result, len(booster.trees), [round(r.margin, 9) for r in scored.orderBy("person_id").collect()]))
     assert found[0] == found[1] and len(booster.trees) == booster.best_round + 3 < 25
+
+
+def test_sums_of_stored_cells_are_those_of_all_cells(spark):
+    rng = np.random.default_rng(5)
+    values = np.where(rng.random((60, 4)) < 0.7, 0.0, rng.integers(-2, 3, (60, 4)))
+    bins = trees.Bins([np.array([-1.5, -0.5, 0.5, 1.5])] * 4)
+    slots, at, g, h = bins.slots(values), rng.integers(-1, 3, 60), rng.integers(-8, 8, 60) / 4, np.full(60, 0.25)
+    found = trees._sums(trees.stored_cells(slots, bins), at, g, h, 3, bins)
+    expected = np.zeros((3, 3, len(bins)))
+    for i, j in np.ndindex(slots.shape):
+        if at[i] >= 0:
+            expected[at[i], :, slots[i, j]] += (1, g[i], h[i])
+    assert (found == expected).all()
+    rows = spark.createDataFrame([(Vectors.dense(v), 1.0, 1.0, 0.0) for v in values], "features vector, label double, weight double, margin double")
+    # Rows that come from one file still go to all cores.
+    assert trees.binned_blocks(rows.coalesce(1), bins, 6).getNumPartitions() == 6
