@@ -325,3 +325,22 @@ def test_sums_of_stored_cells_are_those_of_all_cells(spark):
     rows = spark.createDataFrame([(Vectors.dense(v), 1.0, 1.0, 0.0) for v in values], "features vector, label double, weight double, margin double")
     # Rows that come from one file still go to all cores.
     assert trees.binned_blocks(rows.coalesce(1), bins, 6).getNumPartitions() == 6
+
+
+def test_logistic_fits_see_equal_persons_once(spark, monkeypatch, tmp_path):
+    seen = []
+
+    class Watched(modeling.CrossValidator):
+        def fit(self, rows):
+            seen.append(rows.agg(F.count("*"), F.sum("weight")).first())
+            return super().fit(rows)
+
+    # Made-up persons of two ages, half of the older ones dead.
+    people = spark.range(400).select(
+        F.col("id").alias("person_id"), (F.col("id") % 4 == 3).cast("int").alias("death"), (F.col("id") % 2).cast("double").alias("scaled_age"),
+        *[F.lit(i % 2).alias(c) for i, c in enumerate(("gender_8532", "race_8516", "race_8515", "race_8527", "race_8557", "race_8657"))])
+    monkeypatch.setattr(modeling.cohorts, "baseline_cohort_features", lambda *_: people)
+    monkeypatch.setattr(modeling, "CrossValidator", Watched)
+    rows = {r.term: r for r in modeling.baseline_logistic_model(spark, "none", str(tmp_path / "model")).collect()}
+    assert len(rows) == 8 and rows["scaled_age"].coefficient > 0 and rows["scaled_age"].test_roc_auc > 0.8
+    assert [tuple(s) for s in seen] == [(9, 320.0)]
