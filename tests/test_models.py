@@ -322,7 +322,8 @@ def test_sums_of_stored_cells_are_those_of_all_cells(spark):
         if at[i] >= 0:
             expected[at[i], :, slots[i, j]] += (1, g[i], h[i])
     assert (found == expected).all()
-    rows = spark.createDataFrame([(Vectors.dense(v), 1.0, 1.0, 0.0) for v in values], "features vector, label double, weight double, margin double")
+    schema = StructType([StructField("features", VectorUDT()), *[StructField(c, DoubleType()) for c in ("label", "weight", "margin")]])
+    rows = spark.createDataFrame([(Vectors.dense(v), 1.0, 1.0, 0.0) for v in values], schema)
     # Rows that come from one file still go to all cores.
     assert trees.binned_blocks(rows.coalesce(1), bins, 6).getNumPartitions() == 6
 
