@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from carepath.models import trees
 from carepath.models.boosting import BoostSettings, Booster, class_weight, feature_importance, node_table
+from carepath.models.forest import impurity_decrease
 from carepath.models.prepare import InputState, align_columns, fit_inputs, one_column_per_code
 from carepath.models.search import draw_candidates, leaderboard, run_trials
 from carepath.operators import metrics
@@ -316,7 +317,7 @@ def test_sums_of_stored_cells_are_those_of_all_cells(spark):
     values = np.where(rng.random((60, 4)) < 0.7, 0.0, rng.integers(-2, 3, (60, 4)))
     bins = trees.Bins([np.array([-1.5, -0.5, 0.5, 1.5])] * 4)
     slots, at, g, h = bins.slots(values), rng.integers(-1, 3, 60), rng.integers(-8, 8, 60) / 4, np.full(60, 0.25)
-    found = trees._sums(trees.stored_cells(slots, bins), at, g, h, 3, bins)
+    found = trees._sums(trees.stored_cells(slots, bins), at, [None, g, h], 3, bins).transpose(2, 0, 1)
     expected = np.zeros((3, 3, len(bins)))
     for i, j in np.ndindex(slots.shape):
         if at[i] >= 0:
@@ -328,6 +329,28 @@ def test_sums_of_stored_cells_are_those_of_all_cells(spark):
     assert trees.binned_blocks(rows.coalesce(1), bins, 6).getNumPartitions() == 6
 
 
+def test_splits_by_all_drawn_columns_are_the_best_ones():
+    rng = np.random.default_rng(3)
+    values = np.where(rng.random((400, 6)) < 0.6, 0.0, rng.integers(-2, 3, (400, 6)))
+    bins = trees.Bins([np.array([-1.5, -0.5, 0.5, 1.5])] * 5 + [np.empty(0)])
+    stored, label = trees.stored_cells(bins.slots(values), bins), (values[:, 0] + values[:, 1] + rng.normal(0, 1, 400) > 0.5).astype(float)
+    one, drawn = (trees._subtree(stored, -label, np.ones(400), np.arange(6), bins, trees.TreeRule(8, l2=0.0, node_columns=most, by_class=most > 0), 0)
+                  for most in (0, 6))
+    assert len(one) > 50 and (one[["feature", "slot", "gain", "cover", "value"]] == drawn[["feature", "slot", "gain", "cover", "value"]]).all()
+
+
+@pytest.mark.parametrize("cells", [1_000_000, 800])
+def test_forests_find_what_decides_the_label(spark, monkeypatch, cells):
+    # Trees are grown by one task each, or by all tasks together when they have too many cells for one.
+    monkeypatch.setattr("carepath.models.forest.SUBTREE_CELLS", cells)
+    monkeypatch.setattr("carepath.models.trees.SUBTREE_CELLS", cells)
+    rows = _made_up_rows(spark, 300).checkpoint()
+    for bootstrap in (False, True):
+        a, b, noise = impurity_decrease(rows, 3, 3, bootstrap)
+        assert a > b > noise >= 0 and a + b + noise == pytest.approx(1)
+        assert (impurity_decrease(rows, 3, 3, bootstrap) == [a, b, noise]).all()
+
+
 def test_logistic_fits_see_equal_persons_once(spark, monkeypatch, tmp_path):
     seen = []
 
