@@ -312,6 +312,18 @@ def test_blocks_of_rounds_stop_where_single_rounds_do(spark, monkeypatch):
     assert found[0] == found[1] and len(booster.trees) == booster.best_round + 3 < 25
 
 
+def test_cells_by_column_lead_rows_to_the_same_leaves():
+    rng = np.random.default_rng(8)
+    values = np.where(rng.random((500, 6)) < [0.2, 0.5, 0.97, 0.98, 0.95, 0.0], 0.0, rng.integers(-2, 3, (500, 6)))
+    bins = trees.Bins([np.array([-1.5, -0.5, 0.5, 1.5])] * 6)
+    slots, label = bins.slots(values), (values.sum(axis=1) + rng.normal(0, 1, 500) > 0).astype(float)
+    stored = trees.stored_cells(slots, bins)
+    tree = trees.tree_in_place(stored, -label, np.ones(500), np.arange(6), bins, trees.TreeRule(9, l2=0.0))
+    ends = trees.leaves(tree, slots, "slot")
+    assert set(tree["feature"]) == {-1, *range(6)} and (trees.ByColumn(stored, bins).leaves(tree) == ends).all()
+    assert (np.bincount(ends, minlength=len(tree))[tree["left"] < 0] == tree["cover"][tree["left"] < 0]).all()
+
+
 def test_sums_of_stored_cells_are_those_of_all_cells(spark):
     rng = np.random.default_rng(5)
     values = np.where(rng.random((60, 4)) < 0.7, 0.0, rng.integers(-2, 3, (60, 4)))
