@@ -312,6 +312,23 @@ def test_blocks_of_rounds_stop_where_single_rounds_do(spark, monkeypatch):
     assert found[0] == found[1] and len(booster.trees) == booster.best_round + 3 < 25
 
 
+@pytest.mark.parametrize("share", [1.0, 0.6])
+def test_rounds_over_few_rows_share_a_job(spark, monkeypatch, share):
+    rows = _made_up_rows(spark, 300).checkpoint()
+    grown, jobs = [], []
+    for cells in (1_000_000, 500):
+        monkeypatch.setattr("carepath.models.trees.SUBTREE_CELLS", cells)
+        booster = Booster(BoostSettings(max_depth=2, row_share=share))
+        group = f"rounds-{share}-{cells}"
+        spark.sparkContext.setJobGroup(group, group)
+        booster.add_rounds(rows, 12)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        grown.append([tree[["feature", "slot", "left", "right", "cover"]].tolist() for tree in booster.trees])
+    assert len(grown[0]) == 12 and jobs[0] < 12 < jobs[1]
+    # Rows are drawn by block, and blocks are dealt anew when all tasks take part.
+    assert share < 1 or grown[0] == grown[1]
+
+
 def test_cells_by_column_lead_rows_to_the_same_leaves():
     rng = np.random.default_rng(8)
     values = np.where(rng.random((500, 6)) < [0.2, 0.5, 0.97, 0.98, 0.95, 0.0], 0.0, rng.integers(-2, 3, (500, 6)))
