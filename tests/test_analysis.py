@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from carepath.operators import profiling
@@ -26,6 +27,23 @@ def test_survival_and_code_pairs_match_their_sql(spark, folder):
     assert_same_rows(analysis.code_cooccurrence(spark, path), analysis.CODE_COOCCURRENCE_SQL, path)
 
 
+def test_pairs_are_counted_once_a_person_however_they_are_cut(monkeypatch):
+    draw = np.random.default_rng(3)
+    person, day, code = np.sort(draw.integers(0, 6, 300)), draw.integers(-900, 900, 300), draw.integers(0, 9, 300)
+    rows = list(zip(person.tolist(), day.tolist(), code.tolist(), strict=True))
+    near = {(p, min(a, b), max(a, b)) for p, d, a in rows for q, e, b in rows if p == q and abs(d - e) <= 20}
+    held = defaultdict(list)
+    for p, d, c in rows:
+        held[p, d // 21, c].append(d)
+    cells = np.array([(*key, min(days), max(days)) for key, days in held.items()]).T
+    for most in (5, 100, 10**6):
+        monkeypatch.setattr(analysis, "PAIRS_AT_ONCE", most)
+        found = Counter()
+        for one, other, persons in analysis._persons_by_pair(*cells, 20):
+            found.update(dict(zip(zip(one.tolist(), other.tolist(), strict=True), persons.tolist(), strict=True)))
+        assert found == Counter((a, b) for _, a, b in near)
+
+
 def test_vocabulary_reads_any_separator_and_order(spark, tmp_path):
     folder = scale_dir("odd")
     for (name, ending), sep in zip(zip(analysis.VOCABULARY_FILES, ("csv", "tsv", "txt", "tsv")), (",", "\t", ",", "\t")):
