@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.operators.chains import chain_roots
-from carepath.operators.events import exact_row_key
 from carepath.operators.integrity import references_of
-from carepath.operators.joins import broadcast_if_small
+from carepath.operators.joins import BROADCAST_MAX_BYTES, broadcast_if_small, value_bytes
 from carepath.schemas import CLINICAL_TABLES, PRIMARY_KEYS, USEFUL_COLUMNS
 from carepath.session import Scratch, work_path
 from carepath.sources.sinks import materialize_table
 from carepath.sources.tables import ClinicalTables, conform
 
 
+def distinct_rows(table: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row once. Few rows share their hash with another; only those move to be compared whole."""
+    marked = table.withColumn("_hash", F.xxhash64(*table.columns))
+    shared = scratch.store(marked.groupBy("_hash").agg(F.count("*").alias("_n")).filter("_n > 1").select("_hash"))
+    if value_bytes(shared) > BROADCAST_MAX_BYTES:
+        return table.distinct()
+    shared = F.broadcast(shared)
+    return marked.join(shared, "_hash", "left_anti").union(marked.join(shared, "_hash", "left_semi").distinct()).drop("_hash")
+
+
 def _key_breakers(rows: DataFrame, key: str) -> DataFrame:
     """(_row, constraint) of the rows whose key is null or held by another row."""
     shared = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).filter("_n > 1 AND _key IS NOT NULL")
@@ -62,9 +71,8 @@ def constraint_checked_load(spark: SparkSession, data_dir: str, target_dir: str
     kept: dict[str, DataFrame] = {}
     counts = []
     for name in CLINICAL_TABLES:
-        distinct = t.raw(name).distinct()
-        typed = conform(distinct.withColumn("_row", exact_row_key(distinct)), name, keep=["_row"])
-        rows = scratch.store(typed)
+        # The numbers hold from here on, since the rows are stored with them.
+        rows = scratch.store(conform(distinct_rows(t.raw(name), scratch).withColumn("_row", F.monotonically_increasing_id()), name, keep=["_row"]))
         refused = None
         if name in PRIMARY_KEYS:
             refused = _key_breakers(rows, PRIMARY_KEYS[name])
@@ -73,10 +81,12 @@ def constraint_checked_load(spark: SparkSession, data_dir: str, target_dir: str
                 refused = refused.union(_reference_breakers(rows, references, kept))
             refused = scratch.store(refused.groupBy("_row").agg(F.min("constraint").alias("constraint")))
             if name == "visit_occurrence":
-                sound = scratch.store(rows.join(refused, "_row", "left_anti"))
+                links = rows.select("_row", "visit_occurrence_id", "preceding_visit_occurrence_id")
+                sound = scratch.store(links.join(broadcast_if_small(refused.select("_row")), "_row", "left_anti"))
                 refused = scratch.store(refused.union(_broken_chains(sound)))
-        good = rows if refused is None else rows.join(refused, "_row", "left_anti")
-        bad = rows.withColumn("constraint", F.lit(None).cast("string")).limit(0) if refused is None else rows.join(refused, "_row")
+        # Few refused rows go to the others, which then stay where they are.
+        good = rows if refused is None else rows.join(broadcast_if_small(refused.select("_row")), "_row", "left_anti")
+        bad = rows.withColumn("constraint", F.lit(None).cast("string")).limit(0) if refused is None else rows.join(broadcast_if_small(refused), "_row")
         path = materialize_table(good.drop("_row"), f"{base}/tables/{name}.parquet", "concept_id" if name == "concept" else "person_id")
         bad.drop("_row").write.mode("overwrite").parquet(f"{base}/quarantine/{name}.parquet")
         written, different = spark.read.parquet(path), rows.count()

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from carepath.plans import loading, warehouse
 from carepath.schemas import CLINICAL_TABLES, TABLE_SCHEMAS
-from tests.conftest import scale_dir
+from carepath.session import Scratch
+from tests.conftest import normalize_rows, scale_dir, spark_rows
 
 
 def test_loaded_tables_pass_both_audits(spark, tmp_path):
@@ -40,6 +43,21 @@ def test_refusals_are_passed_on(spark, tmp_path):
     assert found["visit_occurrence"] == (10, 2, 4, 4) and found["observation"] == (4, 0, 1, 3) and found["death"] == (2, 1, 0, 1)
 
 
+@pytest.mark.parametrize("most", [0, 10**6])
+def test_repeats_are_dropped_without_moving_all_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(loading, "BROADCAST_MAX_BYTES", most)
+    # The second and third row differ, but their hash is the same, as it passes over nulls.
+    values = [(1, 1, 0.0), (2, None, 1.0), (None, 2, 1.0), (1, 1, -0.0), (None, None, None), (None, None, None), (3, 3, float("nan")), (3, 3, float("nan"))]
+    table = spark.createDataFrame(values, "a int, b int, x double")
+    scratch = Scratch(spark, "distinct-rows-test")
+    found = loading.distinct_rows(table, scratch)
+    assert normalize_rows(spark_rows(found)) == normalize_rows([*values[:3], values[4], values[6]])
+    if most:
+        # Only rows that may be repeats are grouped; the others stay in their task.
+        assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
+    scratch.release()
+
+
 def test_useful_columns_follow_the_manifest(spark, tmp_path):
     folder = scale_dir("sf0.001")
     manifest = [("person", "PERSON_ID", True), ("person", "location_id", False), ("death", "death_date", True), ("death", "absent", True)]
