@@ -81,3 +81,8 @@ def test_daily_pre_aggregation_equals_direct_aggregation(spark):
     staged = wide_from_daily(daily_aggregates(events, ["person_id"]), ["person_id"], FEATURE_DOMAINS)
     assert direct.columns == staged.columns
     assert sorted(direct.collect()) == sorted(staged.collect())
+
+
+def test_lookback_does_not_sort_all_days_to_meet_the_last_visits(spark):
+    plan = fp.lookback(fp.FeatureInputs(spark, scale_dir("sf0.001")))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin [person_id") == 2
