@@ -11,6 +11,7 @@ from carepath.operators import framings
 from carepath.operators.clinical import distinct_visits
 from carepath.operators.encoding import feature_names
 from carepath.operators.events import exact_row_key
+from carepath.operators.joins import broadcast_if_small
 from carepath.plans import cohorts, features
 from carepath.schemas import EVENT_DOMAINS, MEASUREMENT
 from carepath.sources.tables import ClinicalTables
@@ -53,8 +54,8 @@ def matched_risk_sets(spark: SparkSession, data_dir: str, days: int = MATCH_DAYS
 
     Comparable are patients of the same sex and birth year with a visit at most ``days`` days from the
     case's prediction date; the nearest such visit dates the control. A case without any keeps one row.
-    Visit days are cut into stretches of ``days`` days. A control has one row per stretch, and a case
-    meets only its own and the two beside it.
+    Visit days are cut into stretches of ``days`` days. A control has one row per stretch with all visits
+    that can be the nearest to a day in it, so each pair is found once, and pairs are never gathered.
     """
     t = ClinicalTables(spark, data_dir)
     visits = cohorts.dated_visits(t)
@@ -66,13 +67,16 @@ def matched_risk_sets(spark: SparkSession, data_dir: str, days: int = MATCH_DAYS
         return F.floor(F.unix_date(date) / days)
 
     stays = visits.groupBy("person_id", stretch("visit_start_date").alias("stretch")).agg(F.collect_set("visit_start_date").alias("dates"))
-    controls = stays.join(cohort.where("death = 0").select("person_id", "gender", "born"), "person_id")
-    at = stretch("case_date")
+    # Of the visits in the stretch before, only the last can be the nearest, and of those in the next, the first.
+    places = [(F.col("stretch"), F.col("dates")), (F.col("stretch") + 1, F.array(F.array_max("dates"))), (F.col("stretch") - 1, F.array(F.array_min("dates")))]
+    known = stays.join(cohort.where("death = 0").select("person_id", "gender", "born"), "person_id")
+    controls = known.select("person_id", "gender", "born", F.inline(F.array(*[F.struct(at.alias("stretch"), dates.alias("dates")) for at, dates in places])))
+    controls = controls.groupBy("person_id", "gender", "born", "stretch").agg(F.flatten(F.collect_list("dates")).alias("dates"))
     near = F.transform("dates", lambda d: F.struct(F.abs(F.datediff(d, "case_date")).alias("away"), d.alias("date")))
-    pairs = (cases.withColumn("stretch", F.explode(F.array(at - 1, at, at + 1))).join(controls, ["gender", "born", "stretch"])
-             .select("case_id", "case_date", F.col("person_id").alias("control_id"), F.array_min(near).alias("nearest"))
-             .where(F.col("nearest.away") <= days))
-    matched = pairs.groupBy("case_id", "case_date", "control_id").agg(F.min("nearest")["date"].alias("control_date"))
+    dated = broadcast_if_small(cases.withColumn("stretch", stretch("case_date")))
+    matched = (controls.join(dated, ["gender", "born", "stretch"])
+               .select("case_id", "case_date", F.col("person_id").alias("control_id"), F.array_min(near).alias("nearest"))
+               .where(F.col("nearest.away") <= days).select("case_id", "case_date", "control_id", F.col("nearest.date").alias("control_date")))
     alone = cases.select("case_id", "case_date").join(matched.select("case_id").distinct(), "case_id", "left_anti")
     return matched.unionByName(alone, allowMissingColumns=True)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def test_record_jobs_match_their_sql(spark, folder, name):
     assert_same_rows(getattr(records, name)(spark, path), getattr(records, f"{name.upper()}_SQL"), path)
 
 
+def test_matched_pairs_are_not_gathered(spark):
+    plan = records.matched_risk_sets(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [case_id" in plan and not re.search(r"Aggregate \[case_id[^\]]*control_id", plan)
+
+
 def test_drift_equals_a_plain_comparison_of_shares(spark):
     rows = features.scoring_features(spark, scale_dir("sf0.001"))
     old = F.col("person_id") % 3 == 0
