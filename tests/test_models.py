@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import statistics
+import threading
 
 import numpy as np
 import pytest
@@ -216,6 +217,13 @@ def test_a_restarted_search_repeats_no_finished_fit(spark, tmp_path):
     assert {r.candidate for r in few.collect()} == {0}
 
 
+def test_fits_of_several_candidates_run_at_once(spark, tmp_path):
+    # Each fit waits until all six have begun.
+    begun = threading.Barrier(6, timeout=30)
+    found = run_trials(spark, [{"a": 1}, {"a": 2}], lambda *_: (begun.wait() * 0.0, 0.5), str(tmp_path), side_by_side=6)
+    assert found.count() == 6
+
+
 def test_forest_search_ranks_every_candidate(spark):
     space = {"numTrees": ("choice", [3]), "maxDepth": ("int", 1, 5), "featureSubsetStrategy": ("choice", ["sqrt", "onethird"])}
     board = modeling.forest_search_leaderboard(spark, scale_dir("sf0.001"), n=3, space=space).collect()
